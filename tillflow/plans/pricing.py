@@ -52,7 +52,7 @@ HISTORICAL_AVG_PRICE_SQL = f"""
 SELECT product_id, {exact_sum('price_per_unit', 2)} / count(price_per_unit) AS historical_avg_price
 FROM sale_txns WHERE product_id IS NOT NULL GROUP BY product_id"""
 
-_PRICING_CTES = with_ctes(
+PRICING_CTES = with_ctes(
     STG_SALES,
     DIM_PRODUCTS,
     FCT_SALES,
@@ -100,11 +100,11 @@ recs AS (
                              WHEN 3 THEN cost_price * 1.8::DOUBLE ELSE ref END AS p FROM priced)
 )"""
 
-PRICING_INPUTS_SQL = _PRICING_CTES + " SELECT * FROM inputs"
+PRICING_INPUTS_SQL = PRICING_CTES + " SELECT * FROM inputs"
 
-PRICE_RECOMMENDATIONS_SQL = _PRICING_CTES + " SELECT * FROM recs"
+PRICE_RECOMMENDATIONS_SQL = PRICING_CTES + " SELECT * FROM recs"
 
-PRICING_REASON_SUMMARY_SQL = _PRICING_CTES + """
+PRICING_REASON_SUMMARY_SQL = PRICING_CTES + """
 SELECT pricing_reason, count(*)::BIGINT AS recommendations,
        count(DISTINCT product_id)::BIGINT AS products,
        avg(CASE WHEN current_price_reference IS NOT NULL AND recommended_price IS NOT NULL
