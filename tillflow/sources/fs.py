@@ -67,3 +67,9 @@ def delete(spark: SparkSession, path: str) -> None:
     """Remove a path this library created itself in the same run."""
     fs, hpath = _fs_and_path(spark, path)
     fs.delete(hpath, True)
+
+
+def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
+    """Set a file's modification time (file stream sources read oldest first)."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.setTimes(hpath, epoch_ms, -1)

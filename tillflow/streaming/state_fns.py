@@ -1,0 +1,22 @@
+"""Per-key state functions run on Python workers by the streaming jobs.
+
+Depends on pandas only, so it can be shipped to workers by value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+
+def first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit an id's earliest record the first time the id is seen, then nothing."""
+    if state.exists:
+        return
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    state.update((True,))
+    yield rows.loc[[rows["ingested_at"].idxmin()]]
