@@ -39,7 +39,7 @@ VECTORS = [
 @pytest.fixture(scope="module")
 def priced(spark):
     rows = [
-        (f"P{i}", f"name {i}", "Books", float(c) if c is not None else None, s, d, a)
+        (f"P{i}", f"name {i}", "Books", None if c is None else float(c), s, d, None if a is None else float(a))
         for i, (c, a, s, d, *_rest) in enumerate(VECTORS)
     ]
     df = spark.createDataFrame(rows, SCHEMA)
@@ -77,7 +77,8 @@ def test_pricing_inputs_fan_out_by_store(spark):
     fct = spark.createDataFrame(
         [("A", 12.0), ("A", 13.0), ("A", None)], "product_id string, price_per_unit double"
     )
-    rows = pricing.pricing_inputs(dim, inv, fc, fct, AS_OF, with_store=True).collect()
+    avg = pricing.historical_avg_price(fct)
+    rows = pricing.pricing_inputs(dim, inv, fc, avg, AS_OF, with_store=True).collect()
     by_store = {(r["product_id"], r["store_id"]): r for r in rows}
     assert len(rows) == 3
     assert by_store[("A", "S1")]["current_stock_level"] == 60

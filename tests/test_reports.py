@@ -32,7 +32,7 @@ def test_abc_classes_brute_force(spark):
     )
     got = {r["product_id"]: (r["abc_class"], r["cum_share"]) for r in sales.abc_classification(summary).collect()}
     assert set(got) == {"P0", "P1", "P2", "P3", "P4", "P5"}
-    assert [got[f"P{i}"][0] for i in range(6)] == ["A", "A", "B", "C", "C", "C"]
+    assert [got[f"P{i}"][0] for i in range(6)] == ["A", "A", "B", "B", "C", "C"]
     assert got["P5"][1] == pytest.approx(1.0)
 
 

@@ -87,8 +87,8 @@ def test_stream_dedupe_keeps_first_arrival(spark, tmp_dir):
     _run_twice(spark, tmp_dir, lambda s, ck: ss.start_append(ss.deduped_sales_stream(s), sink, ck))
     got = spark.read.parquet(sink)
     assert _sorted(got) == _sorted(staging.dedupe_sales(_all_rows(spark)))
-    t6 = [r for r in got.collect() if r["transaction_id"] == "T6"]
-    assert len(t6) == 1 and t6[0]["ingested_at"] == _ts(12, 1)
+    t6 = got.where(F.col("transaction_id") == "T6")
+    assert t6.count() == 1 and t6.where(F.col("ingested_at") == F.lit(_ts(12, 1))).count() == 1
 
 
 def test_stream_daily_totals_equal_batch(spark, tmp_dir):

@@ -69,7 +69,7 @@ def exact_sum(value: Column | str, scale: int = MONEY_SCALE) -> Column:
 
 def exact_mean(value: Column | str, scale: int = PRICE_SCALE) -> Column:
     """Mean of decimal-valued doubles: the exact sum divided by the count."""
-    return exact_sum(value, scale) / F.count(_col(value))
+    return F.try_divide(exact_sum(value, scale), F.count(_col(value)))
 
 
 def cents(x: Column | str) -> Column:

@@ -21,7 +21,10 @@ MIN_MODEL_SPAN_DAYS = 60
 
 
 def product_daily_demand(fct_sales: DataFrame) -> DataFrame:
-    """Chain-wide units per (sale date, product); NULL dates and products left out."""
+    """Chain-wide units per (sale date, product) over the sales fact.
+
+    NULL dates and products are left out.
+    """
     return (
         fct_sales.where(F.col("sale_date").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("sale_date", "product_id")
@@ -29,6 +32,41 @@ def product_daily_demand(fct_sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_day_and_product(stg_sales: DataFrame) -> DataFrame:
+    """Staged sales reduced to one row per (sale date, product), NULLs kept as groups.
+
+    Carries units and the exact sum and count of shelf prices, which is all
+    the demand series and the average price need. The partial aggregation
+    runs before any shuffle, so a dominant product is collapsed per task.
+    """
+    return stg_sales.groupBy("sale_date", "product_id").agg(
+        F.sum("quantity_sold").alias("units"),
+        F.sum(F.round(F.col("price_per_unit") * F.lit(100.0)).cast("long")).alias("price_cents"),
+        F.count("price_per_unit").alias("priced_rows"),
+    )
+
+
+def listing_counts(dim_products: DataFrame) -> DataFrame:
+    """How many dimension rows each product id has."""
+    return dim_products.groupBy("product_id").agg(F.count(F.lit(1)).alias("listings"))
+
+
+def daily_demand_from_aggregate(by_day: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """The fact table's daily demand, computed without joining every sale.
+
+    In the sales fact a sale of a product listed k times appears k times (an
+    unlisted product once), so each product's daily units are scaled by
+    max(k, 1). Only the aggregated (day, product) rows meet the dimension.
+    """
+    counted = by_day.where(F.col("sale_date").isNotNull() & F.col("product_id").isNotNull())
+    joined = counted.join(listing_counts(dim_products), "product_id", "left")
+    return joined.select(
+        "sale_date",
+        "product_id",
+        (F.col("units") * F.coalesce(F.col("listings"), F.lit(1))).cast("long").alias("total_quantity_sold"),
+    )
+
+
 def sold_products(daily_demand: DataFrame, min_model_span: int = MIN_MODEL_SPAN_DAYS) -> DataFrame:
     """Products with demand history, their span and forecasting route.
 

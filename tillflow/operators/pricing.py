@@ -64,11 +64,28 @@ def historical_avg_price(sales: DataFrame) -> DataFrame:
     )
 
 
+def avg_price_from_aggregate(by_day: DataFrame) -> DataFrame:
+    """Mean shelf price per product from (day, product) price sums and counts.
+
+    Equal to the mean over the sales fact: repeating a product's sales k
+    times scales its price sum and count alike.
+    """
+    sums = (
+        by_day.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum("price_cents").alias("_cents"), F.sum("priced_rows").alias("_n"))
+    )
+    return sums.select(
+        "product_id",
+        F.try_divide(F.col("_cents") / F.lit(100.0), F.col("_n")).alias("historical_avg_price"),
+    )
+
+
 def pricing_inputs(
     dim_products: DataFrame,
     inventory: DataFrame,
     forecasts: DataFrame,
-    fct_sales: DataFrame,
+    avg_price: DataFrame,
     as_of: dt.date,
     with_store: bool = False,
 ) -> DataFrame:
@@ -76,8 +93,9 @@ def pricing_inputs(
 
     The date tests filter the right-hand sides before the left joins, so no
     product is lost. A product stocked in n stores on ``as_of`` gives n rows.
-    Missing stock and forecast default to 0; the average stays NULL if never
-    sold.
+    Missing stock and forecast default to 0; the average (one row per
+    product, e.g. from ``historical_avg_price`` over the sales fact) stays
+    NULL if never sold.
     """
     stock = inventory.where(F.col("inventory_date") == F.lit(as_of)).select(
         F.col("product_id").alias("_inv_id"),
@@ -87,7 +105,7 @@ def pricing_inputs(
     demand = forecasts.where(F.col("forecast_date") == F.date_add(F.lit(as_of), 1)).select(
         F.col("product_id").alias("_fc_id"), F.col("predicted_quantity").alias("_demand")
     )
-    avg = historical_avg_price(fct_sales).withColumnRenamed("product_id", "_avg_id")
+    avg = avg_price.select(F.col("product_id").alias("_avg_id"), "historical_avg_price")
     joined = (
         dim_products.join(stock, dim_products["product_id"] == stock["_inv_id"], "left")
         .join(demand, F.col("product_id") == demand["_fc_id"], "left")

@@ -69,9 +69,19 @@ class RetailModel:
         return marts.inventory_summary(self.stg_inventory, self.dim_products)
 
     # demand
+    @cached_property
+    def sales_by_day_and_product(self) -> DataFrame:
+        return demand.sales_by_day_and_product(self.stg_sales)
+
     @cached_property
     def daily_demand(self) -> DataFrame:
-        return demand.product_daily_demand(self.fct_sales)
+        """Daily demand as over the sales fact, aggregated before meeting the dimension."""
+        return demand.daily_demand_from_aggregate(self.sales_by_day_and_product, self.dim_products)
+
+    @cached_property
+    def fact_avg_price(self) -> DataFrame:
+        """Historical average price as over the sales fact, from the same aggregate."""
+        return pricing.avg_price_from_aggregate(self.sales_by_day_and_product)
 
     @cached_property
     def sold_products(self) -> DataFrame:
@@ -87,7 +97,7 @@ class RetailModel:
     # pricing
     def pricing_inputs(self, forecasts: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         return pricing.pricing_inputs(
-            self.dim_products, self.agg_daily_inventory_summary, forecasts, self.fct_sales, as_of
+            self.dim_products, self.agg_daily_inventory_summary, forecasts, self.fact_avg_price, as_of
         )
 
     def price_recommendations(self, forecasts: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
