@@ -38,13 +38,14 @@ def test_abc_classes_brute_force(spark):
 
 def test_top_products_per_category_limit_and_order(spark):
     rows = [("Books", f"P{i:02d}", float(i % 13)) for i in range(40)] + [("Toys", "Q1", 1.0)]
-    fct = spark.createDataFrame(
-        [(None, "t", p, None, "S", 1, 1.0, 0.0, v, c, None, None, None) for c, p, v in rows],
-        "sale_date date, transaction_id string, product_id string, customer_id string, store_id string, "
-        "quantity_sold long, price_per_unit double, discount_applied double, net_sales_amount double, "
-        "category string, brand string, cost_price double, supplier_name string",
+    stg = spark.createDataFrame(
+        [(p, 1, v) for _c, p, v in rows] + [("P03", 2, None), ("UNLISTED", 1, 99.0)],
+        "product_id string, quantity_sold long, net_sales_amount double",
     )
-    out = sales.top_products_per_category(fct).collect()
+    dim = spark.createDataFrame(
+        [(p, c) for c, p, _v in rows], "product_id string, category string"
+    )
+    out = sales.top_products_per_category(stg, dim).collect()
     books = sorted((r["rank"], r["product_id"], r["net_sales"]) for r in out if r["category"] == "Books")
     want = sorted(((c, p, v) for c, p, v in rows if c == "Books"), key=lambda r: (-r[2], r[1]))[:10]
     assert [(p, v) for _, p, v in books] == [(p, v) for _, p, v in want]

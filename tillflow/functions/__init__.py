@@ -6,7 +6,9 @@ from tillflow.functions.columns import (
     cents,
     exact_mean,
     exact_sum,
+    from_units,
     iso_date,
+    money_units,
     month_start,
     net_amount,
     utc_date,
@@ -19,7 +21,9 @@ __all__ = [
     "cents",
     "exact_mean",
     "exact_sum",
+    "from_units",
     "iso_date",
+    "money_units",
     "month_start",
     "net_amount",
     "utc_date",

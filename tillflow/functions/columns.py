@@ -62,9 +62,17 @@ def exact_sum(value: Column | str, scale: int = MONEY_SCALE) -> Column:
     only then turned back into a double. NULLs are skipped; the sum of no
     values is NULL.
     """
-    factor = 10**scale
-    units = F.round(_col(value) * F.lit(float(factor))).cast("long")
-    return F.sum(units) / F.lit(float(factor))
+    return from_units(F.sum(money_units(value, scale)), scale)
+
+
+def money_units(value: Column | str, scale: int = MONEY_SCALE) -> Column:
+    """A decimal-valued double as a whole number of 10^-scale units (a long)."""
+    return F.round(_col(value) * F.lit(float(10**scale))).cast("long")
+
+
+def from_units(units: Column | str, scale: int = MONEY_SCALE) -> Column:
+    """Back from whole 10^-scale units to a double."""
+    return _col(units) / F.lit(float(10**scale))
 
 
 def exact_mean(value: Column | str, scale: int = PRICE_SCALE) -> Column:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions import whole_half_even
+from tillflow.functions import PRICE_SCALE, from_units, money_units, whole_half_even
 
 HORIZON_DAYS = 30
 TRAILING_DAYS = 7
@@ -35,13 +35,15 @@ def product_daily_demand(fct_sales: DataFrame) -> DataFrame:
 def sales_by_day_and_product(stg_sales: DataFrame) -> DataFrame:
     """Staged sales reduced to one row per (sale date, product), NULLs kept as groups.
 
-    Carries units and the exact sum and count of shelf prices, which is all
-    the demand series and the average price need. The partial aggregation
-    runs before any shuffle, so a dominant product is collapsed per task.
+    Carries units, exact net sales (whole 10^-4 units) and the exact sum and
+    count of shelf prices: all that daily demand, the average price and the
+    daily trend need. The partial aggregation runs before any shuffle, so a
+    dominant product is collapsed per task.
     """
     return stg_sales.groupBy("sale_date", "product_id").agg(
         F.sum("quantity_sold").alias("units"),
-        F.sum(F.round(F.col("price_per_unit") * F.lit(100.0)).cast("long")).alias("price_cents"),
+        F.sum(money_units("net_sales_amount")).alias("net_units"),
+        F.sum(money_units("price_per_unit", PRICE_SCALE)).alias("price_cents"),
         F.count("price_per_unit").alias("priced_rows"),
     )
 
@@ -193,12 +195,29 @@ def rolling_demand(filled: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     )
 
 
-def weekday_demand_profile(fct_sales: DataFrame) -> DataFrame:
-    """Share of each category's units per ISO weekday (1 = Monday ... 7 = Sunday)."""
-    per_day = (
-        fct_sales.where(F.col("sale_date").isNotNull())
-        .groupBy("category", (F.weekday("sale_date") + 1).alias("weekday"))
-        .agg(F.sum("quantity_sold").cast("long").alias("units"))
+def daily_sales_trend(by_day: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Chain-wide net sales per day as over the sales fact (NULL date a group).
+
+    Works from the (day, product) aggregate: each product's net sales count
+    once per dimension listing (once if unlisted), exactly as fact rows do.
+    """
+    joined = by_day.join(listing_counts(dim_products), "product_id", "left")
+    scaled = F.col("net_units") * F.coalesce(F.col("listings"), F.lit(1))
+    return joined.groupBy("sale_date").agg(from_units(F.sum(scaled)).alias("net_sales_amount"))
+
+
+def weekday_demand_profile(by_day: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Share of each category's units per ISO weekday (1 = Monday ... 7 = Sunday).
+
+    Counted as over the sales fact, from the (day, product) aggregate: each
+    dimension listing of a product contributes its units once; an unlisted
+    or NULL product counts once under a NULL category.
+    """
+    dim = dim_products.select(F.col("product_id").alias("_dim_id"), "category")
+    dated = by_day.where(F.col("sale_date").isNotNull())
+    joined = dated.join(dim, dated["product_id"] == dim["_dim_id"], "left")
+    per_day = joined.groupBy("category", (F.weekday("sale_date") + 1).alias("weekday")).agg(
+        F.sum("units").cast("long").alias("units")
     )
     total = F.sum("units").over(Window.partitionBy("category"))
     return per_day.select(

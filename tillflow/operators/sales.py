@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions import MONEY_SCALE, exact_sum, month_start
+from tillflow.functions import MONEY_SCALE, exact_sum, from_units, money_units, month_start
 from tillflow.operators.running import running_total
 
 TOP_PER_CATEGORY = 10
@@ -70,30 +70,54 @@ def product_sales_summary(stg_sales: DataFrame) -> DataFrame:
     )
 
 
-def top_products_per_category(fct_sales: DataFrame, k: int = TOP_PER_CATEGORY) -> DataFrame:
+def _net_by_product(stg_sales: DataFrame) -> DataFrame:
+    """Units and exact net units per product (NULL product a group)."""
+    return stg_sales.groupBy("product_id").agg(
+        F.sum("quantity_sold").alias("units"),
+        F.sum(money_units("net_sales_amount")).alias("net_units"),
+    )
+
+
+def top_products_per_category(
+    stg_sales: DataFrame, dim_products: DataFrame, k: int = TOP_PER_CATEGORY
+) -> DataFrame:
     """The ``k`` products with the highest net sales in each category.
 
-    The rank filter lets Spark insert a per-partition group limit before the
-    shuffle, so each category's shuffle carries at most ``k`` rows per map
-    task however many products it has.
+    Net sales are as over the sales fact, but totalled per product before
+    meeting the dimension. The rank filter lets Spark insert a per-partition
+    group limit before the shuffle, so each category's shuffle carries at
+    most ``k`` rows per map task however many products it has.
     """
+    dim = dim_products.select("product_id", "category").where(
+        F.col("product_id").isNotNull() & F.col("category").isNotNull()
+    )
     per_product = (
-        fct_sales.where(F.col("product_id").isNotNull() & F.col("category").isNotNull())
+        _net_by_product(stg_sales.where(F.col("product_id").isNotNull()))
+        .join(dim, "product_id")
         .groupBy("category", "product_id")
-        .agg(F.coalesce(exact_sum("net_sales_amount"), F.lit(0.0)).alias("net_sales"))
+        .agg(F.coalesce(from_units(F.sum("net_units")), F.lit(0.0)).alias("net_sales"))
     )
     w = Window.partitionBy("category").orderBy(F.col("net_sales").desc(), F.col("product_id").asc())
     ranked = per_product.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("category", "rank", "product_id", "net_sales")
 
 
-def supplier_sales_summary(fct_sales: DataFrame) -> DataFrame:
-    """Units, net sales, products and cost of goods per supplier name (NULL a group)."""
-    return fct_sales.groupBy("supplier_name").agg(
-        F.sum("quantity_sold").cast("long").alias("units"),
-        exact_sum("net_sales_amount").alias("net_sales"),
+def supplier_sales_summary(stg_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Units, net sales, products and cost of goods per supplier name (NULL a group).
+
+    Counted as over the sales fact (a product listed k times counts k times;
+    unknown products fall in the NULL group), from per-product totals joined
+    to the dimension. Cost of goods is exact: units x cost in whole cents.
+    """
+    dim = dim_products.select(F.col("product_id").alias("_dim_id"), "supplier_name", "cost_price")
+    totals = _net_by_product(stg_sales)
+    joined = totals.join(dim, totals["product_id"] == dim["_dim_id"], "left")
+    cost_cents = F.col("units") * money_units("cost_price", 2)
+    return joined.groupBy("supplier_name").agg(
+        F.sum("units").cast("long").alias("units"),
+        from_units(F.sum("net_units")).alias("net_sales"),
         F.countDistinct("product_id").alias("products"),
-        exact_sum(F.col("quantity_sold") * F.col("cost_price"), 2).alias("gross_cost"),
+        from_units(F.sum(cost_cents), 2).alias("gross_cost"),
     )
 
 
@@ -142,17 +166,16 @@ def monthly_customer_cohorts(stg_sales: DataFrame) -> DataFrame:
 
 
 def product_margin_report(stg_sales: DataFrame, product_catalog: DataFrame) -> DataFrame:
-    """Net sales against the cost of the units sold, per catalogued product."""
+    """Net sales against the cost of the units sold, per catalogued product.
+
+    Sales are totalled per product before they meet the catalog.
+    """
     cost = product_catalog.groupBy("product_id").agg(F.max("cost_price").alias("cost_price"))
-    per_product = (
-        stg_sales.join(cost, "product_id")
-        .groupBy("product_id")
-        .agg(
-            F.sum("quantity_sold").cast("long").alias("units"),
-            F.coalesce(exact_sum("net_sales_amount"), F.lit(0.0)).alias("net_sales"),
-            F.max("cost_price").alias("cost_price"),
-        )
+    totals = stg_sales.groupBy("product_id").agg(
+        F.sum("quantity_sold").cast("long").alias("units"),
+        F.coalesce(exact_sum("net_sales_amount"), F.lit(0.0)).alias("net_sales"),
     )
+    per_product = totals.join(cost, "product_id")
     cost_of_units = F.col("units") * F.col("cost_price")
     margin = F.col("net_sales") - cost_of_units
     return per_product.select(

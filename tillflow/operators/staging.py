@@ -121,22 +121,28 @@ def stage_suppliers(supplier_list: DataFrame) -> DataFrame:
     return _typed(supplier_list, SUPPLIER_COLUMNS)
 
 
+def unknown_products(sale_txns: DataFrame, product_catalog: DataFrame) -> DataFrame:
+    """Distinct non-NULL product ids of the feed that the catalog does not list."""
+    known = product_catalog.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    sold = sale_txns.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    return sold.join(known, "product_id", "left_anti")
+
+
 def classify_sales(sale_txns: DataFrame, product_catalog: DataFrame) -> DataFrame:
     """Feed rows with a ``reason`` column: the first rule each breaks, or NULL.
 
-    The catalog lookup is a left semi-style join against the distinct product
-    ids, so a product listed twice never duplicates a sale.
+    The catalog check first reduces the feed to its distinct product ids and
+    keeps those the catalog lacks; only that small set meets the feed, so
+    adaptive execution can broadcast it and the feed is never shuffled for
+    the lookup. A product listed twice never duplicates a sale.
     """
-    known = (
-        product_catalog.select(F.col("product_id").alias("_known_id"))
-        .where(F.col("_known_id").isNotNull())
-        .distinct()
-        .withColumn("_product_known", F.lit(True))
+    unknown = unknown_products(sale_txns, product_catalog).select(
+        F.col("product_id").alias("_unknown_id"), F.lit(True).alias("_unknown")
     )
-    joined = sale_txns.join(known, sale_txns["product_id"] == known["_known_id"], "left")
+    joined = sale_txns.join(unknown, sale_txns["product_id"] == unknown["_unknown_id"], "left")
     return joined.select(
         *(sale_txns[c] for c in sale_txns.columns),
-        _first_broken_rule(F.coalesce(F.col("_product_known"), F.lit(False))).alias("reason"),
+        _first_broken_rule(~F.coalesce(F.col("_unknown"), F.lit(False))).alias("reason"),
     )
 
 

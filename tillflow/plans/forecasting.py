@@ -75,7 +75,8 @@ def rolling_7day_product_demand(spark: SparkSession, tables_dir: str) -> DataFra
 
 def weekday_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each category's units by day of the week."""
-    return demand.weekday_demand_profile(RetailModel.from_folder(spark, tables_dir).fct_sales)
+    m = RetailModel.from_folder(spark, tables_dir)
+    return demand.weekday_demand_profile(m.sales_by_day_and_product, m.dim_products)
 
 
 PRODUCT_DAILY_DEMAND_SQL = DEMAND_CTES + " SELECT * FROM daily_demand"

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import dashboard, sales
+from tillflow.operators import demand, sales
 from tillflow.plans.model import RetailModel
 from tillflow.plans.sql_parts import SALES_FACT_CTES, STG_SALES, exact_sum, with_ctes
 
 
 def daily_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chain-wide net sales per day over the whole sales fact."""
-    return dashboard.daily_sales_trend(RetailModel.from_folder(spark, tables_dir).fct_sales)
+    m = RetailModel.from_folder(spark, tables_dir)
+    return demand.daily_sales_trend(m.sales_by_day_and_product, m.dim_products)
 
 
 def category_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,12 +32,14 @@ def product_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best-selling products by net sales within each category."""
-    return sales.top_products_per_category(RetailModel.from_folder(spark, tables_dir).fct_sales)
+    m = RetailModel.from_folder(spark, tables_dir)
+    return sales.top_products_per_category(m.stg_sales, m.dim_products)
 
 
 def supplier_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units, net sales, products and cost of goods per supplier."""
-    return sales.supplier_sales_summary(RetailModel.from_folder(spark, tables_dir).fct_sales)
+    m = RetailModel.from_folder(spark, tables_dir)
+    return sales.supplier_sales_summary(m.stg_sales, m.dim_products)
 
 
 def customer_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
