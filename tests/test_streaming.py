@@ -84,8 +84,8 @@ def test_stream_staging_keeps_every_row_once(spark, tmp_dir):
 
 def test_stream_dedupe_keeps_first_arrival(spark, tmp_dir):
     sink = os.path.join(tmp_dir, "sink")
-    _run_twice(spark, tmp_dir, lambda s, ck: ss.start_append(ss.deduped_sales_stream(s), sink, ck))
-    got = spark.read.parquet(sink)
+    _run_twice(spark, tmp_dir, lambda s, ck: ss.start_first_arrivals(ss.first_arrivals_stream(s), sink, ck))
+    got = ss.read_first_arrivals(spark, sink)
     assert _sorted(got) == _sorted(staging.dedupe_sales(_all_rows(spark)))
     t6 = got.where(F.col("transaction_id") == "T6")
     assert t6.count() == 1 and t6.where(F.col("ingested_at") == F.lit(_ts(12, 1))).count() == 1

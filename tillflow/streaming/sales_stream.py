@@ -4,8 +4,10 @@ The feed lands as Parquet files in a folder; ``read_sales_stream`` reads them
 as a stream in landing order. Every job keeps its progress in a checkpoint,
 so a restart resumes where it stopped:
 
-- Row-level jobs (staging, deduplication) append to a Parquet sink, whose
-  commit log makes each micro-batch land exactly once.
+- Staging appends to a Parquet sink, whose commit log makes each
+  micro-batch land exactly once.
+- Deduplication keeps one record per id in state and writes each id once,
+  in the micro-batch that first saw it.
 - Aggregating jobs emit the groups a micro-batch changed (update mode) into a
   changelog table keyed by batch id. A replayed batch overwrites its own
   slice, and readers take each group's value from its latest batch, so a
@@ -14,26 +16,19 @@ so a restart resumes where it stopped:
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillflow.functions import exact_sum, iso_date, net_amount, utc_date
 from tillflow.operators.staging import stage_sales
 from tillflow.sources.tables import RAW_SCHEMAS, SALE_TXNS
-from tillflow.streaming import state_fns
-
-# Shipped to Python workers by value, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(state_fns)
 
 WATERMARK_ALLOWANCE_DAYS = 7
 ARRIVAL_WINDOW = "1 hour"
 ARRIVAL_WATERMARK = "2 hours"
 
 FEED_SCHEMA = RAW_SCHEMAS[SALE_TXNS]
-DEDUPE_STATE_SCHEMA = "seen boolean"
 
 
 def read_sales_stream(
@@ -54,22 +49,57 @@ def staged_sales_stream(feed: DataFrame) -> DataFrame:
     return stage_sales(feed, keep_ingested_at=True)
 
 
-def deduped_sales_stream(feed: DataFrame) -> DataFrame:
-    """Each transaction id once, on its first arrival; later copies are dropped.
+def first_arrivals_stream(feed: DataFrame) -> DataFrame:
+    """Per transaction id: its earliest record and the micro-batches it was seen in.
 
-    The state per id is one flag. Within a micro-batch the earliest record
-    of an id wins, so the result does not depend on how the feed is cut
-    into batches.
+    An update-mode aggregation keeps, per id, the record with the least
+    ``ingested_at`` and the first and last micro-batch timestamps in which
+    the id appeared. In a micro-batch's output, an id is new exactly when
+    both timestamps are that batch's. Everything runs in the JVM; the state
+    per id is one record.
     """
-    return feed.groupBy("transaction_id").applyInPandasWithState(
-        state_fns.first_arrival,
-        outputStructType=FEED_SCHEMA,
-        stateStructType=DEDUPE_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    others = [c for c in FEED_SCHEMA.fieldNames() if c != "transaction_id"]
+    stamped = feed.withColumn("_batch_ts", F.current_timestamp())
+    return stamped.groupBy("transaction_id").agg(
+        F.min_by(F.struct(*others), F.col("ingested_at")).alias("_first"),
+        F.min("_batch_ts").alias("_first_batch"),
+        F.max("_batch_ts").alias("_last_batch"),
     )
 
 
+def _new_arrivals_writer(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        others = [c for c in FEED_SCHEMA.fieldNames() if c != "transaction_id"]
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(
+            "transaction_id", *(F.col(f"_first.{c}").alias(c) for c in others)
+        )
+        new.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
+def start_first_arrivals(
+    df: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Write each transaction once, on its first arrival, from ``first_arrivals_stream``.
+
+    Each micro-batch writes only the ids it saw for the first time, into a
+    slice named by its batch id; a replayed batch rewrites the same slice.
+    """
+    writer = (
+        df.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_new_arrivals_writer(sink_dir))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_first_arrivals(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The deduplicated feed written by ``start_first_arrivals``."""
+    return spark.read.parquet(sink_dir).drop("batch_id")
+
+
 def start_append(
     df: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
