@@ -148,3 +148,13 @@ def test_backtest_against_brute_force(spark):
     assert bt["forecast"] == f and bt["actual_units"] == sum(actual)
     assert bt["mae"] == pytest.approx(sum(abs(f - a) for a in actual) / 30)
     assert bt["bias"] == pytest.approx(sum(f - a for a in actual) / 30)
+
+
+def test_model_mix_counts_products_per_model(spark):
+    rows = [("long", D(2024, 1, 1) + dt.timedelta(days=i), (i % 5) + 2) for i in range(100)]
+    rows += [("short", D(2024, 3, 1), 6)]
+    mix = {r["model"]: r for r in forecast.model_mix(
+        forecast.product_demand_forecasts(_daily(spark, rows), with_model=True)).collect()}
+    assert mix["trailing_mean"]["products"] == 1 and mix["trailing_mean"]["forecast_rows"] == 30
+    assert mix["trailing_mean"]["predicted_units"] == 180
+    assert sum(r["products"] for r in mix.values()) == 2

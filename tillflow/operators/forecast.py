@@ -96,3 +96,12 @@ def product_demand_forecasts(
     )
     out = short.unionByName(long)
     return out if with_model else out.drop("model")
+
+
+def model_mix(forecasts_with_model: DataFrame) -> DataFrame:
+    """Products, forecast rows and predicted units per model used."""
+    return forecasts_with_model.groupBy("model").agg(
+        F.countDistinct("product_id").alias("products"),
+        F.count(F.lit(1)).alias("forecast_rows"),
+        F.sum("predicted_quantity").cast("long").alias("predicted_units"),
+    )

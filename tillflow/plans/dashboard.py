@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.operators import dashboard
 from tillflow.plans.model import RetailModel
 from tillflow.plans.pricing import PRICING_CTES, price_recommendations
 from tillflow.plans.sql_parts import (
     DIM_PRODUCTS,
+    SALES_FACT_CTES,
     INVENTORY_SUMMARY,
     STG_INVENTORY,
     TRAILING_CTES,
@@ -53,6 +55,21 @@ def top_demand_stock_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.top_demand_rows(stock_vs_demand(spark, tables_dir))
 
 
+SALES_PREVIEW_ROWS = 10
+
+
+def sales_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's sales preview: the ten most recent sales fact rows.
+
+    Rows are taken in a total order (latest date first, then every column),
+    so the preview is the same on every run; the limit runs as a distributed
+    top-k.
+    """
+    fct = RetailModel.from_folder(spark, tables_dir).fct_sales
+    order = [F.col("sale_date").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in fct.columns[1:]]
+    return dashboard.table_preview(fct, order, SALES_PREVIEW_ROWS)
+
+
 _SNAPSHOT = with_ctes(STG_INVENTORY, DIM_PRODUCTS, INVENTORY_SUMMARY) + """,
 snapshot AS (
   SELECT * FROM inventory_summary
@@ -97,3 +114,11 @@ TOP_DEMAND_STOCK_ROWS_SQL = _STOCK_VS_DEMAND + """
 SELECT (row_number() OVER (ORDER BY predicted_quantity DESC, product_id, current_stock_level NULLS LAST))::INT
          AS rank, product_id, current_stock_level, predicted_quantity
 FROM svd ORDER BY rank LIMIT 20"""
+
+SALES_PREVIEW_SQL = SALES_FACT_CTES + """
+SELECT * FROM fct_sales
+ORDER BY sale_date DESC NULLS LAST, transaction_id NULLS LAST, product_id NULLS LAST,
+  customer_id NULLS LAST, store_id NULLS LAST, quantity_sold NULLS LAST, price_per_unit NULLS LAST,
+  discount_applied NULLS LAST, net_sales_amount NULLS LAST, category NULLS LAST, brand NULLS LAST,
+  cost_price NULLS LAST, supplier_name NULLS LAST
+LIMIT 10"""

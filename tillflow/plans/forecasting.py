@@ -60,6 +60,16 @@ def product_demand_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RetailModel.from_folder(spark, tables_dir).demand_forecasts()
 
 
+def forecast_model_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many products each forecasting model served, with their forecast volume.
+
+    Fallbacks from the seasonal model to ARIMA or zeros are counted here
+    instead of being lost in executor logs.
+    """
+    forecasts = RetailModel.from_folder(spark, tables_dir).demand_forecasts(with_model=True)
+    return forecast.model_mix(forecasts)
+
+
 def demand_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of the trailing mean over the 30 days after 2024-12-01, per product."""
     return demand.demand_backtest(

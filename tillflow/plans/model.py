@@ -91,8 +91,8 @@ class RetailModel:
     def trailing_mean_forecasts(self) -> DataFrame:
         return demand.forecast_trailing_mean(self.daily_demand, self.sold_products)
 
-    def demand_forecasts(self) -> DataFrame:
-        return forecast.product_demand_forecasts(self.daily_demand)
+    def demand_forecasts(self, with_model: bool = False) -> DataFrame:
+        return forecast.product_demand_forecasts(self.daily_demand, with_model=with_model)
 
     # pricing
     def pricing_inputs(self, forecasts: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -43,6 +43,25 @@ def product_pricing_recommendations(spark: SparkSession, tables_dir: str) -> Dat
     return m.price_recommendations(m.demand_forecasts(), DEFAULT_AS_OF)
 
 
+def store_price_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price recommendations for 2024-12-31 with the store whose stock each row compared.
+
+    Pricing compares each store's stock with chain-wide demand, so a product
+    stocked in n stores gets n rows; the store id tells them apart (NULL for
+    a product with no stock row on the date).
+    """
+    m = RetailModel.from_folder(spark, tables_dir)
+    inputs = pricing.pricing_inputs(
+        m.dim_products,
+        m.agg_daily_inventory_summary,
+        m.trailing_mean_forecasts,
+        m.fact_avg_price,
+        DEFAULT_AS_OF,
+        with_store=True,
+    )
+    return pricing.recommend_prices(inputs, DEFAULT_AS_OF, with_store=True)
+
+
 def pricing_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendations, products and mean price change per pricing rule."""
     return pricing.pricing_reason_summary(price_recommendations(spark, tables_dir))
@@ -102,6 +121,17 @@ recs AS (
 
 PRICING_INPUTS_SQL = PRICING_CTES + " SELECT * FROM inputs"
 
+STORE_PRICE_RECOMMENDATIONS_SQL = (
+    PRICING_CTES.replace(
+        "         a.historical_avg_price\n  FROM dim_products d",
+        "         a.historical_avg_price, i.store_id\n  FROM dim_products d",
+    ).replace(
+        "    DATE '2024-12-31' AS recommendation_date\n",
+        "    DATE '2024-12-31' AS recommendation_date, store_id\n",
+    )
+    + " SELECT * FROM recs"
+)
+
 PRICE_RECOMMENDATIONS_SQL = PRICING_CTES + " SELECT * FROM recs"
 
 PRICING_REASON_SUMMARY_SQL = PRICING_CTES + """
