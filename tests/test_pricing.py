@@ -43,7 +43,10 @@ def priced(spark):
         for i, (c, a, s, d, *_rest) in enumerate(VECTORS)
     ]
     df = spark.createDataFrame(rows, SCHEMA)
-    return {r["product_id"]: r for r in pricing.recommend_prices(df, AS_OF).collect()}
+    assert df.columns == pricing.PRICING_INPUT_COLUMNS
+    out = pricing.recommend_prices(df, AS_OF)
+    assert out.columns == pricing.RECOMMENDATION_COLUMNS
+    return {r["product_id"]: r for r in out.collect()}
 
 
 @pytest.mark.parametrize("i", range(len(VECTORS)))

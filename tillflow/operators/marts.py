@@ -65,6 +65,16 @@ def daily_product_store_sales(stg_sales: DataFrame) -> DataFrame:
     )
 
 
+def sorted_daily_sales(daily: DataFrame) -> DataFrame:
+    """The daily sales table in ascending key order (date first, NULLs last).
+
+    A global sort range-partitions the rows, so it belongs at the point of
+    reading or exporting an ordered listing, not inside a pipeline.
+    """
+    keys = [c for c in ("sale_date", "product_id", "store_id") if c in daily.columns]
+    return daily.orderBy(*(F.col(c).asc_nulls_last() for c in keys))
+
+
 def product_details(stg_products: DataFrame, stg_supplier: DataFrame) -> DataFrame:
     """Each catalog record with its supplier's name and lead time.
 
