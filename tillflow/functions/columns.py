@@ -54,15 +54,19 @@ def net_amount(quantity: Column | str, price: Column | str, discount: Column | s
     return _col(quantity).cast("double") * _col(price) * (F.lit(1.0) - _col(discount))
 
 
-def exact_sum(value: Column | str, scale: int = MONEY_SCALE) -> Column:
+def exact_sum(value: Column | str, scale: int = MONEY_SCALE, wide: bool = False) -> Column:
     """Sum of decimal-valued doubles that does not depend on row order.
 
     Each value is scaled to a whole number of units of 10^-scale, summed as a
     long (exact and associative, so any partitioning gives the same bits) and
     only then turned back into a double. NULLs are skipped; the sum of no
-    values is NULL.
+    values is NULL. ``wide`` sums as decimal(38, 0) instead, for table-wide
+    totals that could outgrow a long.
     """
-    return from_units(F.sum(money_units(value, scale)), scale)
+    units = money_units(value, scale)
+    if wide:
+        units = units.cast("decimal(38,0)")
+    return from_units(F.sum(units).cast("double"), scale)
 
 
 def money_units(value: Column | str, scale: int = MONEY_SCALE) -> Column:
