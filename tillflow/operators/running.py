@@ -18,11 +18,13 @@ def running_total(
     value: str,
     out: str = "running_total",
     partitions: int | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows up to and including each row.
 
     ``order`` must be a total order (break ties with a unique key) for the
-    result to be deterministic.
+    result to be deterministic. With ``total``, a column of that name holds
+    the sum over all rows, taken from the per-range totals at no extra pass.
     """
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
@@ -33,7 +35,7 @@ def running_total(
     # One row per range: bounded by the number of partitions, so it is safe to
     # broadcast and to order in a single task.
     totals = ranged.groupBy("_range").agg(F.sum(value).alias("_range_total"))
-    offsets = totals.select(
+    offset_cols = [
         "_range",
         F.coalesce(
             F.sum("_range_total").over(
@@ -41,7 +43,10 @@ def running_total(
             ),
             F.lit(0),
         ).alias("_offset"),
-    )
+    ]
+    if total:
+        offset_cols.append(F.sum("_range_total").over(Window.partitionBy(F.lit(0))).alias(total))
+    offsets = totals.select(*offset_cols)
     return (
         local.join(F.broadcast(offsets), "_range")
         .withColumn(out, F.col("_local") + F.col("_offset"))

@@ -204,8 +204,8 @@ def abc_classification(product_summary: DataFrame) -> DataFrame:
         F.round(F.col("net_sales") * factor).cast("long").alias("_units"),
     )
     order = [F.col("net_sales").desc(), F.col("product_id").asc()]
-    ran = running_total(positive, order, "_units", "_running")
-    total = positive.select(F.sum("_units")).scalar()
+    ran = running_total(positive, order, "_units", "_running", total="_total")
+    total = F.col("_total")
     before = F.col("_running") - F.col("_units")
     return ran.select(
         "product_id",
