@@ -15,7 +15,7 @@ SCHEMA = (
 )
 STD = pricing.REASON_STANDARD
 
-# (cost, average, stock, demand, expected reference, expected price, expected reason)
+# (cost, average, stock, demand, expected reference price, expected price, expected reason)
 VECTORS = [
     (1051.5, 2577.39, 0, 0, 2577.39, 2577.39, STD),
     (2870.13, 2509.18, 0, 0, 2509.18, 3157.14, STD),

@@ -15,6 +15,7 @@ from tillflow.plans.sql_parts import (
     iso,
     with_ctes,
 )
+from tillflow.sources.warehouse import Warehouse
 
 
 def validate_sales_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,6 +25,24 @@ def validate_sales_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.quarantined_sales(classified).select("transaction_id", "ingested_at", "reason")
 
 
+def run_feed_validation(
+    sale_txns: DataFrame, product_catalog: DataFrame, warehouse: Warehouse
+) -> dict[str, int]:
+    """Split the feed: breaking rows (with their reason) to quarantine, the rest to staging.
+
+    Writes ``staging.sales_quarantine`` (every feed column plus ``reason``)
+    and ``staging.stg_sales`` (passing rows, staged), each fully replaced, and
+    returns their row counts.
+    """
+    classified = staging.classify_sales(sale_txns, product_catalog)
+    warehouse.replace_table(staging.quarantined_sales(classified), "staging", "sales_quarantine")
+    warehouse.replace_table(staging.passing_sales(classified), "staging", "stg_sales")
+    return {
+        "sales_quarantine": warehouse.read("staging", "sales_quarantine").count(),
+        "stg_sales": warehouse.read("staging", "stg_sales").count(),
+    }
+
+
 def dedupe_sales_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per transaction: its earliest-arriving record."""
     return staging.dedupe_sales(RetailModel.from_folder(spark, tables_dir).raw.sale_txns)

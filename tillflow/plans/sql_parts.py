@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments for the reference SQL of the queries.
+"""Shared DuckDB SQL fragments for the SQL statements of the query results.
 
 Each query module carries SQL that states, independently of the Spark code,
 what the query returns over the raw tables registered as views under their
