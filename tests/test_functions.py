@@ -66,3 +66,13 @@ def test_utc_date_ignores_session_time_zone(spark):
             assert df.select(utc_date("t").alias("d")).first()["d"] == dt.date(2024, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_sized_conf_scales_partitions():
+    from tillflow.session import sized_conf
+
+    small = sized_conf(10 * 1024**2, 8)
+    big = sized_conf(100 * 1024**4, 4000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 1024**2)

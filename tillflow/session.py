@@ -24,6 +24,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of Parquet on ``total_cores``.
+
+    Scans are split into ``partition_bytes`` pieces. Shuffles start with
+    enough partitions that each holds about ``partition_bytes`` of the input
+    (never fewer than three per core), and adaptive execution coalesces them
+    toward the same target once real sizes are known, so a task's share of a
+    shuffle fits in executor memory without spilling. At 100 TiB this gives
+    409,600 initial shuffle partitions.
+    """
+    initial = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(
     app_name: str = "tillflow",
     master: str | None = None,
