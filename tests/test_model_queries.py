@@ -77,3 +77,19 @@ def test_seasonal_model_beats_flat_zero_on_held_out_days(spark, data_root):
     mae_model = np.mean(np.abs(np.maximum(np.rint(fc), 0) - values[test]))
     mae_zero = np.mean(np.abs(values[test]))
     assert mae_model < mae_zero
+
+
+def test_accuracy_trailing_rows_equal_the_backtest(spark, data_root):
+    from tillflow.plans import forecasting
+
+    folder = os.path.join(data_root, "sf0.001")
+    acc = forecasting.forecast_accuracy_by_model(spark, folder)
+    flat = {r["product_id"]: r for r in acc.where("model = 'trailing_mean'").collect()}
+    back = {r["product_id"]: r for r in forecasting.demand_forecast_backtest(spark, folder).collect()}
+    assert set(flat) == set(back)
+    for pid, b in back.items():
+        a = flat[pid]
+        assert a["forecast_units"] == 30 * b["forecast"] and a["actual_units"] == b["actual_units"]
+        assert a["mae"] == pytest.approx(b["mae"]) and a["bias"] == pytest.approx(b["bias"])
+    long_ids = {r["product_id"] for r in acc.where("model = 'arima'").collect()}
+    assert long_ids <= set(back)

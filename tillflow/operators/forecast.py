@@ -8,6 +8,8 @@ group is bounded by the calendar, not by sales volume.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ from tillflow.operators.demand import (
     HORIZON_DAYS,
     forecast_trailing_mean,
     sold_products,
+    trailing_mean_level,
 )
 
 FORECAST_SCHEMA = "product_id string, forecast_date date, predicted_quantity long, model string"
@@ -39,11 +42,13 @@ def model_forecasts(
     chain: tuple[str, ...] = ("seasonal", "arima", "zero"),
     horizon: int = HORIZON_DAYS,
     partitions: int | None = None,
+    through: dt.date | None = None,
 ) -> DataFrame:
     """Fit the first working model of ``chain`` per product and forecast ``horizon`` days.
 
     ``products`` (a frame with ``product_id``) limits the fits to those
-    products. The explicit hash repartition fixes the number of fit tasks:
+    products. With ``through``, the ``horizon`` days ending on that date are
+    forecast instead of the days right after each product's last sale. The explicit hash repartition fixes the number of fit tasks:
     the rows are few but the work per row is heavy, so letting adaptive
     execution coalesce them into one task would serialise every fit.
     """
@@ -51,9 +56,10 @@ def model_forecasts(
     if products is not None:
         series = series.join(products.select("product_id"), "product_id", "left_semi")
     cascade = models.forecast_cascade
+    through_day = None if through is None else (through - dt.date(1970, 1, 1)).days
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return cascade(pdf, horizon=horizon, chain=chain)
+        return cascade(pdf, horizon=horizon, chain=chain, through_day=through_day)
 
     return (
         series.repartition(_fit_partitions(daily_demand, partitions), "product_id")
@@ -105,3 +111,41 @@ def model_mix(forecasts_with_model: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("forecast_rows"),
         F.sum("predicted_quantity").cast("long").alias("predicted_units"),
     )
+
+
+def forecast_accuracy_by_model(
+    daily_demand: DataFrame,
+    cutoff: dt.date,
+    horizon: int = HORIZON_DAYS,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Error of each model over the ``horizon`` days after ``cutoff``, per product.
+
+    Every model sees only the history on or before the cutoff. The trailing
+    mean covers every product with history; the seasonal model and ARIMA the
+    products whose history spans 60 days or more (a product a model cannot
+    fit has no row for it). Actual units are 0 on days without sales.
+    """
+    history = daily_demand.where(F.col("sale_date") <= F.lit(cutoff))
+    end = cutoff + dt.timedelta(days=horizon)
+    days = F.explode(F.sequence(F.date_add(F.lit(cutoff), 1), F.lit(end))).alias("forecast_date")
+    flat = trailing_mean_level(history).select("product_id", days, "predicted_quantity")
+    flat = flat.withColumn("model", F.lit("trailing_mean"))
+    long = sold_products(history).where(F.col("route") == "model")
+    fitted = [
+        model_forecasts(history, long, chain=(name,), horizon=horizon, partitions=partitions, through=end)
+        for name in ("seasonal", "arima")
+    ]
+    forecasts = flat.unionByName(fitted[0]).unionByName(fitted[1])
+    actual = daily_demand.where(
+        (F.col("sale_date") > F.lit(cutoff)) & (F.col("sale_date") <= F.lit(end))
+    ).select("product_id", F.col("sale_date").alias("forecast_date"), "total_quantity_sold")
+    joined = forecasts.join(actual, ["product_id", "forecast_date"], "left")
+    units = F.coalesce(F.col("total_quantity_sold"), F.lit(0))
+    err = (F.col("predicted_quantity") - units).cast("double")
+    return joined.groupBy("product_id", "model").agg(
+        F.sum("predicted_quantity").cast("long").alias("forecast_units"),
+        F.sum(units).cast("long").alias("actual_units"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err).alias("bias"),
+    )

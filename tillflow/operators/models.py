@@ -199,18 +199,30 @@ def _rows(product_id, last_day: int, forecast: np.ndarray, model: str) -> pd.Dat
     )
 
 
+def _tail(rows: pd.DataFrame, n: int) -> pd.DataFrame:
+    return rows.iloc[len(rows) - n :].reset_index(drop=True) if len(rows) else rows
+
+
 def forecast_cascade(
     pdf: pd.DataFrame,
     horizon: int = 30,
     chain: tuple[str, ...] = ("seasonal", "arima", "zero"),
+    through_day: int | None = None,
 ) -> pd.DataFrame:
     """Forecast one product: each model in ``chain`` in turn until one succeeds.
 
     Input rows are ``product_id, sale_date, total_quantity_sold`` (days without
-    sales may be absent). Exactly ``horizon`` rows come from a single model.
+    sales may be absent). Exactly ``horizon`` rows come from a single model:
+    the days after the last sale, or, with ``through_day`` (days since the
+    epoch), the ``horizon`` days ending on that day, forecast from the last sale.
     """
     product_id = pdf["product_id"].iloc[0]
     days, values = _filled_series(pdf, "sale_date", "total_quantity_sold")
+    if through_day is not None:
+        steps = int(through_day) - int(days[-1])
+        if steps < horizon:
+            raise ValueError("history must end at least `horizon` days before `through_day`")
+        return _tail(forecast_cascade(pdf, steps, chain), horizon)
     for model in chain:
         try:
             if model == "seasonal":

@@ -77,6 +77,14 @@ def demand_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def forecast_accuracy_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and model, the error over the 30 days after 2024-12-01 of a forecast
+    made from the history up to that day."""
+    return forecast.forecast_accuracy_by_model(
+        RetailModel.from_folder(spark, tables_dir).daily_demand, BACKTEST_CUTOFF
+    )
+
+
 def rolling_7day_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven-day moving total and average per product and day of its span."""
     m = RetailModel.from_folder(spark, tables_dir)
