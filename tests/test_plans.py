@@ -65,3 +65,36 @@ def test_dedupe_is_an_aggregation_not_a_window(spark, folder):
     text = plan(quality.dedupe_sales_feed(spark, folder))
     assert "HashAggregate" in text or "ObjectHashAggregate" in text or "SortAggregate" in text
     assert "Window" not in text
+
+
+def test_dominant_product_partition_is_split_in_the_fact_join(spark, data_root):
+    from tillflow.operators import marts, staging
+    from tillflow.sources.tables import RetailTables
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4096",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4096",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        raw = RetailTables.from_folder(spark, os.path.join(data_root, "sf0.01"))
+        dim = marts.product_dimension(
+            marts.product_details(staging.stage_products(raw.product_catalog), staging.stage_suppliers(raw.supplier_list))
+        )
+        fact = marts.sales_fact(staging.stage_sales(raw.sale_txns.repartition(8)), dim)
+        rows = fact._jdf.collectAsList().size()
+        text = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert rows >= raw.sale_txns.count()
+    assert "SortMergeJoin(skew=true)" in text
