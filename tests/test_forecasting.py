@@ -158,3 +158,28 @@ def test_model_mix_counts_products_per_model(spark):
     assert mix["trailing_mean"]["products"] == 1 and mix["trailing_mean"]["forecast_rows"] == 30
     assert mix["trailing_mean"]["predicted_units"] == 180
     assert sum(r["products"] for r in mix.values()) == 2
+
+
+def _dense_arma11(z, phi, theta):
+    m = len(z)
+    g0 = (1 + 2 * phi * theta + theta**2) / (1 - phi**2)
+    g1 = (phi + theta) * (1 + phi * theta) / (1 - phi**2)
+    gam = np.empty(m + 1)
+    gam[0], gam[1] = g0, g1
+    for k in range(2, m + 1):
+        gam[k] = phi * gam[k - 1]
+    cov = np.array([[gam[abs(i - j)] for j in range(m)] for i in range(m)])
+    inv_z = np.linalg.solve(cov, z)
+    loglik = -0.5 * m * np.log(z @ inv_z / m) - 0.5 * np.linalg.slogdet(cov)[1]
+    next_cov = np.array([gam[m - j] for j in range(m)])
+    return loglik, next_cov @ inv_z
+
+
+@pytest.mark.parametrize("phi,theta", [(0.5, 0.3), (-0.4, 0.6), (0.9, -0.7), (0.0, 0.0)])
+def test_arma_filter_matches_dense_likelihood(phi, theta):
+    rng = np.random.default_rng(11)
+    z = rng.normal(size=40)
+    loglik, state = models._arma11_filter(z, np.array([phi]), np.array([theta]))
+    dense_loglik, dense_next = _dense_arma11(z, phi, theta)
+    assert loglik[0] == pytest.approx(dense_loglik, rel=1e-9, abs=1e-9)
+    assert phi * z[-1] + state[0] == pytest.approx(dense_next, rel=1e-9, abs=1e-9)

@@ -8,7 +8,7 @@ point forecast for the next days.
   Fourier seasonality (Taylor and Letham, "Forecasting at Scale", 2018),
   fitted at the posterior mode of the published default priors.
 - ``fit_arima_111``: non-seasonal ARIMA(1,1,1) without constant (Box and
-  Jenkins), fitted by conditional maximum likelihood.
+  Jenkins), fitted by exact maximum likelihood through a Kalman filter.
 
 This module depends on NumPy and pandas only, so it can be shipped to Python
 workers by value.
@@ -121,25 +121,46 @@ def fit_seasonal(
     return forecast
 
 
-def _css_residuals(z: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """Residual variance of ARMA(1,1) on ``z`` for many (phi, theta) at once."""
-    e_prev = np.zeros_like(phi)
-    total = np.zeros_like(phi)
-    for t in range(1, len(z)):
-        e = z[t] - phi * z[t - 1] - theta * e_prev
-        total += e * e
-        e_prev = e
-    return total / (len(z) - 1)
+def _arma11_filter(z: np.ndarray, phi: np.ndarray, theta: np.ndarray):
+    """Kalman filter of a zero-mean ARMA(1,1) for many (phi, theta) at once.
+
+    State (z_t, theta e_t) with the stationary initial covariance. Returns the
+    concentrated log-likelihood (noise variance profiled out) and the filtered
+    moving-average state after the last observation, for every pair.
+    """
+    m = len(z)
+    p11 = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
+    p12 = theta.copy()
+    p22 = theta * theta
+    a1 = np.zeros_like(phi)
+    a2 = np.zeros_like(phi)
+    sum_log_f = np.zeros_like(phi)
+    sum_v2_f = np.zeros_like(phi)
+    a2_filtered = np.zeros_like(phi)
+    for t in range(m):
+        v = z[t] - a1
+        f = p11
+        sum_log_f += np.log(f)
+        sum_v2_f += v * v / f
+        a2_filtered = a2 + (p12 / f) * v
+        p22_filtered = p22 - p12 * p12 / f
+        a1 = phi * z[t] + a2_filtered
+        a2 = np.zeros_like(phi)
+        p11 = p22_filtered + 1.0
+        p12 = theta
+        p22 = theta * theta
+    loglik = -0.5 * m * np.log(sum_v2_f / m) - 0.5 * sum_log_f
+    return loglik, a2_filtered
 
 
 def fit_arima_111(values: np.ndarray, horizon: int, grid: int = 41, refinements: int = 3) -> np.ndarray:
     """ARIMA(1,1,1) without constant: forecast ``horizon`` steps after the last value.
 
     The differenced series follows z_t = phi z_{t-1} + e_t + theta e_{t-1}.
-    (phi, theta) maximise the conditional Gaussian likelihood (minimum residual
-    variance) over the stationary and invertible square, searched on a
-    vectorised grid that is refined around the best point. Forecast
-    differences are accumulated onto the last observed value.
+    (phi, theta) maximise the exact Gaussian likelihood (Kalman filter from the
+    stationary state, noise variance profiled out) over the stationary and
+    invertible square, searched on a vectorised grid that is refined around
+    the best point. Forecast differences are accumulated onto the last value.
     """
     y = np.asarray(values, dtype=float)
     if len(y) < 4:
@@ -149,24 +170,23 @@ def fit_arima_111(values: np.ndarray, horizon: int, grid: int = 41, refinements:
         return np.full(horizon, y[-1])
     lo_p, hi_p, lo_t, hi_t = -0.99, 0.99, -0.99, 0.99
     best = (0.0, 0.0)
+    best_state = 0.0
     for _ in range(refinements):
         ps = np.linspace(lo_p, hi_p, grid)
         ts = np.linspace(lo_t, hi_t, grid)
         pp, tt = np.meshgrid(ps, ts, indexing="ij")
-        var = _css_residuals(z, pp.ravel(), tt.ravel())
-        var[~np.isfinite(var)] = np.inf
-        k = int(np.argmin(var))
+        loglik, state = _arma11_filter(z, pp.ravel(), tt.ravel())
+        loglik[~np.isfinite(loglik)] = -np.inf
+        k = int(np.argmax(loglik))
         best = (float(pp.ravel()[k]), float(tt.ravel()[k]))
+        best_state = float(state[k])
         step_p = (hi_p - lo_p) / (grid - 1)
         step_t = (hi_t - lo_t) / (grid - 1)
         lo_p, hi_p = max(-0.999, best[0] - 2 * step_p), min(0.999, best[0] + 2 * step_p)
         lo_t, hi_t = max(-0.999, best[1] - 2 * step_t), min(0.999, best[1] + 2 * step_t)
-    phi, theta = best
-    e_prev = 0.0
-    for t in range(1, len(z)):
-        e_prev = z[t] - phi * z[t - 1] - theta * e_prev
+    phi = best[0]
     steps = np.empty(horizon)
-    steps[0] = phi * z[-1] + theta * e_prev
+    steps[0] = phi * z[-1] + best_state
     for h in range(1, horizon):
         steps[h] = phi * steps[h - 1]
     forecast = y[-1] + np.cumsum(steps)
