@@ -129,3 +129,23 @@ def test_stream_lateness_rule(spark, tmp_dir, allowance):
             if ing < cutoff:
                 expected[(day, store)] = expected.get((day, store), 0) + q
     assert got == expected
+
+
+def test_stream_can_keep_running_on_an_interval(spark, tmp_dir):
+    feed_dir = os.path.join(tmp_dir, "feed")
+    os.makedirs(feed_dir)
+    _land(spark, feed_dir, 2, 0)
+    sink = os.path.join(tmp_dir, "sink")
+    query = ss.start_append(
+        ss.staged_sales_stream(ss.read_sales_stream(spark, feed_dir)),
+        sink,
+        os.path.join(tmp_dir, "checkpoint"),
+        every="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        _land(spark, feed_dir, 4, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(sink).count() == sum(len(b) for b in BATCHES)

@@ -41,6 +41,13 @@ def read_sales_stream(
     return reader.parquet(feed_dir)
 
 
+def _triggered(writer, available_now: bool, every: str | None):
+    """Run to the end of what has landed, or keep running on a fixed interval."""
+    if every:
+        return writer.trigger(processingTime=every)
+    return writer.trigger(availableNow=True) if available_now else writer
+
+
 # Row-level jobs -----------------------------------------------------------
 
 
@@ -79,7 +86,7 @@ def _new_arrivals_writer(path: str):
 
 
 def start_first_arrivals(
-    df: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True
+    df: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True, every: str | None = None
 ) -> StreamingQuery:
     """Write each transaction once, on its first arrival, from ``first_arrivals_stream``.
 
@@ -91,8 +98,7 @@ def start_first_arrivals(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_new_arrivals_writer(sink_dir))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _triggered(writer, available_now, every).start()
 
 
 def read_first_arrivals(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -101,7 +107,7 @@ def read_first_arrivals(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def start_append(
-    df: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True
+    df: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True, every: str | None = None
 ) -> StreamingQuery:
     """Append a row-level stream to a Parquet sink with a checkpoint."""
     writer = (
@@ -110,8 +116,7 @@ def start_append(
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _triggered(writer, available_now, every).start()
 
 
 # Aggregating jobs ---------------------------------------------------------
@@ -179,7 +184,7 @@ def _changelog_writer(path: str):
 
 
 def start_changelog(
-    df: DataFrame, changelog_dir: str, checkpoint_dir: str, available_now: bool = True
+    df: DataFrame, changelog_dir: str, checkpoint_dir: str, available_now: bool = True, every: str | None = None
 ) -> StreamingQuery:
     """Write each micro-batch's changed groups to ``changelog_dir/batch_id=<n>``."""
     writer = (
@@ -187,8 +192,7 @@ def start_changelog(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_changelog_writer(changelog_dir))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _triggered(writer, available_now, every).start()
 
 
 def read_changelog(spark: SparkSession, changelog_dir: str, keys: list[str]) -> DataFrame:
