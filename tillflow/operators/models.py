@@ -124,36 +124,33 @@ def fit_seasonal(
 def _arma11_filter(z: np.ndarray, phi: np.ndarray, theta: np.ndarray):
     """Kalman filter of a zero-mean ARMA(1,1) for many (phi, theta) at once.
 
-    State (z_t, theta e_t) with the stationary initial covariance. Returns the
+    State (z_t, theta e_t) with the stationary initial covariance. Because the
+    observation has no noise, the filtered covariance after each step leaves
+    only the moving-average part, and the prediction variance follows
+    F_{t+1} = 1 + theta^2 - theta^2 / F_t, independent of the data. Returns the
     concentrated log-likelihood (noise variance profiled out) and the filtered
     moving-average state after the last observation, for every pair.
     """
     m = len(z)
-    p11 = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
-    p12 = theta.copy()
-    p22 = theta * theta
+    theta2 = theta * theta
+    f = (1.0 + 2.0 * phi * theta + theta2) / (1.0 - phi * phi)
     a1 = np.zeros_like(phi)
-    a2 = np.zeros_like(phi)
+    ma_state = np.zeros_like(phi)
     sum_log_f = np.zeros_like(phi)
     sum_v2_f = np.zeros_like(phi)
-    a2_filtered = np.zeros_like(phi)
     for t in range(m):
+        inv_f = 1.0 / f
         v = z[t] - a1
-        f = p11
         sum_log_f += np.log(f)
-        sum_v2_f += v * v / f
-        a2_filtered = a2 + (p12 / f) * v
-        p22_filtered = p22 - p12 * p12 / f
-        a1 = phi * z[t] + a2_filtered
-        a2 = np.zeros_like(phi)
-        p11 = p22_filtered + 1.0
-        p12 = theta
-        p22 = theta * theta
+        sum_v2_f += v * v * inv_f
+        ma_state = theta * inv_f * v
+        a1 = phi * z[t] + ma_state
+        f = 1.0 + theta2 - theta2 * inv_f
     loglik = -0.5 * m * np.log(sum_v2_f / m) - 0.5 * sum_log_f
-    return loglik, a2_filtered
+    return loglik, ma_state
 
 
-def fit_arima_111(values: np.ndarray, horizon: int, grid: int = 41, refinements: int = 3) -> np.ndarray:
+def fit_arima_111(values: np.ndarray, horizon: int, grid: int = 41, refinements: int = 2) -> np.ndarray:
     """ARIMA(1,1,1) without constant: forecast ``horizon`` steps after the last value.
 
     The differenced series follows z_t = phi z_{t-1} + e_t + theta e_{t-1}.
