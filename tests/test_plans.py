@@ -98,3 +98,21 @@ def test_dominant_product_partition_is_split_in_the_fact_join(spark, data_root):
                 spark.conf.set(k, v)
     assert rows >= raw.sale_txns.count()
     assert "SortMergeJoin(skew=true)" in text
+
+
+
+def test_latest_snapshot_prunes_date_partitions(spark, tmp_dir):
+    import datetime as dt
+
+    from tillflow.operators import dashboard
+    from tillflow.sources.warehouse import Warehouse
+
+    rows = [("S1", f"P{i}", i, dt.date(2024, 12, 29 + i % 3)) for i in range(30)]
+    df = spark.createDataFrame(rows, "store_id string, product_id string, current_stock_level long, inventory_date date")
+    wh = Warehouse(spark, tmp_dir)
+    wh.replace_table(df, "marts", "inv", partition_by=["inventory_date"])
+    latest = dashboard.latest_inventory_snapshot(wh.read("marts", "inv"))
+    got = sorted(r["current_stock_level"] for r in latest.collect())
+    text = plan(latest)
+    assert "PartitionFilters: [isnotnull(inventory_date" in text and "= Subquery subquery" in text
+    assert got == [i for i in range(30) if i % 3 == 2]

@@ -78,14 +78,17 @@ def run_full_refresh(
         marts.product_dimension(wh.read("intermediate", "int_product_details")), "marts", "dim_products"
     )
     dim = wh.read("marts", "dim_products")
-    wh.replace_table(marts.sales_fact(stg_sales, dim), "marts", "fct_sales")
+    # Date-partitioned marts: date filters (such as the latest snapshot) read
+    # only the partitions they need.
+    wh.replace_table(marts.sales_fact(stg_sales, dim), "marts", "fct_sales", partition_by=["sale_date"])
     wh.replace_table(
         marts.inventory_summary(wh.read("staging", "stg_inventory"), dim),
         "marts",
         "agg_daily_inventory_summary",
+        partition_by=["inventory_date"],
     )
-    fct = wh.read("marts", "fct_sales")
-    summary = wh.read("marts", "agg_daily_inventory_summary")
+    fct = wh.read("marts", "fct_sales").select(*marts.FACT_COLUMNS)
+    summary = wh.read("marts", "agg_daily_inventory_summary").select(*marts.INVENTORY_SUMMARY_COLUMNS)
 
     quality.check_reconciliation(
         quality.net_sales_reconciliation(

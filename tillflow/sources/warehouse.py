@@ -68,6 +68,10 @@ class Warehouse:
         if keep_if_empty and df.isEmpty():
             return False
         version = self._next_version(layer, name)
+        if partition_by:
+            # Sorting inside each task (no shuffle) lets every task write its
+            # rows one partition after another: few files, little memory.
+            df = df.sortWithinPartitions(*partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
