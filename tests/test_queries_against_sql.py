@@ -37,6 +37,7 @@ CASES = [
     (pricing.pricing_reason_summary, pricing.PRICING_REASON_SUMMARY_SQL),
     (pricing.store_price_recommendations, pricing.STORE_PRICE_RECOMMENDATIONS_SQL),
     (dashboard.sales_preview, dashboard.SALES_PREVIEW_SQL),
+    (dashboard.store_stock_vs_demand, dashboard.STORE_STOCK_VS_DEMAND_SQL),
     (dashboard.export_inventory_snapshot, dashboard.INVENTORY_SNAPSHOT_SQL),
     (dashboard.export_pricing_recommendations, dashboard.LATEST_RECOMMENDATIONS_SQL),
     (dashboard.latest_stock_levels, dashboard.LATEST_STOCK_LEVELS_SQL),

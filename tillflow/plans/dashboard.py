@@ -50,6 +50,21 @@ def stock_vs_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def store_stock_vs_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each latest stock row with its store, beside its product's next-day forecast.
+
+    The dashboard view keeps the store, so one product's rows in several
+    stores (and listings) can be told apart.
+    """
+    m = RetailModel.from_folder(spark, tables_dir)
+    latest = dashboard.latest_inventory_snapshot(m.agg_daily_inventory_summary).select(
+        "store_id", "product_id", "current_stock_level"
+    )
+    return dashboard.stock_vs_demand(
+        latest, dashboard.next_day_forecast(m.trailing_mean_forecasts, m.fct_sales)
+    ).select("store_id", "product_id", "current_stock_level", "predicted_quantity")
+
+
 def top_demand_stock_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 latest stock rows with the highest next-day forecast."""
     return dashboard.top_demand_rows(stock_vs_demand(spark, tables_dir))
@@ -110,6 +125,10 @@ svd AS (
 
 STOCK_VS_DEMAND_SQL = _STOCK_VS_DEMAND + " SELECT * FROM svd"
 
+STORE_STOCK_VS_DEMAND_SQL = _STOCK_VS_DEMAND + """
+SELECT s.store_id, s.product_id, s.current_stock_level, coalesce(n.predicted_quantity, 0)::BIGINT AS predicted_quantity
+FROM snapshot s LEFT JOIN next_day n ON s.product_id = n.product_id"""
+
 TOP_DEMAND_STOCK_ROWS_SQL = _STOCK_VS_DEMAND + """
 SELECT (row_number() OVER (ORDER BY predicted_quantity DESC, product_id, current_stock_level NULLS LAST))::INT
          AS rank, product_id, current_stock_level, predicted_quantity
