@@ -42,7 +42,7 @@ def test_aggregations_keep_total_quantity(model):
     assert _total(model.int_daily_product_sales, "daily_quantity_sold") == feed_units
     fact_dated = model.fct_sales.where("sale_date IS NOT NULL AND product_id IS NOT NULL")
     assert _total(model.daily_demand, "total_quantity_sold") == _total(fact_dated, "quantity_sold")
-    filled = demand.fill_daily_gaps(model.daily_demand, model.sold_products)
+    filled = demand.fill_daily_gaps(model.daily_demand)
     assert _total(filled, "quantity") == _total(model.daily_demand, "total_quantity_sold")
 
 

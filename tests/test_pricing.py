@@ -80,8 +80,8 @@ def test_pricing_inputs_fan_out_by_store(spark):
     fct = spark.createDataFrame(
         [("A", 12.0), ("A", 13.0), ("A", None)], "product_id string, price_per_unit double"
     )
-    avg = pricing.historical_avg_price(fct)
-    rows = pricing.pricing_inputs(dim, inv, fc, avg, AS_OF, with_store=True).collect()
+    signals = pricing.forecast_signals(fc, pricing.historical_avg_price(fct), AS_OF)
+    rows = pricing.pricing_inputs(dim, inv, signals, AS_OF, with_store=True).collect()
     by_store = {(r["product_id"], r["store_id"]): r for r in rows}
     assert len(rows) == 3
     assert by_store[("A", "S1")]["current_stock_level"] == 60

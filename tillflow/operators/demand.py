@@ -69,6 +69,75 @@ def daily_demand_from_aggregate(by_day: DataFrame, dim_products: DataFrame) -> D
     )
 
 
+def demand_profile(
+    by_day: DataFrame,
+    dim_products: DataFrame,
+    window: int = TRAILING_DAYS,
+    min_model_span: int = MIN_MODEL_SPAN_DAYS,
+) -> DataFrame:
+    """Everything per product that the native forecasts and pricing need, in one pass.
+
+    From the (day, product) aggregate: first and last sale date, days with
+    sales, span and route, units of the last ``window`` days, the rounded
+    trailing mean, and the fact table's average shelf price. Units count as
+    in the sales fact (each dimension listing once, an unlisted product
+    once). The last sale date comes from a window over the product's days
+    and the totals from a grouping on the same partitioning, so the sales
+    are read and shuffled once. Products whose sales all lack a date have a
+    price but no demand fields.
+    """
+    counted = by_day.where(F.col("product_id").isNotNull())
+    scaled = counted.join(listing_counts(dim_products), "product_id", "left").withColumn(
+        "_units", F.col("units") * F.coalesce(F.col("listings"), F.lit(1))
+    )
+    last_seen = F.max("sale_date").over(Window.partitionBy("product_id"))
+    recent = F.when(F.col("sale_date") > F.date_sub(F.col("_last"), window), F.col("_units"))
+    totals = scaled.withColumn("_last", last_seen).groupBy("product_id").agg(
+        F.min("sale_date").alias("first_sale_date"),
+        F.max("sale_date").alias("last_sale_date"),
+        F.count("sale_date").alias("history_days"),
+        F.sum(recent).alias("_recent"),
+        F.sum("price_cents").alias("_cents"),
+        F.sum("priced_rows").alias("_priced"),
+    )
+    span = (F.datediff("last_sale_date", "first_sale_date") + 1).cast("long")
+    mean = F.coalesce(F.col("_recent"), F.lit(0)).cast("double") / F.least(F.lit(window), span).cast("double")
+    dated = F.col("last_sale_date").isNotNull()
+    return totals.select(
+        "product_id",
+        "first_sale_date",
+        "last_sale_date",
+        span.alias("span_days"),
+        F.col("history_days").cast("long"),
+        F.when(dated, F.when(span < min_model_span, F.lit("short")).otherwise(F.lit("model"))).alias("route"),
+        F.when(dated, F.greatest(whole_half_even(mean), F.lit(0).cast("long"))).alias("predicted_quantity"),
+        F.try_divide(F.col("_cents") / F.lit(100.0), F.col("_priced")).alias("historical_avg_price"),
+    )
+
+
+def sold_from_profile(profile: DataFrame) -> DataFrame:
+    """The sold products (those with dated sales) and their spans, from the profile."""
+    return profile.where(F.col("last_sale_date").isNotNull()).select(
+        "product_id", "first_sale_date", "last_sale_date", "span_days", "history_days", "route"
+    )
+
+
+def trailing_forecasts_from_profile(
+    profile: DataFrame, horizon: int = HORIZON_DAYS, route: str | None = None
+) -> DataFrame:
+    """Flat trailing-mean forecasts for the ``horizon`` days after each last sale."""
+    sold = profile.where(F.col("last_sale_date").isNotNull())
+    if route:
+        sold = sold.where(F.col("route") == route)
+    return sold.select(
+        "product_id",
+        F.explode(
+            F.sequence(F.date_add("last_sale_date", 1), F.date_add("last_sale_date", horizon))
+        ).alias("forecast_date"),
+        "predicted_quantity",
+    )
+
+
 def sold_products(daily_demand: DataFrame, min_model_span: int = MIN_MODEL_SPAN_DAYS) -> DataFrame:
     """Products with demand history, their span and forecasting route.
 
@@ -91,18 +160,35 @@ def sold_products(daily_demand: DataFrame, min_model_span: int = MIN_MODEL_SPAN_
     )
 
 
-def fill_daily_gaps(daily_demand: DataFrame, sold: DataFrame | None = None) -> DataFrame:
-    """One row per product and calendar day of its own span; days without sales are 0."""
-    sold = sold if sold is not None else sold_products(daily_demand)
-    days = sold.select(
+def fill_daily_gaps(daily_demand: DataFrame) -> DataFrame:
+    """One row per product and calendar day of its own span; days without sales are 0.
+
+    Each day with sales also emits the empty days up to the product's next
+    day with sales (found with ``lead`` over the product's days), so the
+    series is completed in one pass, without a second read or a join. A
+    product's window holds at most one row per calendar day.
+    """
+    w = Window.partitionBy("product_id").orderBy("sale_date")
+    next_day = F.lead("sale_date").over(w)
+    bounded = daily_demand.select(
         "product_id",
-        F.explode(F.sequence("first_sale_date", "last_sale_date")).alias("sale_date"),
+        F.col("sale_date").alias("_sold_on"),
+        "total_quantity_sold",
+        F.coalesce(F.date_sub(next_day, 1), F.col("sale_date")).alias("_until"),
     )
-    joined = days.join(daily_demand, ["product_id", "sale_date"], "left")
-    return joined.select(
+    spread = bounded.select(
+        "product_id",
+        "_sold_on",
+        "total_quantity_sold",
+        F.explode(F.sequence(F.col("_sold_on"), F.col("_until"))).alias("sale_date"),
+    )
+    return spread.select(
         "product_id",
         "sale_date",
-        F.coalesce(F.col("total_quantity_sold"), F.lit(0)).cast("long").alias("quantity"),
+        F.when(F.col("sale_date") == F.col("_sold_on"), F.col("total_quantity_sold"))
+        .otherwise(F.lit(0))
+        .cast("long")
+        .alias("quantity"),
     )
 
 
@@ -237,29 +323,36 @@ def demand_backtest(
     """Accuracy of the trailing-mean forecast made at ``cutoff`` over the next days.
 
     The forecast uses only history on or before the cutoff; actuals are the
-    units on cutoff+1 ... cutoff+horizon, 0 for days without sales.
+    units on cutoff+1 ... cutoff+horizon, 0 for days without sales. One pass:
+    a window over each product's days finds its last day of history, and one
+    grouping collects the history totals and the at most ``horizon`` actual
+    values that the error needs.
     """
-    history = daily_demand.where(F.col("sale_date") <= F.lit(cutoff))
-    level = trailing_mean_level(history, None, window)
-    days = level.select(
-        "product_id",
-        "last_sale_date",
-        "predicted_quantity",
-        F.explode(
-            F.sequence(F.date_add(F.lit(cutoff), 1), F.date_add(F.lit(cutoff), horizon))
-        ).alias("sale_date"),
-    )
-    future = daily_demand.where(
-        (F.col("sale_date") > F.lit(cutoff))
-        & (F.col("sale_date") <= F.date_add(F.lit(cutoff), horizon))
+    d = F.col("sale_date")
+    q = F.col("total_quantity_sold")
+    start, end = F.lit(cutoff), F.date_add(F.lit(cutoff), horizon)
+    in_history = d <= start
+    in_future = (d > start) & (d <= end)
+    last_hist = F.max(F.when(in_history, d)).over(Window.partitionBy("product_id"))
+    rows = daily_demand.withColumn("_last", last_hist).where(F.col("_last").isNotNull())
+    per = rows.groupBy("product_id").agg(
+        F.max("_last").alias("last_history_date"),
+        F.min(F.when(in_history, d)).alias("_first"),
+        F.sum(F.when(in_history & (d > F.date_sub(F.col("_last"), window)), q)).alias("_recent"),
+        F.collect_list(F.when(in_future, q)).alias("_actuals"),
     )
-    joined = days.join(future, ["product_id", "sale_date"], "left")
-    actual = F.coalesce(F.col("total_quantity_sold"), F.lit(0))
-    err = (F.col("predicted_quantity") - actual).cast("double")
-    return joined.groupBy("product_id").agg(
-        F.max("last_sale_date").alias("last_history_date"),
-        F.max("predicted_quantity").alias("forecast"),
-        F.sum(actual).cast("long").alias("actual_units"),
-        F.avg(F.abs(err)).alias("mae"),
-        F.avg(err).alias("bias"),
+    span = F.datediff("last_history_date", "_first") + 1
+    mean = F.coalesce(F.col("_recent"), F.lit(0)).cast("double") / F.least(F.lit(window), span).cast("double")
+    level = per.withColumn("forecast", F.greatest(whole_half_even(mean), F.lit(0).cast("long")))
+    f = F.col("forecast").cast("double")
+    actual_units = F.aggregate("_actuals", F.lit(0).cast("long"), lambda acc, x: acc + x)
+    abs_err_sales_days = F.aggregate("_actuals", F.lit(0.0), lambda acc, x: acc + F.abs(f - x))
+    empty_days = F.lit(horizon) - F.size("_actuals")
+    return level.select(
+        "product_id",
+        "last_history_date",
+        "forecast",
+        actual_units.cast("long").alias("actual_units"),
+        ((abs_err_sales_days + empty_days * F.abs(f)) / F.lit(float(horizon))).alias("mae"),
+        ((F.lit(horizon) * f - actual_units) / F.lit(float(horizon))).alias("bias"),
     )

@@ -12,13 +12,15 @@ import datetime as dt
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators import models
+from tillflow.functions import whole_half_even
 from tillflow.operators.demand import (
     HORIZON_DAYS,
-    forecast_trailing_mean,
+    MIN_MODEL_SPAN_DAYS,
+    TRAILING_DAYS,
     sold_products,
     trailing_mean_level,
 )
@@ -68,12 +70,32 @@ def model_forecasts(
     )
 
 
+def _framed(daily_demand: DataFrame) -> DataFrame:
+    """Daily rows with their product's first and last sale day and span.
+
+    A window over each product's days (at most one row per calendar day), so
+    both forecasting branches below read the same shuffled rows.
+    """
+    w = Window.partitionBy("product_id")
+    framed = daily_demand.select(
+        "product_id",
+        "sale_date",
+        "total_quantity_sold",
+        F.min("sale_date").over(w).alias("_first"),
+        F.max("sale_date").over(w).alias("_last"),
+    )
+    return framed.withColumn("_span", F.datediff("_last", "_first") + 1)
+
+
+def _long_history_rows(framed: DataFrame, min_model_span: int = MIN_MODEL_SPAN_DAYS) -> DataFrame:
+    return framed.where(F.col("_span") >= min_model_span).select(
+        "product_id", "sale_date", "total_quantity_sold"
+    )
+
+
 def forecast_seasonal(daily_demand: DataFrame, **kwargs) -> DataFrame:
     """Trend plus yearly and weekly seasonality for long-history products only."""
-    sold = sold_products(daily_demand)
-    return model_forecasts(
-        daily_demand, sold.where(F.col("route") == "model"), chain=("seasonal",), **kwargs
-    )
+    return model_forecasts(_long_history_rows(_framed(daily_demand)), None, chain=("seasonal",), **kwargs)
 
 
 def forecast_arima(daily_demand: DataFrame, **kwargs) -> DataFrame:
@@ -86,19 +108,40 @@ def product_demand_forecasts(
     horizon: int = HORIZON_DAYS,
     with_model: bool = False,
     partitions: int | None = None,
+    window: int = TRAILING_DAYS,
+    min_model_span: int = MIN_MODEL_SPAN_DAYS,
 ) -> DataFrame:
-    """The forecasting job: 30 daily forecasts per sold product.
+    """The forecasting job: ``horizon`` daily forecasts per sold product.
 
-    Products with under 60 days of history get the trailing mean (a native
-    Spark expression); the rest get the seasonal model, then ARIMA if it
-    fails, then zeros. ``with_model`` keeps a column naming the model used.
+    Products with under ``min_model_span`` days of history get the trailing
+    mean (native Spark expressions); the rest get the seasonal model, then
+    ARIMA if it fails, then zeros. Both branches come from one windowed
+    frame of the daily demand, so sales are read once. ``with_model`` keeps
+    a column naming the model used.
     """
-    sold = sold_products(daily_demand)
-    short = forecast_trailing_mean(
-        daily_demand, sold.where(F.col("route") == "short"), horizon=horizon
-    ).withColumn("model", F.lit("trailing_mean"))
+    framed = _framed(daily_demand)
+    short_rows = framed.where(F.col("_span") < min_model_span)
+    recent = F.when(
+        F.col("sale_date") > F.date_sub(F.col("_last"), window), F.col("total_quantity_sold")
+    )
+    levels = short_rows.groupBy("product_id").agg(
+        F.max("_last").alias("last_sale_date"),
+        F.max("_span").alias("_span"),
+        F.sum(recent).alias("_recent"),
+    )
+    mean = F.coalesce(F.col("_recent"), F.lit(0)).cast("double") / F.least(
+        F.lit(window), F.col("_span")
+    ).cast("double")
+    short = levels.select(
+        "product_id",
+        F.explode(
+            F.sequence(F.date_add("last_sale_date", 1), F.date_add("last_sale_date", horizon))
+        ).alias("forecast_date"),
+        F.greatest(whole_half_even(mean), F.lit(0).cast("long")).alias("predicted_quantity"),
+        F.lit("trailing_mean").alias("model"),
+    )
     long = model_forecasts(
-        daily_demand, sold.where(F.col("route") == "model"), horizon=horizon, partitions=partitions
+        _long_history_rows(framed, min_model_span), None, horizon=horizon, partitions=partitions
     )
     out = short.unionByName(long)
     return out if with_model else out.drop("model")

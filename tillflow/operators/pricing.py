@@ -81,35 +81,61 @@ def avg_price_from_aggregate(by_day: DataFrame) -> DataFrame:
     )
 
 
+def profile_signals(profile: DataFrame, as_of: dt.date, horizon: int = 30) -> DataFrame:
+    """Per product: tomorrow's trailing-mean demand and the average price, from the profile.
+
+    A product's flat forecast covers the ``horizon`` days after its last
+    sale, so it has a value for ``as_of`` + 1 only when that day falls in
+    that range.
+    """
+    ahead = F.datediff(F.date_add(F.lit(as_of), 1), F.col("last_sale_date"))
+    return profile.select(
+        "product_id",
+        F.when(ahead.between(1, horizon), F.col("predicted_quantity")).alias("predicted_demand_tomorrow"),
+        "historical_avg_price",
+    )
+
+
+def forecast_signals(forecasts: DataFrame, avg_price: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per product: the stored forecast for ``as_of`` + 1 and the average price.
+
+    ``forecasts`` has one row per product and date, ``avg_price`` one row per
+    product; a product missing from either gets NULL there.
+    """
+    tomorrow = forecasts.where(F.col("forecast_date") == F.date_add(F.lit(as_of), 1)).select(
+        "product_id", F.col("predicted_quantity").alias("predicted_demand_tomorrow")
+    )
+    return tomorrow.join(avg_price.select("product_id", "historical_avg_price"), "product_id", "full")
+
+
 def pricing_inputs(
     dim_products: DataFrame,
     inventory: DataFrame,
-    forecasts: DataFrame,
-    avg_price: DataFrame,
+    signals: DataFrame,
     as_of: dt.date,
     with_store: bool = False,
 ) -> DataFrame:
-    """Each dimension row with stock on ``as_of``, tomorrow's forecast and average price.
-
-    The date tests filter the right-hand sides before the left joins, so no
-    product is lost. A product stocked in n stores on ``as_of`` gives n rows.
-    Missing stock and forecast default to 0; the average (one row per
-    product, e.g. from ``historical_avg_price`` over the sales fact) stays
-    NULL if never sold.
+    """Each dimension row with stock on ``as_of``, tomorrow's demand and average price.
+
+    ``signals`` holds one row per product with ``predicted_demand_tomorrow``
+    and ``historical_avg_price`` (see ``profile_signals`` and
+    ``forecast_signals``). The stock date test filters the inventory before
+    the left join, so no product is lost; a product stocked in n stores on
+    ``as_of`` gives n rows. Missing stock and demand default to 0; the
+    average stays NULL if never sold.
     """
     stock = inventory.where(F.col("inventory_date") == F.lit(as_of)).select(
         F.col("product_id").alias("_inv_id"),
         F.col("store_id"),
         F.col("current_stock_level").alias("_stock"),
     )
-    demand = forecasts.where(F.col("forecast_date") == F.date_add(F.lit(as_of), 1)).select(
-        F.col("product_id").alias("_fc_id"), F.col("predicted_quantity").alias("_demand")
+    sig = signals.select(
+        F.col("product_id").alias("_sig_id"),
+        F.col("predicted_demand_tomorrow").alias("_demand"),
+        "historical_avg_price",
     )
-    avg = avg_price.select(F.col("product_id").alias("_avg_id"), "historical_avg_price")
-    joined = (
-        dim_products.join(stock, dim_products["product_id"] == stock["_inv_id"], "left")
-        .join(demand, F.col("product_id") == demand["_fc_id"], "left")
-        .join(avg, F.col("product_id") == avg["_avg_id"], "left")
+    joined = dim_products.join(stock, dim_products["product_id"] == stock["_inv_id"], "left").join(
+        sig, F.col("product_id") == sig["_sig_id"], "left"
     )
     cols = [
         F.col("product_id"),

@@ -38,7 +38,7 @@ def latest_stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def next_day_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's trailing-mean forecast for the day after the chain's last sale."""
     m = RetailModel.from_folder(spark, tables_dir)
-    return dashboard.next_day_forecast(m.trailing_mean_forecasts, m.fct_sales)
+    return dashboard.next_day_forecast(m.trailing_mean_forecasts, m.stg_sales)
 
 
 def stock_vs_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stock_vs_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = RetailModel.from_folder(spark, tables_dir)
     return dashboard.stock_vs_demand(
         dashboard.latest_stock_levels(m.agg_daily_inventory_summary),
-        dashboard.next_day_forecast(m.trailing_mean_forecasts, m.fct_sales),
+        dashboard.next_day_forecast(m.trailing_mean_forecasts, m.stg_sales),
     )
 
 
@@ -61,7 +61,7 @@ def store_stock_vs_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
         "store_id", "product_id", "current_stock_level"
     )
     return dashboard.stock_vs_demand(
-        latest, dashboard.next_day_forecast(m.trailing_mean_forecasts, m.fct_sales)
+        latest, dashboard.next_day_forecast(m.trailing_mean_forecasts, m.stg_sales)
     ).select("store_id", "product_id", "current_stock_level", "predicted_quantity")
 
 

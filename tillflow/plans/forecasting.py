@@ -25,8 +25,7 @@ def sold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_daily_demand_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete daily series per product, zero on days without sales."""
-    m = RetailModel.from_folder(spark, tables_dir)
-    return demand.fill_daily_gaps(m.daily_demand, m.sold_products)
+    return demand.fill_daily_gaps(RetailModel.from_folder(spark, tables_dir).daily_demand)
 
 
 def forecast_horizon_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,8 +40,8 @@ def forecast_trailing_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_short_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing-mean forecasts of products with under 60 days of history."""
-    m = RetailModel.from_folder(spark, tables_dir)
-    return demand.forecast_short_series(m.daily_demand, m.sold_products)
+    profile = RetailModel.from_folder(spark, tables_dir).demand_profile
+    return demand.trailing_forecasts_from_profile(profile, route="short")
 
 
 def forecast_seasonal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,8 +86,7 @@ def forecast_accuracy_by_model(spark: SparkSession, tables_dir: str) -> DataFram
 
 def rolling_7day_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven-day moving total and average per product and day of its span."""
-    m = RetailModel.from_folder(spark, tables_dir)
-    return demand.rolling_demand(demand.fill_daily_gaps(m.daily_demand, m.sold_products))
+    return demand.rolling_demand(demand.fill_daily_gaps(RetailModel.from_folder(spark, tables_dir).daily_demand))
 
 
 def weekday_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

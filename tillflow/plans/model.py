@@ -78,6 +78,11 @@ class RetailModel:
         """Daily demand as over the sales fact, aggregated before meeting the dimension."""
         return demand.daily_demand_from_aggregate(self.sales_by_day_and_product, self.dim_products)
 
+    @cached_property
+    def demand_profile(self) -> DataFrame:
+        """Per-product demand and price figures, read from sales in one pass."""
+        return demand.demand_profile(self.sales_by_day_and_product, self.dim_products)
+
     @cached_property
     def fact_avg_price(self) -> DataFrame:
         """Historical average price as over the sales fact, from the same aggregate."""
@@ -85,20 +90,38 @@ class RetailModel:
 
     @cached_property
     def sold_products(self) -> DataFrame:
-        return demand.sold_products(self.daily_demand)
+        return demand.sold_from_profile(self.demand_profile)
 
     @cached_property
     def trailing_mean_forecasts(self) -> DataFrame:
-        return demand.forecast_trailing_mean(self.daily_demand, self.sold_products)
+        return demand.trailing_forecasts_from_profile(self.demand_profile)
 
     def demand_forecasts(self, with_model: bool = False) -> DataFrame:
         return forecast.product_demand_forecasts(self.daily_demand, with_model=with_model)
 
     # pricing
-    def pricing_inputs(self, forecasts: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    def pricing_signals(self, forecasts: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+        """Tomorrow's demand and average price per product.
+
+        Without ``forecasts`` the trailing mean is used and everything comes
+        from the one-pass demand profile.
+        """
+        if forecasts is None:
+            return pricing.profile_signals(self.demand_profile, as_of)
+        return pricing.forecast_signals(forecasts, self.fact_avg_price, as_of)
+
+    def pricing_inputs(
+        self, forecasts: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF, with_store: bool = False
+    ) -> DataFrame:
         return pricing.pricing_inputs(
-            self.dim_products, self.agg_daily_inventory_summary, forecasts, self.fact_avg_price, as_of
+            self.dim_products,
+            self.agg_daily_inventory_summary,
+            self.pricing_signals(forecasts, as_of),
+            as_of,
+            with_store=with_store,
         )
 
-    def price_recommendations(self, forecasts: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-        return pricing.recommend_prices(self.pricing_inputs(forecasts, as_of), as_of)
+    def price_recommendations(
+        self, forecasts: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF, with_store: bool = False
+    ) -> DataFrame:
+        return pricing.recommend_prices(self.pricing_inputs(forecasts, as_of, with_store), as_of, with_store)

@@ -27,14 +27,12 @@ def historical_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pricing_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products with stock on 2024-12-31, tomorrow's trailing-mean demand and average price."""
-    m = RetailModel.from_folder(spark, tables_dir)
-    return m.pricing_inputs(m.trailing_mean_forecasts, DEFAULT_AS_OF)
+    return RetailModel.from_folder(spark, tables_dir).pricing_inputs(None, DEFAULT_AS_OF)
 
 
 def price_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-based prices for 2024-12-31 with trailing-mean forecasts as demand."""
-    m = RetailModel.from_folder(spark, tables_dir)
-    return m.price_recommendations(m.trailing_mean_forecasts, DEFAULT_AS_OF)
+    return RetailModel.from_folder(spark, tables_dir).price_recommendations(None, DEFAULT_AS_OF)
 
 
 def product_pricing_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,16 +48,7 @@ def store_price_recommendations(spark: SparkSession, tables_dir: str) -> DataFra
     stocked in n stores gets n rows; the store id tells them apart (NULL for
     a product with no stock row on the date).
     """
-    m = RetailModel.from_folder(spark, tables_dir)
-    inputs = pricing.pricing_inputs(
-        m.dim_products,
-        m.agg_daily_inventory_summary,
-        m.trailing_mean_forecasts,
-        m.fact_avg_price,
-        DEFAULT_AS_OF,
-        with_store=True,
-    )
-    return pricing.recommend_prices(inputs, DEFAULT_AS_OF, with_store=True)
+    return RetailModel.from_folder(spark, tables_dir).price_recommendations(None, DEFAULT_AS_OF, with_store=True)
 
 
 def pricing_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

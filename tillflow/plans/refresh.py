@@ -100,9 +100,8 @@ def run_full_refresh(
     wh.replace_table(forecasts, "forecasts", "product_demand_forecasts", keep_if_empty=True)
     stored_forecasts = wh.read("forecasts", "product_demand_forecasts")
 
-    inputs = pricing.pricing_inputs(
-        dim, summary, stored_forecasts, pricing.historical_avg_price(fct), as_of
-    )
+    signals = pricing.forecast_signals(stored_forecasts, pricing.historical_avg_price(fct), as_of)
+    inputs = pricing.pricing_inputs(dim, summary, signals, as_of)
     wh.replace_table(
         pricing.recommend_prices(inputs, as_of),
         "recommendations",
