@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import demand, forecast, marts, pricing, staging
+from tillflow.session import materialize
 from tillflow.sources.tables import RetailTables
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -97,7 +98,14 @@ class RetailModel:
         return demand.trailing_forecasts_from_profile(self.demand_profile)
 
     def demand_forecasts(self, with_model: bool = False) -> DataFrame:
-        return forecast.product_demand_forecasts(self.daily_demand, with_model=with_model)
+        """The forecasting job's output.
+
+        The daily series is written once to the checkpoint folder: the native
+        and model branches both read it, so sales are scanned once, and the
+        model fits start from a written table.
+        """
+        daily = materialize(self.daily_demand, "daily-demand")
+        return forecast.product_demand_forecasts(daily, with_model=with_model)
 
     # pricing
     def pricing_signals(self, forecasts: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import dashboard, demand, forecast, marts, pricing, quality, staging
 from tillflow.plans.model import DEFAULT_AS_OF
+from tillflow.session import materialize
 from tillflow.sources.csv_feeds import ingest_feed_folder
 from tillflow.sources.exports import INVENTORY_EXPORT, PRICING_EXPORT, export_csv
 from tillflow.sources.tables import RAW_TABLES
@@ -96,7 +97,8 @@ def run_full_refresh(
         )
     )
 
-    forecasts = forecast.product_demand_forecasts(demand.product_daily_demand(fct))
+    daily = materialize(demand.product_daily_demand(fct), "refresh-daily-demand")
+    forecasts = forecast.product_demand_forecasts(daily)
     wh.replace_table(forecasts, "forecasts", "product_demand_forecasts", keep_if_empty=True)
     stored_forecasts = wh.read("forecasts", "product_demand_forecasts")
 

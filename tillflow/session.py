@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around. Adaptive execution re-plans joins and
 # coalesces shuffle partitions from runtime sizes, and splits skewed join
@@ -84,3 +84,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tillflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the checkpoint root and read it back.
+
+    Use it where several branches of one job need the same intermediate
+    result: they then read the written table instead of recomputing it, and
+    lineage is cut at that point, so a lost executor does not rerun the
+    work before it.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
