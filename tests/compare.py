@@ -7,13 +7,21 @@ import math
 import os
 
 import duckdb
+import pytest
 
 RAW_TABLES = ("sale_txns", "product_catalog", "stock_counts", "supplier_list")
 
 
 def tables_dir(scale: str) -> str:
-    """Folder of one scale (e.g. ``sf0.01``) under ``TEST_DATA_DIR``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """Folder of one scale (e.g. ``sf0.01``) under ``TEST_DATA_DIR``.
+
+    The tables with NULLs and repeated rows (``odd``) are optional; a test
+    that needs them is skipped when they are not there.
+    """
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"test tables {scale} not present")
+    return folder
 
 
 def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from compare import tables_dir
 from pyspark.sql import functions as F
 
 from tillflow.operators import demand
@@ -18,8 +19,8 @@ from tillflow.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def model(request, spark, data_root):
-    return RetailModel.from_folder(spark, os.path.join(data_root, request.param))
+def model(request, spark):
+    return RetailModel.from_folder(spark, tables_dir(request.param))
 
 
 def _total(df, col):
@@ -67,7 +68,7 @@ def test_thirty_non_negative_forecasts_per_sold_product(model):
     ids=lambda q: q.__name__,
 )
 def test_results_ignore_partitioning(spark, data_root, query):
-    folder = os.path.join(data_root, "odd")
+    folder = tables_dir("odd")
     before = spark.conf.get("spark.sql.shuffle.partitions")
     results = []
     try:

@@ -6,10 +6,8 @@ repeated keys).
 
 from __future__ import annotations
 
-import os
-
 import pytest
-from compare import assert_same_rows
+from compare import assert_same_rows, tables_dir
 
 from tillflow.plans import audit, dashboard, feeds, forecasting, pricing, quality, sales, star, stock
 
@@ -76,6 +74,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_sql(spark, data_root, scale, query, sql):
-    folder = os.path.join(data_root, scale)
+def test_query_matches_sql(spark, scale, query, sql):
+    folder = tables_dir(scale)
     assert_same_rows(query(spark, folder), sql, folder)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+
+from compare import tables_dir
 
 from tillflow.operators import dashboard, marts, quality, staging
 from tillflow.plans import quality as quality_plans
@@ -55,8 +56,8 @@ def test_top_demand_rows_rank_and_ties(spark):
     assert [g[1:] for g in sorted(got)] == [tuple(w) for w in want]
 
 
-def test_rule_codes_are_the_documented_ones(spark, data_root):
-    folder = os.path.join(data_root, "odd")
+def test_rule_codes_are_the_documented_ones(spark):
+    folder = tables_dir("odd")
     reasons = {r["reason"] for r in quality_plans.validate_sales_feed(spark, folder).select("reason").distinct().collect()}
     assert reasons <= set(staging.SALES_RULES)
     issues = {
@@ -74,11 +75,11 @@ def test_sorted_daily_sales_puts_nulls_last(spark):
     assert got == [(D(2024, 1, 1), "B", None), (D(2024, 1, 1), None, "S2"), (D(2024, 1, 2), "A", "S1"), (None, "A", "S1")]
 
 
-def test_feed_validation_splits_every_row(spark, data_root, tmp_dir):
+def test_feed_validation_splits_every_row(spark, tmp_dir):
     from tillflow.sources.tables import RetailTables
     from tillflow.sources.warehouse import Warehouse
 
-    raw = RetailTables.from_folder(spark, os.path.join(data_root, "odd"))
+    raw = RetailTables.from_folder(spark, tables_dir("odd"))
     wh = Warehouse(spark, tmp_dir)
     counts = quality_plans.run_feed_validation(raw.sale_txns, raw.product_catalog, wh)
     assert counts["sales_quarantine"] + counts["stg_sales"] == raw.sale_txns.count()
