@@ -99,3 +99,16 @@ def test_export_folder_or_file_reads_back(spark, tmp_dir, single_file):
     df = spark.createDataFrame(TRICKY, SUPPLIER_SCHEMA)
     path = export_csv(df, tmp_dir, "s", dt.datetime(2025, 1, 1), single_file=single_file)
     assert read_csv_feed(spark, path, "supplier_list").count() == 3
+
+
+def test_uncommitted_version_is_ignored(spark, tmp_dir):
+    wh = Warehouse(spark, tmp_dir)
+    wh.replace_table(spark.createDataFrame([(1,)], "x long"), "marts", "t")
+    # A version folder left behind by a write that never committed.
+    broken = os.path.join(tmp_dir, "marts", "t", "v000002")
+    spark.createDataFrame([(99,)], "x long").write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert [r["x"] for r in wh.read("marts", "t").collect()] == [1]
+    wh.replace_table(spark.createDataFrame([(2,)], "x long"), "marts", "t")
+    assert wh.current_path("marts", "t").endswith("v000003")
+    assert [r["x"] for r in wh.read("marts", "t").collect()] == [2]

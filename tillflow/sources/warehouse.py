@@ -1,11 +1,12 @@
 """A layered store of Parquet tables with atomic full replacement.
 
-Each table lives at ``<root>/<layer>/<name>/`` as numbered version folders and
-a ``_CURRENT`` pointer. A write goes to a new version folder and only then
-moves the pointer, so readers never see a half-written table, a job that dies
-mid-write leaves the previous version in place, and a table can be rebuilt
-from its own current contents (as merges do) without reading and overwriting
-the same files.
+Each table lives at ``<root>/<layer>/<name>/`` as numbered version folders.
+A write goes to a new version folder; the current version is the newest one
+whose write committed (Spark's output committer marks it with ``_SUCCESS``
+as the job's last step). Readers never see a half-written table, a job that
+dies mid-write leaves the previous version current, and a table can be
+rebuilt from its own current contents (as merges do) without reading and
+overwriting the same files.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tillflow.sources import fs
 
 LAYERS = ("main", "staging", "intermediate", "marts", "forecasts", "recommendations")
 
-_POINTER = "_CURRENT"
+_COMMITTED = "_SUCCESS"
 
 
 class Warehouse:
@@ -29,11 +30,19 @@ class Warehouse:
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _versions(self, layer: str, name: str) -> list[int]:
+        return sorted(
+            int(n[1:])
+            for n, is_dir in fs.list_dir(self.spark, self.table_dir(layer, name))
+            if is_dir and n.startswith("v") and n[1:].isdigit()
+        )
+
     def current_path(self, layer: str, name: str) -> str | None:
-        version = fs.read_text(self.spark, f"{self.table_dir(layer, name)}/{_POINTER}")
-        if not version:
-            return None
-        return f"{self.table_dir(layer, name)}/{version.strip()}"
+        for number in reversed(self._versions(layer, name)):
+            path = f"{self.table_dir(layer, name)}/v{number:06d}"
+            if fs.exists(self.spark, f"{path}/{_COMMITTED}"):
+                return path
+        return None
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
@@ -45,12 +54,7 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def _next_version(self, layer: str, name: str) -> str:
-        versions = [
-            n for n, is_dir in fs.list_dir(self.spark, self.table_dir(layer, name))
-            if is_dir and n.startswith("v")
-        ]
-        last = max((int(n[1:]) for n in versions if n[1:].isdigit()), default=0)
-        return f"v{last + 1:06d}"
+        return f"v{max(self._versions(layer, name), default=0) + 1:06d}"
 
     def replace_table(
         self,
@@ -76,7 +80,6 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_dir(layer, name)}/{version}")
-        fs.write_text(self.spark, f"{self.table_dir(layer, name)}/{_POINTER}", version)
         return True
 
     def tables(self) -> list[tuple[str, str]]:
