@@ -15,8 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators import models
 from tillflow.functions import whole_half_even
+from tillflow.operators import models
 from tillflow.operators.demand import (
     HORIZON_DAYS,
     MIN_MODEL_SPAN_DAYS,
@@ -50,9 +50,11 @@ def model_forecasts(
 
     ``products`` (a frame with ``product_id``) limits the fits to those
     products. With ``through``, the ``horizon`` days ending on that date are
-    forecast instead of the days right after each product's last sale. The explicit hash repartition fixes the number of fit tasks:
-    the rows are few but the work per row is heavy, so letting adaptive
-    execution coalesce them into one task would serialise every fit.
+    forecast instead of the days right after each product's last sale.
+
+    The explicit hash repartition fixes the number of fit tasks: the rows
+    are few but the work per row is heavy, so letting adaptive execution
+    coalesce them into one task would serialise every fit.
     """
     series = daily_demand.select("product_id", "sale_date", "total_quantity_sold")
     if products is not None:
@@ -74,7 +76,7 @@ def _framed(daily_demand: DataFrame) -> DataFrame:
     """Daily rows with their product's first and last sale day and span.
 
     A window over each product's days (at most one row per calendar day), so
-    both forecasting branches below read the same shuffled rows.
+    both forecasting branches can start from the same rows.
     """
     w = Window.partitionBy("product_id")
     framed = daily_demand.select(
