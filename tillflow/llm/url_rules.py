@@ -89,7 +89,12 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     rows = urls.select(
         F.struct("*").alias("row"), host.alias("host"), url_path(F.col(url)).alias("path"), spread.alias("spread")
     ).withColumn("key", host_key(F.col("host")))
-    sample = rows.select(F.concat("key", F.lit(" "), "spread").alias("at"), "spread").orderBy("spread", "at").limit(n * _SAMPLE_PER_STRETCH)
+    # Another hash draws the sample, or it would only hold each host's first URLs.
+    sample = (
+        rows.select(F.concat("key", F.lit(" "), "spread").alias("at"))
+        .orderBy(F.xxhash64(F.lit("sample"), "at"), "at")
+        .limit(n * _SAMPLE_PER_STRETCH)
+    )
     places = sorted(r["at"] for r in sample.collect())
     cuts = places[_SAMPLE_PER_STRETCH::_SAMPLE_PER_STRETCH]
 
