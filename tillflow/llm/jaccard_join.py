@@ -221,8 +221,10 @@ def similar_documents(
     placed = members.join(blocks, "pivot").select(
         "pivot", "id", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), pair)).alias("cell")
     )
+    # Regions grow with the corpus, so they are never sent whole to each executor.
     links = (
-        placed.join(texts, "id")
+        placed.hint("merge")
+        .join(texts, "id")
         .groupBy("pivot", "cell")
         .applyInArrow(_as_table(_region_links(percent, width)), "a long, b long")
     )
