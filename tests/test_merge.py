@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from compare import tables_dir
+from pyspark.sql import functions as F
 
 from tillflow.operators import merge, staging
 from tillflow.sources.tables import RetailTables
@@ -16,24 +18,23 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_merge_result_ignores_batch_size(spark, tmp_dir):
+def test_merge_of_repeated_and_odd_records(spark, tmp_dir):
     feed = RetailTables.from_folder(spark, tables_dir("odd")).sale_txns
-    a = merge.merge_sales_feed(Warehouse(spark, os.path.join(tmp_dir, "a")), feed, days_per_batch=400)
-    b = merge.merge_sales_feed(Warehouse(spark, os.path.join(tmp_dir, "b")), feed, days_per_batch=97)
-    assert _rows(a) == _rows(b)
-    assert a.count() == feed.select("transaction_id").distinct().count()
+    merged = merge.merge_sales_feed(Warehouse(spark, tmp_dir), feed)
+    assert _rows(merged) == _rows(merge.merge_sales_batch(None, feed))
+    assert merged.count() == feed.select("transaction_id").distinct().count()
 
 
-def test_merge_resumes_and_replays_harmlessly(spark, tmp_dir):
+@pytest.mark.parametrize("hour", [0, 1, 13])
+def test_restart_within_a_day_loses_nothing(spark, tmp_dir, hour):
     feed = RetailTables.from_folder(spark, tables_dir("sf0.001")).sale_txns
+    busiest = feed.groupBy(F.to_date("ingested_at").alias("day")).count().orderBy(F.desc("count"), "day").first()["day"]
+    cut = dt.datetime.combine(busiest, dt.time(hour), dt.timezone.utc)
     wh = Warehouse(spark, tmp_dir)
-    cut = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    merge.merge_sales_feed(wh, feed.where(feed.ingested_at < cut), days_per_batch=200)
-    once = merge.merge_sales_feed(wh, feed, days_per_batch=200)
-    expected = merge.merge_sales_batch(None, feed)
-    assert _rows(once) == _rows(expected)
-    again = merge.merge_sales_batch(once, feed.where(feed.ingested_at < cut))
-    assert _rows(again) == _rows(once)
+    merge.merge_sales_feed(wh, feed.where(feed.ingested_at < cut))
+    merge.merge_sales_feed(wh, feed)
+    once = merge.merge_sales_feed(wh, feed)
+    assert _rows(once) == _rows(merge.merge_sales_batch(None, feed))
 
 
 def test_merge_keeps_newest_record_and_arrival_range(spark):

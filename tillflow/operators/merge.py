@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from tillflow.functions import utc_date
 from tillflow.operators.marts import DIMENSION_COLUMNS, product_details
 from tillflow.operators.staging import STG_SALES_COLUMNS, stage_products, stage_sales, stage_suppliers
+from tillflow.session import scratch_dir
 from tillflow.sources import fs
 from tillflow.sources.warehouse import Warehouse
 
 SALES_TABLE = ("merged", "sales_by_transaction")
 DIMENSION_TABLE = ("merged", "dim_products")
 _PROGRESS = "_LAST_MERGED_DAY"
+_DAY = "ingest_day"
 
 MERGED_SALES_COLUMNS = STG_SALES_COLUMNS + ["first_ingested_at", "last_ingested_at"]
 
@@ -53,41 +55,32 @@ def merge_sales_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
-def ingest_days(feed: DataFrame) -> list[dt.date]:
-    """The UTC ingestion days present in the feed, in order (one small row per day)."""
-    rows = feed.select(utc_date("ingested_at").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in rows]
+def merge_sales_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Merge what is new in the feed into the keyed sales table.
 
-
-def _utc_midnight(day: dt.date) -> dt.datetime:
-    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-
-
-def merge_sales_feed(
-    warehouse: Warehouse,
-    feed: DataFrame,
-    days_per_batch: int = 1,
-) -> DataFrame:
-    """Merge the feed into the keyed sales table batch by batch, in ingestion-day order.
-
-    Progress is recorded after each committed batch, so a restart resumes
-    after the last merged day; a batch merged twice changes nothing.
+    New records are written as one slice for each UTC day of arrival, all days
+    in one job, and merged with the stored table in one more. Then the last
+    day is recorded. A restart begins with that day again, because more of it
+    may have arrived since; merging records twice changes nothing.
     """
     spark = feed.sparkSession
     layer, name = SALES_TABLE
     marker = f"{warehouse.table_dir(layer, name)}/{_PROGRESS}"
-    done_text = fs.read_text(spark, marker)
-    last_done = dt.date.fromisoformat(done_text.strip()) if done_text else None
-    days = [d for d in ingest_days(feed) if last_done is None or d > last_done]
-    for start in range(0, len(days), days_per_batch):
-        chunk = days[start : start + days_per_batch]
-        batch = feed.where(
-            (F.col("ingested_at") >= F.lit(_utc_midnight(chunk[0])))
-            & (F.col("ingested_at") < F.lit(_utc_midnight(chunk[-1] + dt.timedelta(days=1))))
-        )
-        current = warehouse.read(layer, name) if warehouse.exists(layer, name) else None
-        warehouse.replace_table(merge_sales_batch(current, batch), layer, name)
-        fs.write_text(spark, marker, chunk[-1].isoformat())
+    done = fs.read_text(spark, marker)
+    rows = feed.withColumn(_DAY, utc_date("ingested_at"))
+    if done:
+        # Also on the raw timestamp, so that the scan skips older files.
+        start = dt.datetime.combine(dt.date.fromisoformat(done.strip()), dt.time(), dt.timezone.utc)
+        rows = rows.where(F.col("ingested_at") >= F.lit(start))
+    slices = scratch_dir(spark, "sales-by-day")
+    rows.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(slices)
+    batch = spark.read.schema(rows.schema).parquet(slices)
+    last = batch.agg(F.max(_DAY)).first()[0]
+    current = warehouse.read(layer, name) if warehouse.exists(layer, name) else None
+    if last is not None or current is None:
+        warehouse.replace_table(merge_sales_batch(current, batch.drop(_DAY)), layer, name)
+    if last is not None:
+        fs.write_text(spark, marker, last.isoformat())
     return warehouse.read(layer, name)
 
 

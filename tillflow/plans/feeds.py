@@ -9,16 +9,12 @@ from tillflow.plans.model import RetailModel
 from tillflow.session import scratch_dir
 from tillflow.sources.warehouse import Warehouse
 
-# Days of feed merged per batch by the registered merge query. The merged
-# table does not depend on the batch size; larger batches mean fewer jobs.
-MERGE_DAYS_PER_BATCH = 183
-
 
 def incremental_sales_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the sales feed by ingestion day into a table keyed by transaction."""
     feed = RetailModel.from_folder(spark, tables_dir).raw.sale_txns
     warehouse = Warehouse(spark, scratch_dir(spark, "sales-merge"))
-    return merge.merge_sales_feed(warehouse, feed, days_per_batch=MERGE_DAYS_PER_BATCH)
+    return merge.merge_sales_feed(warehouse, feed)
 
 
 def upsert_product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
