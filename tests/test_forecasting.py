@@ -183,3 +183,24 @@ def test_arma_filter_matches_dense_likelihood(phi, theta):
     dense_loglik, dense_next = _dense_arma11(z, phi, theta)
     assert loglik[0] == pytest.approx(dense_loglik, rel=1e-9, abs=1e-9)
     assert phi * z[-1] + state[0] == pytest.approx(dense_next, rel=1e-9, abs=1e-9)
+
+
+def test_arima_of_a_few_days_repeats_the_last_value():
+    for values in ([3.0], [1.0, 7.0], [2.0, 0.0, 5.0]):
+        assert models.fit_arima_111(np.array(values), 30).tolist() == [values[-1]] * 30
+
+
+def test_unknown_model_name_is_an_error():
+    history = pd.DataFrame({"product_id": ["P"], "sale_date": [D(2024, 1, 1)], "total_quantity_sold": [1]})
+    with pytest.raises(ValueError, match="seasonl"):
+        models.forecast_cascade(history, chain=("seasonl",))
+
+
+def test_seasonal_forecast_of_a_short_history_stays_near_the_mean():
+    rng = np.random.default_rng(3)
+    for n in (60, 120, 250, 340):
+        days = np.arange(19700, 19700 + n + 30)
+        units = rng.poisson(20, n + 30).astype(float)
+        error = np.abs(models.fit_seasonal(days[:n], units[:n], 30) - units[n:]).mean()
+        flat = np.abs(units[n - 7 : n].mean() - units[n:]).mean()
+        assert error < 2 * flat

@@ -35,7 +35,8 @@ cloudpickle.register_pickle_by_value(models)
 def _fit_partitions(daily_demand: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
-    return max(8, daily_demand.sparkSession.sparkContext.defaultParallelism * 4)
+    spark = daily_demand.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 4)
 
 
 def model_forecasts(

@@ -26,6 +26,9 @@ YEARLY_PERIOD, YEARLY_ORDER = 365.25, 10
 WEEKLY_PERIOD, WEEKLY_ORDER = 7.0, 3
 TREND_PRIOR_SD = 5.0
 SEASONALITY_PRIOR_SD = 10.0
+# With less than one yearly cycle, seasonal terms can't be told from the trend
+# and would run away beyond the history, so they are held near zero.
+SHORT_SEASONALITY_PRIOR_SD = 0.1
 CHANGEPOINT_PRIOR_SCALE = 0.05
 SIGMA_PRIOR_SD = 0.5
 
@@ -44,8 +47,8 @@ def fit_seasonal(
     day_numbers: np.ndarray,
     values: np.ndarray,
     horizon: int,
-    max_iter: int = 60,
-    tol: float = 1e-8,
+    max_iter: int = 5000,
+    tol: float = 1e-6,
 ) -> np.ndarray:
     """Trend + yearly + weekly forecast for ``horizon`` days after the last day.
 
@@ -55,7 +58,8 @@ def fit_seasonal(
     The posterior mode under Normal priors (trend, seasonality), a Laplace
     prior on slope changes and a half-Normal prior on the noise scale is found
     by iteratively reweighted ridge regression, updating the noise scale in
-    closed form each round.
+    closed form each round until the coefficients settle. With under a year of
+    history the seasonal prior is ``SHORT_SEASONALITY_PRIOR_SD``.
     """
     y = np.asarray(values, dtype=float)
     days = np.asarray(day_numbers, dtype=float)
@@ -92,7 +96,8 @@ def fit_seasonal(
     X = design(days)
     p = X.shape[1]
     delta = slice(2, 2 + n_cp)
-    base_precision = np.full(p, 1.0 / SEASONALITY_PRIOR_SD**2)
+    seasonal_sd = SEASONALITY_PRIOR_SD if span >= YEARLY_PERIOD - 1 else SHORT_SEASONALITY_PRIOR_SD
+    base_precision = np.full(p, 1.0 / seasonal_sd**2)
     base_precision[:2] = 1.0 / TREND_PRIOR_SD**2
     xtx = X.T @ X
     xty = X.T @ ys
@@ -113,6 +118,8 @@ def fit_seasonal(
         delta_abs = np.abs(theta[delta])
         if done:
             break
+    else:
+        raise ModelError("the seasonal fit did not settle")
 
     future = days[-1] + np.arange(1, horizon + 1, dtype=float)
     forecast = (design(future) @ theta) * y_scale
@@ -158,10 +165,12 @@ def fit_arima_111(values: np.ndarray, horizon: int, grid: int = 41, refinements:
     stationary state, noise variance profiled out) over the stationary and
     invertible square, searched on a vectorised grid that is refined around
     the best point. Forecast differences are accumulated onto the last value.
+    A series of under four days can't show either coefficient; with both at
+    zero the forecast is its last value.
     """
     y = np.asarray(values, dtype=float)
     if len(y) < 4:
-        raise ModelError("series too short for ARIMA(1,1,1)")
+        return np.full(horizon, y[-1])
     z = np.diff(y)
     if np.all(z == 0):
         return np.full(horizon, y[-1])
@@ -233,6 +242,8 @@ def forecast_cascade(
     the days after the last sale, or, with ``through_day`` (days since the
     epoch), the ``horizon`` days ending on that day, forecast from the last sale.
     """
+    if unknown := set(chain) - {"seasonal", "arima", "zero"}:
+        raise ValueError(f"unknown models: {sorted(unknown)}")
     product_id = pdf["product_id"].iloc[0]
     days, values = _filled_series(pdf, "sale_date", "total_quantity_sold")
     if through_day is not None:
@@ -246,11 +257,9 @@ def forecast_cascade(
                 forecast = fit_seasonal(days, values, horizon)
             elif model == "arima":
                 forecast = fit_arima_111(values, horizon)
-            elif model == "zero":
-                forecast = np.zeros(horizon)
             else:
-                raise ValueError(f"unknown model {model}")
-        except (ModelError, np.linalg.LinAlgError, FloatingPointError, ValueError):
+                forecast = np.zeros(horizon)
+        except (ModelError, np.linalg.LinAlgError, FloatingPointError):
             continue
         return _rows(product_id, int(days[-1]), forecast, model)
     return _rows(product_id, int(days[-1]), np.zeros(horizon), "zero")[:0]
