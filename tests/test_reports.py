@@ -84,3 +84,9 @@ def test_sample_is_reproducible_and_stratified(spark):
         n = 10000
         kept = sum(1 for t in a if int(t[1:]) % 4 == s)
         assert abs(kept - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 1
+
+
+def test_running_total_over_many_rows_with_other_columns(spark):
+    rows = spark.range(2_000_000).select("id", F.lit(1).alias("v"), F.sha1(F.col("id").cast("string")).alias("other"))
+    out = running.running_total(rows, [F.xxhash64("id"), F.col("id")], "v", "run", partitions=9)
+    assert tuple(out.agg(F.max("run"), F.countDistinct("run")).first()) == (2_000_000, 2_000_000)

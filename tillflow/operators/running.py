@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.session import materialize
+
 
 def running_total(
     df: DataFrame,
@@ -27,7 +29,10 @@ def running_total(
     the sum over all rows, taken from the per-range totals at no extra pass.
     """
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    # Written once: planned twice, the ranges could be cut at different places.
+    ranged = materialize(
+        df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()), "running-total"
+    )
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
