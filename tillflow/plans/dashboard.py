@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +18,26 @@ from tillflow.plans.sql_parts import (
     TRAILING_CTES,
     with_ctes,
 )
+from tillflow.session import materialize, scratch_dir
+from tillflow.sources.exports import INVENTORY_EXPORT, PRICING_EXPORT, export_csv
+
+
+def _exported(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a dated CSV export and return them; without rows no export is written."""
+    rows = materialize(rows, name)
+    export_csv(rows, scratch_dir(rows.sparkSession, "exports"), name, dt.datetime.now(dt.timezone.utc))
+    return rows
 
 
 def export_inventory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the inventory export: the summary on the chain's latest count date."""
     m = RetailModel.from_folder(spark, tables_dir)
-    return dashboard.latest_inventory_snapshot(m.agg_daily_inventory_summary)
+    return _exported(dashboard.latest_inventory_snapshot(m.agg_daily_inventory_summary), INVENTORY_EXPORT)
 
 
 def export_pricing_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the pricing export: recommendations of the latest date."""
-    return dashboard.latest_recommendations(price_recommendations(spark, tables_dir))
+    return _exported(dashboard.latest_recommendations(price_recommendations(spark, tables_dir)), PRICING_EXPORT)
 
 
 def latest_stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import demand, forecast
 from tillflow.plans.model import RetailModel
+from tillflow.plans.store import stored
 from tillflow.plans.sql_parts import DEMAND_CTES, TRAILING_CTES
 
 BACKTEST_CUTOFF = dt.date(2024, 12, 1)
@@ -56,7 +57,8 @@ def forecast_arima(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_demand_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forecasting job's output: 30 forecasts per sold product, by route and fallback."""
-    return RetailModel.from_folder(spark, tables_dir).demand_forecasts()
+    forecasts = RetailModel.from_folder(spark, tables_dir).demand_forecasts()
+    return stored(forecasts, ("forecasts", "product_demand_forecasts"))
 
 
 def forecast_model_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import pricing
 from tillflow.plans.model import DEFAULT_AS_OF, RetailModel
+from tillflow.plans.store import stored
 from tillflow.plans.sql_parts import (
     DAILY_DEMAND,
     DIM_PRODUCTS,
@@ -38,7 +39,8 @@ def price_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_pricing_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-based prices for 2024-12-31 over the full model forecasts."""
     m = RetailModel.from_folder(spark, tables_dir)
-    return m.price_recommendations(m.demand_forecasts(), DEFAULT_AS_OF)
+    prices = m.price_recommendations(m.demand_forecasts(), DEFAULT_AS_OF)
+    return stored(prices, ("recommendations", "product_pricing_recommendations"))
 
 
 def store_price_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

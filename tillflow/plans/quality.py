@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import quality, staging
 from tillflow.plans.model import RetailModel
+from tillflow.plans.store import stored
 from tillflow.plans.sql_parts import (
     DIM_PRODUCTS,
     FCT_SALES,
@@ -15,14 +16,16 @@ from tillflow.plans.sql_parts import (
     iso,
     with_ctes,
 )
+from tillflow.session import materialize, scratch_dir
 from tillflow.sources.warehouse import Warehouse
 
 
 def validate_sales_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows that break a sales rule, with the first rule each breaks."""
     raw = RetailModel.from_folder(spark, tables_dir).raw
-    classified = staging.classify_sales(raw.sale_txns, raw.product_catalog)
-    return staging.quarantined_sales(classified).select("transaction_id", "ingested_at", "reason")
+    warehouse = Warehouse(spark, scratch_dir(spark, "feed-validation"))
+    run_feed_validation(raw.sale_txns, raw.product_catalog, warehouse)
+    return warehouse.read("staging", "sales_quarantine").select("transaction_id", "ingested_at", "reason")
 
 
 def run_feed_validation(
@@ -71,11 +74,15 @@ def duplicate_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def net_sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Units and net sales per layer, checked against the feed."""
+    """Units and net sales per stored layer; fails when staging or daily totals don't match the feed."""
     m = RetailModel.from_folder(spark, tables_dir)
-    return quality.net_sales_reconciliation(
-        m.raw.sale_txns, m.stg_sales, m.int_daily_product_sales, m.fct_sales
+    report = quality.net_sales_reconciliation(
+        m.raw.sale_txns,
+        stored(m.stg_sales, ("staging", "stg_sales")),
+        stored(m.int_daily_product_sales, ("intermediate", "int_daily_product_sales")),
+        stored(m.fct_sales, ("marts", "fct_sales")),
     )
+    return quality.check_reconciliation(materialize(report, "reconciliation"))
 
 
 _ISO_SALE = iso("sale_date")

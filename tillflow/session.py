@@ -68,14 +68,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only when neither is set, as in a local test session, a fresh local folder
-    is created and registered.
+    When neither is set, a folder of its own in the home folder of the cluster's
+    default file system is registered, or a local temporary one where that file
+    system is the local disk, as in a test session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tillflow-ckpt-")
+        context = spark.sparkContext
+        home = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration()).getHomeDirectory().toString()
+        if home.startswith("file:"):
+            root = tempfile.mkdtemp(prefix="tillflow-ckpt-")
+        else:
+            root = f"{home}/tillflow-checkpoints/{uuid.uuid4().hex}"
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

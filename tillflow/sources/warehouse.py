@@ -73,9 +73,9 @@ class Warehouse:
             return False
         version = self._next_version(layer, name)
         if partition_by:
-            # Sorting inside each task (no shuffle) lets every task write its
-            # rows one partition after another: few files, little memory.
-            df = df.sortWithinPartitions(*partition_by)
+            # Small partitions come together in one task and large ones are
+            # split, so the number of files follows the size of the data.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
