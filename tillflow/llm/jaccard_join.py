@@ -32,11 +32,12 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.graph import connected_components
 from tillflow.llm.words import mix, shingle_sets
-from tillflow.session import materialize
+from tillflow.session import materialize, scratch_dir
+from tillflow.sources import fs
 
 _FEW = 48
 _PIVOTS = 8
-_CLASS_RATIO = 1.25
+_CLASS_RATIO = 1.6
 
 
 @dataclass(frozen=True)
@@ -206,15 +207,21 @@ def similar_documents(
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     columns = "id long, n_shingles long, print_a long, print_b long, slices array<long>"
-    summary = materialize(texts.mapInArrow(_shingle_summary(percent, width), columns), "shingles")
+    spark = docs.sparkSession
+    with_slices = scratch_dir(spark, "slices")
+    texts.mapInArrow(_shingle_summary(percent, width), columns).write.parquet(with_slices)
+    sliced = spark.read.parquet(with_slices)
     equal = ["n_shingles", "print_a", "print_b"]
-    filled = summary.where("n_shingles > 0")
-    firsts = materialize(filled.groupBy(*equal).agg(F.min("id").alias("first"), F.first("slices").alias("slices")), "equal-sets")
+    summary = materialize(sliced.select("id", *equal), "shingles")
+    firsts = materialize(summary.where("n_shingles > 0").groupBy(*equal).agg(F.min("id").alias("first")), "equal-sets")
 
-    slices = firsts.select(F.col("first").alias("id"), "n_shingles", F.explode("slices").alias("slice"))
+    distinct = sliced.where("n_shingles > 0").groupBy(*equal).agg(F.min("id").alias("id"), F.first("slices").alias("slices"))
+    # Dealt out once, for the pivots and for the members that meet them.
+    slices = distinct.select("id", F.explode("slices").alias("slice")).repartition("slice")
     shared = slices.groupBy("slice").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
-    members = slices.join(shared, "slice").groupBy("pivot", "id").agg(F.first("n_shingles").alias("n_shingles"))
-    members = materialize(members, "regions")
+    members = materialize(slices.join(shared.select("slice", "pivot"), "slice").select("pivot", "id").distinct(), "regions")
+    fs.delete(spark, with_slices)  # by far the largest intermediate table
+    members = members.join(firsts.select(F.col("first").alias("id"), "n_shingles"), "id")
     blocks = members.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / region_shingles).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     pair = lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other)

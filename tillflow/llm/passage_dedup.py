@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.llm.words import PIECE_BYTES, cut_rows, span_hashes, text_buffers
-from tillflow.session import materialize
+from tillflow.session import materialize, scratch_dir
+from tillflow.sources import fs
 
 _WINDOW = 32  # a 32-bit hash that moves by one bit for each byte forgets older ones
 _GEAR = np.random.default_rng(20240229).integers(0, 1 << 32, 256, dtype=np.uint32)
@@ -77,13 +78,13 @@ def chunks_of(texts: pa.Array) -> Iterator[Chunks]:
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _digests(texts: pa.Array) -> pa.Array:
-    digests, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    """The distinct digests of each text."""
+    rows = []
     for chunks in chunks_of(texts):
-        digests.append(chunks.digests())
-        sizes.append(np.diff(chunks.first))
-    return pa.ListArray.from_arrays(
-        pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(digests).view(np.int64))
-    )
+        digests = chunks.digests().view(np.int64)
+        rows += [np.unique(digests[a:b]) for a, b in zip(chunks.first[:-1], chunks.first[1:])]
+    sizes = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
 
 
 _CLEANED = T.StructType(
@@ -103,36 +104,49 @@ _ARROW_CLEANED = pa.struct(
 
 
 def _without_repeats(least_words: int):
-    """A column function that cuts runs of repeated chunks out of texts."""
+    """A column function that cuts runs of known chunks out of texts.
+
+    A chunk is known if its digest is in the second column or came before in
+    the same text.
+    """
 
-    def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, known: pa.Array) -> pa.Array:
         rows, at = [], 0
         for chunks in chunks_of(texts):
-            for row in range(len(chunks.offsets) - 1):
-                marked, known = repeated[at], texts[at].is_valid
+            digests = chunks.digests().view(np.int64)
+            for row, (a, b) in enumerate(zip(chunks.first[:-1], chunks.first[1:])):
+                own = digests[a:b]
+                repeated = np.ones(len(own), bool)
+                repeated[np.unique(own, return_index=True)[1]] = False
+                if known[at].is_valid:
+                    repeated |= np.isin(own, known[at].values.to_numpy())
+                marks = np.flatnonzero(repeated)
+                if len(marks):
+                    begin, end = chunks.offsets[row], chunks.offsets[row + 1]
+                    text = chunks.data[begin:end].tobytes()
+                    rows.append(_cut_runs(text, np.append(chunks.starts[a:b], end) - begin, marks, least_words))
+                else:
+                    rows.append({"text": texts[at].as_py(), "spans": [], "words": 0})
                 at += 1
-                if not marked.is_valid or not known:
-                    rows.append({"text": texts[at - 1].as_py(), "spans": [], "words": 0})
-                    continue
-                begin, end = chunks.offsets[row], chunks.offsets[row + 1]
-                bounds = np.append(chunks.starts[chunks.first[row] : chunks.first[row + 1]], end) - begin
-                marks = np.sort(marked.values.to_numpy())
-                text = chunks.data[begin:end].tobytes()
-                kept, spans, words, done = [], [], 0, 0
-                for run in np.split(marks, np.flatnonzero(np.diff(marks) > 1) + 1):
-                    a, b = int(bounds[run[0]]), int(bounds[run[-1] + 1])
-                    size = len(text[a:b].decode().split())
-                    if size >= least_words:
-                        kept.append(text[done:a])
-                        spans.append({"start": len(text[:a].decode()), "end": len(text[:b].decode())})
-                        words += size
-                        done = b
-                rows.append({"text": b"".join([*kept, text[done:]]).decode(), "spans": spans, "words": words})
         return pa.array(rows, _ARROW_CLEANED)
 
     return cut
 
 
+def _cut_runs(text: bytes, bounds: np.ndarray, marks: np.ndarray, least_words: int) -> dict:
+    """Cut out each run of neighbouring marked chunks that has enough words."""
+    kept, spans, words, done = [], [], 0, 0
+    for run in np.split(marks, np.flatnonzero(np.diff(marks) > 1) + 1):
+        a, b = int(bounds[run[0]]), int(bounds[run[-1] + 1])
+        size = len(text[a:b].decode().split())
+        if size >= least_words:
+            kept.append(text[done:a])
+            spans.append({"start": len(text[:a].decode()), "end": len(text[:b].decode())})
+            words += size
+            done = b
+    return {"text": b"".join([*kept, text[done:]]).decode(), "spans": spans, "words": words}
+
+
 def remove_repeated_passages(
     docs: DataFrame, out: str = "repeats", least_words: int = 25, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
@@ -147,27 +161,27 @@ def remove_repeated_passages(
 
     A column ``out`` is added with ``spans`` (character ranges of the original
     text that were cut out) and ``words``, their number of words. Null and
-    empty texts stay as they are. Rows that repeat both key and text count as
-    one row and keep the same text. Documents without a key come first.
+    empty texts stay as they are. Keys are integers; rows that repeat a key
+    count as one document, and in a row without a key only what repeats within
+    its own text is cut.
     """
-    row = F.xxhash64(F.col(key), F.col(text))
-    digests = materialize(
-        docs.select(F.struct(F.col(key).cast("long").alias("key"), row.alias("row")).alias("at"), _digests(F.col(text)).alias("digests"))
-        .where("size(digests) > 0"),
-        "chunks",
-    )
-    chunks = digests.select("at", F.posexplode("digests").alias("chunk", "digest"))
-    place = F.struct("at", "chunk")
-    repeated = (
-        chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
-    )
-    marks = (
-        chunks.join(repeated, "digest")
-        .where(place != F.col("first"))
-        .groupBy(F.col("at.row").alias("_row"))
-        .agg(F.collect_set("chunk").alias("_marks"))
+    spark = docs.sparkSession
+    path = scratch_dir(spark, "chunks")
+    docs.where(F.col(key).isNotNull()).select(
+        F.col(key).cast("long").alias("key"), _digests(F.col(text)).alias("digests")
+    ).write.parquet(path)
+    chunks = spark.read.parquet(path).select("key", F.explode("digests").alias("digest"))
+    repeated = chunks.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
+    known = materialize(
+        chunks.join(repeated.select("digest", "first"), "digest")
+        .where("key != first")
+        .groupBy(F.col("key").alias("_key"))
+        .agg(F.collect_set("digest").alias("_known")),
+        "known-chunks",
     )
+    fs.delete(spark, path)  # the largest intermediate table
     cut = F.arrow_udf(_without_repeats(least_words), _CLEANED)
-    cleaned = docs.withColumn("_row", row).join(marks, "_row", "left").withColumn("_cut", cut(F.col(text), F.col("_marks")))
+    # What is known grows with the corpus, so it is never sent whole to each executor.
+    cleaned = docs.join(known.hint("merge"), F.col(key) == F.col("_key"), "left").withColumn("_cut", cut(F.col(text), F.col("_known")))
     columns = [F.col("_cut.text").alias(c) if c == text else F.col(c) for c in docs.columns if c != out]
     return cleaned.select(*columns, F.struct("_cut.spans", "_cut.words").alias(out))
