@@ -37,7 +37,7 @@ from tillflow.sources import fs
 
 _FEW = 48
 _PIVOTS = 8
-_CLASS_RATIO = 1.6
+_CLASS_RATIO = 1.25
 
 
 @dataclass(frozen=True)
