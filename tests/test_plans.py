@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tillflow.plans import dashboard, forecasting, pricing, quality, sales, star, stock
+from tillflow.plans import dashboard, forecasting, pricing, quality, sales, stock
+from tillflow.plans.model import RetailModel
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -21,11 +22,20 @@ def folder(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
+# Jobs that store their result return a scan of it, so these look at what is stored.
+def sales_fact(spark, folder):
+    return RetailModel.from_folder(spark, folder).fct_sales
+
+
+def daily_product_store_sales(spark, folder):
+    return RetailModel.from_folder(spark, folder).int_daily_product_sales
+
+
 @pytest.mark.parametrize(
     "query",
     [
-        star.sales_fact,
-        star.daily_product_store_sales,
+        sales_fact,
+        daily_product_store_sales,
         forecasting.forecast_trailing_mean,
         pricing.price_recommendations,
         dashboard.top_demand_stock_rows,
@@ -41,12 +51,12 @@ def test_no_python_in_native_queries(spark, folder, query):
 
 
 def test_model_forecasts_use_one_grouped_python_step(spark, folder):
-    text = plan(forecasting.product_demand_forecasts(spark, folder))
+    text = plan(RetailModel.from_folder(spark, folder).demand_forecasts())
     assert text.count("FlatMapGroupsInPandas") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, folder):
-    df = star.stage_sales(spark, folder).select("product_id", "quantity_sold").where(F.col("quantity_sold") > 10)
+    df = RetailModel.from_folder(spark, folder).stg_sales.select("product_id", "quantity_sold").where(F.col("quantity_sold") > 10)
     text = plan(df)
     assert "ReadSchema: struct<product_id:string,quantity_sold:bigint>" in text
     assert "PushedFilters: [IsNotNull(quantity_sold), GreaterThan(quantity_sold,10)]" in text
