@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 from rows import documents, sentence
 
-from tillflow.llm.line_dedup import normalised, remove_repeated_lines, simhash
+from tillflow.llm.line_dedup import normalised, remove_repeated_lines, with_simhash
 from tillflow.llm.passage_dedup import remove_repeated_passages
 
 
@@ -41,8 +41,9 @@ def test_lines_stay_once(spark):
     assert found[0].text == texts[0]
     assert found[1].text == f"{own[1]}\nOk." and found[1].removed_lines == 1
     assert [found[i].text for i in (3, 4, 5, 6)] == [None, "", "\n\n", own[3]]
-    bits = spark.createDataFrame([(line,), (near,)], "line string").select(simhash(F.split(normalised(F.col("line")), " "))).collect()
-    if bin(bits[0][0] ^ bits[1][0]).count("1") <= 2:
+    pair = spark.createDataFrame([(line,), (near,)], "line string").withColumn("words", F.split(normalised(F.col("line")), " "))
+    bits = with_simhash(pair).collect()
+    if bin(bits[0].bits ^ bits[1].bits).count("1") <= 2:
         assert found[2].text == own[2]
     else:
         assert found[2].text == texts[2]
@@ -50,13 +51,40 @@ def test_lines_stay_once(spark):
 
 def test_simhash_is_the_majority_of_word_bits(spark):
     rng = random.Random(13)
-    lines = [sentence(rng, n) for n in (1, 2, 9, 100, 255, 256, 700)]
+    lines = [sentence(rng, n) for n in (1, 2, 9, 100, 255, 256, 700, 1000, 1001, 2500)]
     table = spark.createDataFrame([(t,) for t in lines], "line string").withColumn("words", F.split("line", " "))
-    for r in table.select(simhash(F.col("words")).alias("bits"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")).collect():
+    found = with_simhash(table.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))).collect()
+    assert len(found) == len(lines)
+    for r in found:
         votes = [sum(h >> b & 1 for h in r.hashes) for b in range(60)]
         assert r.bits == sum(1 << b for b, v in enumerate(votes) if v > len(r.hashes) // 2)
 
 
+def test_groups_of_similar_lines_are_those_of_all_pairs(spark):
+    """Made-up lines with few changed letters, against a comparison of every pair."""
+    rng = random.Random(14)
+    lines = []
+    for _ in range(12):
+        words = sentence(rng, 60).split()
+        for _ in range(25):
+            words = list(words)
+            words[rng.randrange(60)] = "".join(rng.choices("abcdefgh", k=6))
+            lines.append(" ".join(words))
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "doc_id long, text string")
+    hashed = with_simhash(table.select("doc_id", F.split(normalised(F.col("text")), " ").alias("words"))).withColumnRenamed("doc_id", "a")
+    other = hashed.select(F.col("a").alias("b"), F.col("bits").alias("other"))
+    near = hashed.crossJoin(other).where("a < b AND bit_count(bits ^ other) <= 2").select("a", "b").collect()
+    group = list(range(len(lines)))
+    texts = {r.a: r.form for r in table.select(F.col("doc_id").alias("a"), normalised(F.col("text")).alias("form")).collect()}
+    distances = spark.createDataFrame([(a, b, texts[a], texts[b]) for a, b in near], "a long, b long, x string, y string")
+    for r in distances.where("levenshtein(x, y) <= floor(0.2 * greatest(length(x), length(y)) + 1e-9)").collect():
+        low, high = sorted((group[r.a], group[r.b]))
+        group = [low if g == high else g for g in group]
+    assert len(set(group)) < len(lines)
+    kept = {r.doc_id for r in remove_repeated_lines(table).where("removed_lines = 0").collect()}
+    assert kept == set(group)
+
+
 def test_empty_tables(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
     assert remove_repeated_lines(documents(spark, [])).count() == 0

@@ -11,6 +11,7 @@ Only DataFrame operations run here.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +23,11 @@ from tillflow.session import materialize
 _BITS = 60
 _BLOCKS = 4
 _BLOCK_BITS = _BITS // _BLOCKS
-# A line's votes are counted side by side in 64-bit numbers. Counters of 10 bits
-# do for lines of up to 255 words, those of 30 bits for all others.
-_SHORT_LINE, _SHORT, _LONG = 255, 10, 30
+# Votes on every tenth bit are counted side by side in one number, for so many
+# words at once that no count reaches the next one.
+_FIELD = 10
+_PART = 1000
+_FIELDS = sum(1 << at for at in range(0, _BITS, _FIELD))
 
 
 def normalised(line: Column) -> Column:
@@ -32,24 +35,32 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
 
 
-def _votes(hashes: Column, width: int) -> Column:
-    """Bits that more than half of the hashes have, counted in fields of ``width`` bits."""
-    fields = sum(1 << at for at in range(0, _BITS, width))
-    half = 1 << (width - 2)
-    # Adding this to a count reaches ``half`` just when it is a majority.
-    lift = (F.lit(half - 1) - F.floor(F.size(hashes) / 2)) * F.lit(fields)
-    out = zero = F.lit(0).cast("long")
-    for bit in range(width):
-        count = F.aggregate(hashes, zero, lambda n, h: n + F.shiftright(h, bit).bitwiseAND(F.lit(fields)))
-        won = F.shiftright(count + lift, width - 2).bitwiseAND(F.lit(fields))
-        out = out.bitwiseOR(F.shiftleft(won, bit))
-    return out
+def with_simhash(lines: DataFrame) -> DataFrame:
+    """Replace the array ``words`` of each line by ``bits``, its 60-bit SimHash.
+
+    A bit is set when more than half of the words' hashes have it. The other
+    columns must tell lines apart. Lines without words are left out.
+    """
+    keys = [c for c in lines.columns if c != "words"]
+    words = lines.select(*keys, F.size("words").alias("_n"), F.posexplode("words").alias("_at", "_word"))
+    words = words.withColumn("_hash", F.xxhash64("_word"))
+    counts = [F.sum(F.shiftright("_hash", i).bitwiseAND(F.lit(_FIELDS))).alias(f"_{i}") for i in range(_FIELD)]
+    parts = words.groupBy(*keys, F.floor(F.col("_at") / _PART).alias("_part")).agg(F.max("_n").alias("_n"), *counts)
+
+    # Adding this to a count reaches the field's highest bit just when it is a majority.
+    half = 1 << (_FIELD - 1)
+    lift = (F.lit(half - 1) - F.floor(F.col("_n") / 2)) * F.lit(_FIELDS)
+    won = lambda i: F.shiftright(F.col(f"_{i}") + lift, _FIELD - 1).bitwiseAND(F.lit(_FIELDS))
+    short = parts.where(F.col("_n") <= _PART).select(*keys, _any([F.shiftleft(won(i), i) for i in range(_FIELD)]).alias("bits"))
+
+    vote = lambda i: F.shiftright(f"_{i % _FIELD}", i - i % _FIELD).bitwiseAND(F.lit((1 << _FIELD) - 1))
+    votes = parts.where(F.col("_n") > _PART).groupBy(*keys).agg(F.max("_n").alias("_n"), *[F.sum(vote(i)).alias(f"_{i}") for i in range(_BITS)])
+    bits = [F.when(F.col(f"_{i}") > F.floor(F.col("_n") / 2), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i in range(_BITS)]
+    return short.union(votes.select(*keys, _any(bits).alias("bits")))
 
 
-def simhash(words: Column) -> Column:
-    """A 60-bit SimHash of an array of words; 0 for an empty one."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.when(F.size(words) <= _SHORT_LINE, _votes(hashes, _SHORT)).otherwise(_votes(hashes, _LONG))
+def _any(bits: list[Column]) -> Column:
+    return reduce(Column.bitwiseOR, bits)
 
 
 def _block_keys(bits: Column) -> Column:
@@ -63,6 +74,62 @@ def _block_keys(bits: Column) -> Column:
     )
 
 
+def _near(bits: str, other: str) -> Column:
+    return F.bit_count(F.col(bits).bitwiseXOR(F.col(other))) <= 2
+
+
+def _near_across(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of lines with near SimHashes that are in different groups.
+
+    In a block, only lines outside of its largest group are compared with all
+    others, so a large group of similar lines makes few pairs.
+    """
+    known = groups.select(F.col("node").alias("line"), "component")
+    placed = keyed.join(known, "line", "left").withColumn("component", F.coalesce("component", "line"))
+    sizes = placed.groupBy("block", "component").agg(F.count("*").alias("lines"))
+    mixed = sizes.groupBy("block").agg(F.max(F.struct("lines", "component"))["component"].alias("largest"), F.count("*").alias("groups"))
+    few = placed.join(mixed.where("groups > 1"), "block").where("component != largest")
+    others = placed.select("block", *[F.col(c).alias(f"other_{c}") for c in ("line", "bits", "component")])
+    pairs = few.join(others, "block").where((F.col("component") != F.col("other_component")) & _near("bits", "other_bits"))
+    return pairs.select(F.least("line", "other_line").alias("line"), F.greatest("line", "other_line").alias("other")).distinct()
+
+
+def _similar(pairs: DataFrame, forms: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose edit distance is small enough."""
+    others = forms.select(F.col("line").alias("other"), F.col("form").alias("other_form"))
+    both = pairs.join(forms, "line").join(others, "other")
+    most = F.floor(F.greatest(F.length("form"), F.length("other_form")) * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
+    return both.withColumn("most", most).where("levenshtein(form, other_form, most) >= 0").select("line", "other")
+
+
+def _similar_groups(distinct: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Groups of similar lines: ``node`` and ``component``.
+
+    Lines are first compared with the smallest one of each of their blocks.
+    That connects most of a group, and only pairs across groups are left.
+    """
+    keyed = distinct.select("line", "bits", F.explode(_block_keys(F.col("bits"))).alias("block")).repartition("block")
+    firsts = keyed.groupBy("block").agg(F.min(F.struct("line", "bits")).alias("first"), F.count("*").alias("lines"))
+    keyed = materialize(keyed.join(firsts.where("lines > 1"), "block").drop("lines"), "line-blocks")
+    stars = keyed.where((F.col("line") != F.col("first.line")) & _near("bits", "first.bits"))
+    stars = materialize(stars.select("line", F.col("first.line").alias("other")).distinct(), "first-lines")
+    keyed = keyed.drop("first")
+    pairs = materialize(stars.union(_near_across(keyed, connected_components(stars, "line", "other"))), "near-lines")
+
+    wanted = pairs.select("line").union(pairs.select("other")).distinct().join(distinct, "line")
+    forms = (
+        wanted.select("line", F.col("first.row").alias("row"), F.col("first.at").alias("at"))
+        .join(texts.select("row", "text"), "row")
+        .select("line", normalised(F.split("text", "\n")[F.col("at")]).alias("form"))
+        .dropDuplicates(["line"])
+    )
+    forms = materialize(forms, "line-forms")
+    links = materialize(_similar(pairs, forms, similarity), "similar-lines")
+    # Near lines that aren't similar to what they were compared with may be similar to others of its group.
+    left = _near_across(keyed, connected_components(links, "line", "other")).join(pairs, ["line", "other"], "left_anti")
+    return connected_components(links.union(_similar(left, forms, similarity)), "line", "other")
+
+
 def remove_repeated_lines(
     docs: DataFrame,
     out: str = "removed_lines",
@@ -86,36 +153,17 @@ def remove_repeated_lines(
     """
     row = F.xxhash64(F.col(key), F.col(text))
     texts = docs.select(F.col(key).cast("long").alias("key"), row.alias("row"), F.col(text).alias("text"))
-    words = F.split("line", " ")
     lines = (
-        texts.select("key", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        texts.select("key", "row", F.monotonically_increasing_id().alias("copy"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .withColumn("line", normalised(F.col("line")))
-        .where(F.size(words) >= least_words)
-        .select(F.struct("key", "row", "at").alias("place"), F.xxhash64("line").alias("line"), simhash(words).alias("bits"))
+        .select("key", "row", "copy", "at", F.xxhash64("line").alias("line"), F.split("line", " ").alias("words"))
+        .where(F.size("words") >= least_words)
     )
-    lines = materialize(lines, "lines")
+    lines = materialize(with_simhash(lines).select(F.struct("key", "row", "at").alias("place"), "line", "bits"), "lines")
     distinct = materialize(
         lines.groupBy("line", "bits").agg(F.min("place").alias("first"), F.count("*").alias("copies")), "distinct-lines"
     )
-
-    keyed = distinct.select("line", "bits", F.explode(_block_keys(F.col("bits"))).alias("block"))
-    other = keyed.select(F.col("line").alias("other"), F.col("bits").alias("other_bits"), "block")
-    near = (F.col("line") < F.col("other")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= 2)
-    pairs = materialize(
-        keyed.join(other, (keyed["block"] == other["block"]) & near).select("line", "other").distinct(), "near-lines"
-    )
-    wanted = pairs.select("line").union(pairs.select("other")).distinct().join(distinct, "line")
-    found = materialize(
-        wanted.select("line", F.col("first.row").alias("row"), F.col("first.at").alias("at"))
-        .join(texts.select("row", "text").dropDuplicates(["row"]), "row")
-        .select("line", normalised(F.split("text", "\n")[F.col("at")]).alias("form")),
-        "line-forms",
-    )
-    forms = pairs.join(found, "line").join(found.select(F.col("line").alias("other"), F.col("form").alias("other_form")), "other")
-    most = F.floor(F.greatest(F.length("form"), F.length("other_form")) * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
-    links = forms.withColumn("most", most).where("levenshtein(form, other_form, most) >= 0").select("line", "other")
-
-    groups = connected_components(links, "line", "other")
+    groups = _similar_groups(distinct, texts, similarity)
     grouped = distinct.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn(
         "component", F.coalesce("component", "line")
     )
