@@ -32,8 +32,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.graph import connected_components
 from tillflow.llm.words import mix, shingle_sets
-from tillflow.session import materialize, scratch_dir
-from tillflow.sources import fs
+from tillflow.session import materialize
 
 _FEW = 48
 _PIVOTS = 8
@@ -148,33 +147,46 @@ class Region:
             docs, first = docs[kept], first[kept]
 
 
-def _shingle_summary(percent: int, width: int):
+def _fingerprint(shingles: np.ndarray) -> tuple[int, int]:
+    """Two sums of differently mixed hashes: 128 bits that tell sets apart."""
+    return int(mix(shingles).sum()), int(mix(shingles ^ np.uint64(0x5555555555555555)).sum())
+
+
+def _set_summaries(width: int):
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, prints = [], []
+            for shingles in shingle_sets(batch.column(1), width):
+                sizes.append(len(shingles))
+                prints.append(_fingerprint(shingles))
+            prints = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64).T.copy()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints[0]), pa.array(prints[1])],
+                ["id", "n_shingles", "print_a", "print_b"],
+            )
+
+    return summaries
+
+
+def _set_slices(percent: int, width: int):
     slices = Slices(percent)
 
-    def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # sets of this task's documents, so that copies are sent on once
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 own = batch.slice(at, 1024)
-                sizes, prints, hashes = [], [], []
-                for shingles in shingle_sets(own.column(1), width):
-                    sizes.append(len(shingles))
-                    # Two sums of differently mixed hashes: 128 bits that tell sets apart.
-                    prints.append((int(mix(shingles).sum()), int(mix(shingles ^ np.uint64(0x5555555555555555)).sum())))
-                    hashes.append(slices.hashes(shingles))
-                prints = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
-                offsets = np.concatenate([[0], np.cumsum([len(h) for h in hashes])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        own.column(0),
-                        pa.array(sizes, pa.int64()),
-                        pa.array(np.ascontiguousarray(prints[:, 0])),
-                        pa.array(np.ascontiguousarray(prints[:, 1])),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(hashes))),
-                    ],
-                    ["id", "n_shingles", "print_a", "print_b", "slices"],
-                )
-
-    return summary
+                ids, hashes = [], []
+                for key, shingles in zip(own.column(0).to_pylist(), shingle_sets(own.column(1), width)):
+                    if len(shingles) and (known := _fingerprint(shingles)) not in seen:
+                        seen.add(known)
+                        ids.append(key)
+                        hashes.append(slices.hashes(shingles))
+                if ids:
+                    ids = np.repeat(np.array(ids, np.int64), [len(h) for h in hashes])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(hashes))], ["id", "slice"])
+
+    return of
 
 
 def _region_links(percent: int, width: int):
@@ -206,23 +218,23 @@ def similar_documents(
     blocks in a task of its own.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    columns = "id long, n_shingles long, print_a long, print_b long, slices array<long>"
-    spark = docs.sparkSession
-    with_slices = scratch_dir(spark, "slices")
-    texts.mapInArrow(_shingle_summary(percent, width), columns).write.parquet(with_slices)
-    sliced = spark.read.parquet(with_slices)
     equal = ["n_shingles", "print_a", "print_b"]
-    summary = materialize(sliced.select("id", *equal), "shingles")
+    summary = texts.mapInArrow(_set_summaries(width), "id long, n_shingles long, print_a long, print_b long")
+    summary = materialize(summary, "shingles")
     firsts = materialize(summary.where("n_shingles > 0").groupBy(*equal).agg(F.min("id").alias("first")), "equal-sets")
 
-    distinct = sliced.where("n_shingles > 0").groupBy(*equal).agg(F.min("id").alias("id"), F.first("slices").alias("slices"))
     # Dealt out once, for the pivots and for the members that meet them.
-    slices = distinct.select("id", F.explode("slices").alias("slice")).repartition("slice")
+    slices = texts.mapInArrow(_set_slices(percent, width), "id long, slice long").repartition("slice")
     shared = slices.groupBy("slice").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
-    members = materialize(slices.join(shared.select("slice", "pivot"), "slice").select("pivot", "id").distinct(), "regions")
-    fs.delete(spark, with_slices)  # by far the largest intermediate table
-    members = members.join(firsts.select(F.col("first").alias("id"), "n_shingles"), "id")
-    blocks = members.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / region_shingles).cast("int").alias("blocks"))
+    members = materialize(slices.join(shared.select("slice", "pivot"), "slice").select("pivot", "id").distinct(), "members")
+    # Of documents with equal sets, the first one stands for all.
+    known = summary.join(firsts, equal).select("id", "first", "n_shingles")
+    members = members.join(known, "id").select("pivot", F.col("first").alias("id"), "n_shingles").distinct()
+    members = materialize(members, "regions")
+    blocks = members.groupBy("pivot").agg(
+        F.ceil(F.sum("n_shingles") / region_shingles).cast("int").alias("blocks"), F.count("*").alias("sets")
+    )
+    blocks = blocks.where("sets > 1").drop("sets")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     pair = lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other)
     placed = members.join(blocks, "pivot").select(
