@@ -41,11 +41,22 @@ def test_lines_stay_once(spark):
     assert found[0].text == texts[0]
     assert found[1].text == f"{own[1]}\nOk." and found[1].removed_lines == 1
     assert [found[i].text for i in (3, 4, 5, 6)] == [None, "", "\n\n", own[3]]
-    bits = spark.createDataFrame([(line,), (near,)], "line string").select(simhash(F.split(normalised(F.col("line")), " "))).collect()
-    if bin(bits[0][0] ^ bits[1][0]).count("1") <= 2:
-        assert found[2].text == own[2]
-    else:
-        assert found[2].text == texts[2]
+    assert found[2].text == own[2] and found[2].removed_lines == 1
+
+
+def test_lines_with_several_other_words_stay_once(spark):
+    rng = random.Random(14)
+    rows, n = [], 0
+    for size, changed in ((6, 1), (12, 1), (30, 3), (80, 8), (300, 30)):
+        for _ in range(8):
+            words = sentence(rng, size).split()
+            other = list(words)
+            for at in rng.sample(range(size), changed):
+                other[at] = other[at][::-1] if len(other[at]) < 4 else other[at][:-2] + "zz"
+            rows += [(n, " ".join(words), "a"), (n + 1, " ".join(other), "a")]
+            n += 2
+    found = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, rows)).collect()}
+    assert all(found[i] == (t if i % 2 == 0 else "") for i, t, _ in rows)
 
 
 def test_simhash_is_the_majority_of_word_bits(spark):

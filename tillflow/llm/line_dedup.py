@@ -1,17 +1,19 @@
 """Remove lines that repeat, nearly or exactly, across documents.
 
-Lines are normalised and each gets a SimHash: a number whose bits are votes of
-its words' hashes, so that similar lines differ in few bits. The bits form four
-blocks. Two lines that differ in at most two bits agree on two blocks at least,
-so a join on each pair of blocks finds all of them. Their edit similarity then
-decides. Of each group that such links connect, one line stays.
+Lines are normalised and each keeps a few of its runs of three words, those with
+the smallest hashes. Similar lines share most of their runs, so they nearly
+always have two of the kept runs in common, and a join on runs finds them. Each
+line also gets a SimHash: a number whose bits are votes of its words' hashes.
+Similar lines differ in few bits, which rules out most lines that only share a
+passage. The edit similarity of the others decides. Of each group that such links
+connect, one line stays.
 
 Only DataFrame operations run here.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,10 @@ from tillflow.llm.graph import connected_components
 from tillflow.session import materialize
 
 _BITS = 60
-_BLOCKS = 4
-_BLOCK_BITS = _BITS // _BLOCKS
+# Lines with an edit similarity of 0.8 differ in 5 bits mostly and rarely in more than 13.
+_FAR_BITS = 20
+# Lines of up to so many words keep all runs, also those that leave a word out.
+_FEW_WORDS, _RUNS, _SHARED_RUNS = 16, 8, 2
 # A line's votes are counted side by side in 64-bit numbers. Counters of 10 bits
 # do for lines of up to 255 words, those of 30 bits for all others.
 _SHORT_LINE, _SHORT, _LONG = 255, 10, 30
@@ -32,6 +36,11 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _votes(hashes: Column, width: int) -> Column:
     """Bits that more than half of the hashes have, counted in fields of ``width`` bits."""
     fields = sum(1 << at for at in range(0, _BITS, width))
@@ -48,21 +57,32 @@ def _votes(hashes: Column, width: int) -> Column:
 
 def simhash(words: Column) -> Column:
     """A 60-bit SimHash of an array of words; 0 for an empty one."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.when(F.size(words) <= _SHORT_LINE, _votes(hashes, _SHORT)).otherwise(_votes(hashes, _LONG))
-
-
-def _block_keys(bits: Column) -> Column:
-    """For each pair of blocks, a number that tells the pair and its bits."""
-    block = lambda i: F.shiftright(bits, i * _BLOCK_BITS).bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1))
-    return F.array(
-        *[
-            block(i) + F.shiftleft(block(j), _BLOCK_BITS) + F.lit(n << (2 * _BLOCK_BITS))
-            for n, (i, j) in enumerate(combinations(range(_BLOCKS), 2))
-        ]
+    return _once(
+        F.transform(words, lambda w: F.xxhash64(w)),
+        lambda hashes: F.when(F.size(hashes) <= _SHORT_LINE, _votes(hashes, _SHORT)).otherwise(_votes(hashes, _LONG)),
     )
 
 
+def _runs(words: Column) -> Column:
+    """Hashes of the runs of three words by which a line is compared with others."""
+
+    def runs(hashes: Column, *steps: int) -> Column:
+        firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - steps[-1], F.lit(0)))
+        return F.transform(firsts, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + n) for n in steps]))
+
+    def kept(hashes: Column) -> Column:
+        few = F.concat(runs(hashes, 1, 2), runs(hashes, 1, 3), runs(hashes, 2, 3))
+        many = F.slice(F.sort_array(F.array_distinct(runs(hashes, 1, 2))), 1, _RUNS)
+        return F.when(F.size(hashes) <= _FEW_WORDS, F.array_distinct(few)).otherwise(many)
+
+    return _once(F.transform(words, lambda w: F.xxhash64(w)), kept)
+
+
+def _most_edits(size: Column, other_size: Column, similarity: float) -> Column:
+    """The largest edit distance of similar lines of these lengths."""
+    return F.floor(F.greatest(size, other_size) * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
+
+
 def remove_repeated_lines(
     docs: DataFrame,
     out: str = "removed_lines",
@@ -73,9 +93,10 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Remove lines of ``text`` that have an equal or similar line elsewhere, but for one of each group.
 
-    Lines are equal when their normalised forms are. They are similar when their
-    SimHashes differ in at most two bits and the edit distance of their
-    normalised forms is at most ``1 - similarity`` of the longer one. Of a
+    Lines are equal when their normalised forms are. They are similar when the
+    edit distance of their normalised forms is at most ``1 - similarity`` of the
+    longer one. Similar lines are found if they share runs of words; for a
+    ``similarity`` of 0.8 or more nearly all do. Of a
     group that such links connect, the line in the document with the smallest
     key stays, and the first one there. Lines of fewer than ``least_words`` words
     always stay.
@@ -91,18 +112,31 @@ def remove_repeated_lines(
         texts.select("key", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .withColumn("line", normalised(F.col("line")))
         .where(F.size(words) >= least_words)
-        .select(F.struct("key", "row", "at").alias("place"), F.xxhash64("line").alias("line"), simhash(words).alias("bits"))
+        .select(
+            F.struct("key", "row", "at").alias("place"),
+            F.xxhash64("line").alias("line"),
+            F.length("line").alias("size"),
+            simhash(words).alias("bits"),
+            _runs(words).alias("runs"),
+        )
     )
     lines = materialize(lines, "lines")
     distinct = materialize(
-        lines.groupBy("line", "bits").agg(F.min("place").alias("first"), F.count("*").alias("copies")), "distinct-lines"
+        lines.groupBy("line", "size", "bits", "runs").agg(F.min("place").alias("first"), F.count("*").alias("copies")), "distinct-lines"
     )
 
-    keyed = distinct.select("line", "bits", F.explode(_block_keys(F.col("bits"))).alias("block"))
-    other = keyed.select(F.col("line").alias("other"), F.col("bits").alias("other_bits"), "block")
-    near = (F.col("line") < F.col("other")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= 2)
+    keyed = distinct.select("line", "size", "bits", F.explode("runs").alias("run"))
+    other = keyed.select(F.col("line").alias("other"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"), "run")
+    # The edit distance is at least the difference in length.
+    alike = F.abs(F.col("size") - F.col("other_size")) <= _most_edits(F.col("size"), F.col("other_size"), similarity)
+    near = alike & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= _FAR_BITS)
     pairs = materialize(
-        keyed.join(other, (keyed["block"] == other["block"]) & near).select("line", "other").distinct(), "near-lines"
+        keyed.join(other, (keyed["run"] == other["run"]) & (F.col("line") < F.col("other")) & near)
+        .groupBy("line", "other")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= _SHARED_RUNS)
+        .select("line", "other"),
+        "near-lines",
     )
     wanted = pairs.select("line").union(pairs.select("other")).distinct().join(distinct, "line")
     found = materialize(
@@ -111,11 +145,22 @@ def remove_repeated_lines(
         .select("line", normalised(F.split("text", "\n")[F.col("at")]).alias("form")),
         "line-forms",
     )
-    forms = pairs.join(found, "line").join(found.select(F.col("line").alias("other"), F.col("form").alias("other_form")), "other")
-    most = F.floor(F.greatest(F.length("form"), F.length("other_form")) * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
-    links = forms.withColumn("most", most).where("levenshtein(form, other_form, most) >= 0").select("line", "other")
 
+    def similar(pairs: DataFrame) -> DataFrame:
+        other = found.select(F.col("line").alias("other"), F.col("form").alias("other_form"))
+        most = _most_edits(F.length("form"), F.length("other_form"), similarity)
+        forms = pairs.join(found, "line").join(other, "other").withColumn("most", most)
+        return forms.where("levenshtein(form, other_form, most) >= 0").select("line", "other")
+
+    # Most lines of a group are similar to its first one. Only pairs that this leaves apart are compared after that.
+    links = materialize(similar(pairs.groupBy("other").agg(F.min("line").alias("line"))), "first-links")
     groups = connected_components(links, "line", "other")
+    apart = (
+        pairs.join(groups.select(F.col("node").alias("line"), F.col("component").alias("a")), "line", "left")
+        .join(groups.select(F.col("node").alias("other"), F.col("component").alias("b")), "other", "left")
+        .where(F.coalesce("a", "line") != F.coalesce("b", "other"))
+    )
+    groups = connected_components(links.union(similar(apart.select("line", "other"))), "line", "other")
     grouped = distinct.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn(
         "component", F.coalesce("component", "line")
     )
