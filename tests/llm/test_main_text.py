@@ -19,6 +19,13 @@ def test_articles():
     assert main_text(PAGE % f"<div id='content'>{STORY}</div>") == TEXT
 
 
+def test_head_without_end_tag():
+    html = PAGE % f"<article>{STORY}</article>"
+    assert main_text(html.replace("</head>", "")) == TEXT
+    assert main_text("<html><head><title>T</title><meta charset=utf-8><p>One <b>two</b></p>") == "One two"
+    assert main_text("<head><title>T</title>\n<link rel=icon>Plain words<br>go on") == "Plain words go on"
+
+
 def test_whole_long_article_is_kept():
     parts = [f"Part {i} " + "word " * (i % 7) for i in range(3000)]
     html = PAGE % ("<article>" + "".join(f"<p>{p}</p>" for p in parts) + "</article>")

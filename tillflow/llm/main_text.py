@@ -32,6 +32,8 @@ INLINE = frozenset(
 )
 # Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template svg math head title iframe object canvas audio video".split())
+# Elements that can stand in a head; any other one begins the body.
+HEAD = frozenset("base basefont bgsound head html link meta noscript script style template title".split())
 # Elements that are never part of the article.
 ASIDE = frozenset("nav footer aside form button select textarea dialog menu".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu menubar".split())
@@ -89,6 +91,8 @@ class PageLines(HTMLParser):
         return j
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self._end_head()
         if tag in VOID:
             self._tag(tag)
             return
@@ -111,10 +115,7 @@ class PageLines(HTMLParser):
         self._tag(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in VOID:
-            self._tag(tag)
-        else:
-            self.handle_starttag(tag, attrs)
+        self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -127,9 +128,17 @@ class PageLines(HTMLParser):
         self._tag(tag)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.elements[self.open[-1]].hidden:
             self.lines[-1].text.append(data)
 
+    def _end_head(self) -> None:
+        """Close a head whose end tag was left out."""
+        if self.elements[self.open[-1]].tag == "head":
+            self.open.pop()
+            self.lines.append(Line(self.open[-1], 0))
+
     def _tag(self, tag: str) -> None:
         if tag not in INLINE:
             self.lines.append(Line(self.open[-1], 0))
