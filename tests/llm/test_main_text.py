@@ -26,6 +26,14 @@ def test_head_without_end_tag():
     assert main_text("<head><title>T</title>\n<link rel=icon>Plain words<br>go on") == "Plain words go on"
 
 
+def test_ids_made_from_headings():
+    parts = '<h2 id="related-work">Related work</h2><p>Some words</p><section id="sharing-data"><h3>Sharing data</h3><p>More words</p></section>'
+    parts += '<div class="section" id="social-costs"><p>Last words</p></div>'
+    text = "Related work Some words Sharing data More words Last words"
+    assert main_text(PAGE % f"<article>{parts}<div id='comments'><p>Nice one</p></div></article>") == text
+    assert main_text(PAGE % f"<article>{parts}<section class='related'><p>Other page</p></section></article>") == text
+
+
 def test_whole_long_article_is_kept():
     parts = [f"Part {i} " + "word " * (i % 7) for i in range(3000)]
     html = PAGE % ("<article>" + "".join(f"<p>{p}</p>" for p in parts) + "</article>")

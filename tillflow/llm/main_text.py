@@ -46,6 +46,9 @@ ASIDE_NAMES = frozenset(
 )
 # Class names that only mark parts around the article when they stand outside of it.
 OUTER_NAMES = frozenset("header masthead banner".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Only these elements are judged by their ids inside an article, where ids of others come from headings.
+BOXES = frozenset("div ul ol".split())
 # First words of class names that tell what a block has beside it, as in has-sidebar.
 BESIDE = frozenset("has with no without is".split())
 ARTICLE = frozenset(["article", "main"])
@@ -149,10 +152,13 @@ class PageLines(HTMLParser):
             return True
         if tag in ARTICLE or tag in ("html", "body"):
             return False
+        classes = (dict(attrs).get("class") or "").split()
+        by_id = tag not in HEADINGS and (not self._in_article() or tag in BOXES and "section" not in classes)
+        judged = ("class", "id") if by_id else ("class",)
         for name, value in attrs:
             if name == "role" and value in ASIDE_ROLES or name == "hidden":
                 return True
-            for own in value.split() if value and name in ("class", "id") else ():
+            for own in value.split() if value and name in judged else ():
                 words = [w.lower() for w in _NAME.findall(own)]
                 if words and words[0] not in BESIDE:
                     if not ASIDE_NAMES.isdisjoint(words) or not OUTER_NAMES.isdisjoint(words) and not self._in_article():
