@@ -34,6 +34,14 @@ def test_ids_made_from_headings():
     assert main_text(PAGE % f"<article>{parts}<section class='related'><p>Other page</p></section></article>") == text
 
 
+def test_all_parts_of_an_article_are_kept():
+    long = "<p>" + "Many words of the story. " * 20 + "</p>"
+    story = " ".join(("Many words of the story. " * 20).split())
+    lead = "A lead of one sentence that stands above the content and belongs to it as well."
+    assert main_text(PAGE % f"<div><p>{lead * 3}</p><div class='content'>{long * 4}</div></div>") == " ".join([lead * 3] + [story] * 4)
+    assert main_text(PAGE % f"<article>{long}</article><article><p>Second part.</p></article>") == f"{story} Second part."
+
+
 def test_whole_long_article_is_kept():
     parts = [f"Part {i} " + "word " * (i % 7) for i in range(3000)]
     html = PAGE % ("<article>" + "".join(f"<p>{p}</p>" for p in parts) + "</article>")

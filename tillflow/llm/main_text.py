@@ -3,9 +3,9 @@
 The standard library's parser streams a page's events. Text between two block
 tags is one line. Each line has a ratio of text to tags; the ratios are
 smoothed by a Gaussian over neighbouring lines and split in two clusters by a
-threshold. The lines above it mark where the content is. The content region is
-the article element with most of their text or, on pages without one, the
-smallest block that holds nearly all of it. All lines of the region are
+threshold. The lines above it, titles and paragraphs mark where the content is. The content region is
+all article elements or, on pages without one, the smallest block that holds
+all of these lines. All lines of the region are
 returned, short ones too. Parts that are never the article (menus, headers and
 footers of the page, sidebars, notices, adverts, forms, reader comments) are
 left out by their tags, roles and class names.
@@ -189,12 +189,10 @@ def _threshold(values: np.ndarray) -> float:
         low, high = new
 
 
-def main_text(html: str | None, sigma: float = 1.0, majority: float = 0.8) -> str:
+def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The text of a page's article, with one space for each run of white space.
 
-    ``sigma`` is the width of the smoothing in lines. On pages without an
-    article element, the content region is the smallest block with more than
-    the share ``majority`` of the text above the threshold. A null, an empty
+    ``sigma`` is the width of the smoothing in lines. A null, an empty
     page and a page without text outside menus and the like give an empty text.
     """
     if not html:
@@ -209,27 +207,27 @@ def main_text(html: str | None, sigma: float = 1.0, majority: float = 0.8) -> st
         return ""
     sizes = np.array([len(t) for _, t in lines], float)
     ratios = _smoothed(sizes / np.array([max(1, x.tags) for x, _ in lines]), sigma)
-    # Text below the threshold only decides between elements without any above it.
-    weights = sizes * np.where(ratios > _threshold(ratios), 1, 1e-9)
-    inside = [0.0] * len(elements)
-    for (x, _), weight in zip(lines, weights.tolist()):
-        inside[x.element] += weight
+    # Titles and leads can be short beside the rest of an article.
+    above = (ratios > _threshold(ratios)) | np.array([elements[x.element].tag in ("h1", "p") for x, _ in lines])
+    inside, marked = [0] * len(elements), [0] * len(elements)
+    for (x, _), mark in zip(lines, above.tolist()):
+        inside[x.element] += 1
+        marked[x.element] += mark
     for i in range(len(elements) - 1, 0, -1):  # elements come after those that hold them
         inside[elements[i].parent] += inside[i]
+        marked[elements[i].parent] += marked[i]
     for tag in ("article", "main"):
-        if found := [i for i, e in enumerate(elements) if e.tag == tag and inside[i]]:
-            region = max(found, key=inside.__getitem__)
+        if regions := {i for i, e in enumerate(elements) if e.tag == tag and inside[i]}:
             break
     else:
-        most = majority * inside[0]
-        region = max(i for i, e in enumerate(elements) if inside[i] > most and e.tag not in ONE_LINE | INLINE)
-    return " ".join(t for x, t in lines if _within(elements, x.element, region))
+        regions = {max(i for i, e in enumerate(elements) if marked[i] == marked[0] and e.tag not in ONE_LINE | INLINE)}
+    return " ".join(t for x, t in lines if _within(elements, x.element, regions))
 
 
-def _within(elements: list[Element], element: int, region: int) -> bool:
-    while element > region:
+def _within(elements: list[Element], element: int, regions: set[int]) -> bool:
+    while element >= 0 and element not in regions:
         element = elements[element].parent
-    return element == region
+    return element >= 0
 
 
 @F.arrow_udf(T.StringType())
