@@ -59,6 +59,21 @@ def test_lines_with_several_other_words_stay_once(spark):
     assert all(found[i] == (t if i % 2 == 0 else "") for i, t, _ in rows)
 
 
+def test_scripts_without_spaces(spark):
+    # Random letters made up for the test.
+    rng = random.Random(15)
+    for first, last in ((0x4E00, 0x9000), (0x3042, 0x3093), (0x0E01, 0x0E2E)):
+        letters = lambda n: "".join(chr(rng.randint(first, last)) for _ in range(n))
+        passage = letters(120)
+        texts = [f"{letters(40)}{passage}{letters(40)}", f"{letters(50)}{passage}{letters(30)}"]
+        table = documents(spark, [(i, t, "a") for i, t in enumerate(texts)])
+        found = {r.doc_id: r for r in remove_repeated_passages(table).collect()}
+        assert found[0].text == texts[0] and passage[40:80] not in found[1].text and found[1].repeats.words >= 25
+    lines = [letters(30), letters(30)]
+    table = documents(spark, [(0, "\n".join(lines), "a"), (1, f"{lines[0]}\n{lines[1][:-1]}\u0e01", "a")])
+    assert {r.doc_id: r.removed_lines for r in remove_repeated_lines(table).collect()} == {0: 0, 1: 2}
+
+
 def test_simhash_is_the_majority_of_word_bits(spark):
     rng = random.Random(13)
     lines = [sentence(rng, n) for n in (1, 2, 9, 100, 255, 256, 700)]

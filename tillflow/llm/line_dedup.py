@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.graph import connected_components
+from tillflow.llm.words import UNSPACED
 from tillflow.session import materialize
 
 _BITS = 60
@@ -36,6 +37,12 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
 
 
+def line_words(line: Column) -> Column:
+    """The words of a normalised line; in scripts without spaces each letter is one."""
+    apart = F.trim(F.regexp_replace(line, f"([{UNSPACED}])", " $1 "))
+    return F.when(line.rlike(f"[{UNSPACED}]"), F.split(apart, " +")).otherwise(F.split(line, " "))
+
+
 def _once(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then`` of a value that is computed once, however often ``then`` uses it."""
     return F.transform(F.array(value), then)[0]
@@ -99,7 +106,7 @@ def remove_repeated_lines(
     ``similarity`` of 0.8 or more nearly all do. Of a
     group that such links connect, the line in the document with the smallest
     key stays, and the first one there. Lines of fewer than ``least_words`` words
-    always stay.
+    always stay; each letter of a script without spaces counts as a word.
 
     A column ``out`` with the number of lines removed is added. Null and empty
     texts stay as they are. Rows that repeat both key and text count as one row
@@ -107,10 +114,11 @@ def remove_repeated_lines(
     """
     row = F.xxhash64(F.col(key), F.col(text))
     texts = docs.select(F.col(key).cast("long").alias("key"), row.alias("row"), F.col(text).alias("text"))
-    words = F.split("line", " ")
+    words = F.col("words")
     lines = (
         texts.select("key", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .withColumn("line", normalised(F.col("line")))
+        .withColumn("words", line_words(F.col("line")))
         .where(F.size(words) >= least_words)
         .select(
             F.struct("key", "row", "at").alias("place"),

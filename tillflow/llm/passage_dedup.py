@@ -9,6 +9,7 @@ for its two ends.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.llm.words import PIECE_BYTES, cut_rows, span_hashes, text_buffers
+from tillflow.llm.words import PIECE_BYTES, UNSPACED, cut_rows, span_hashes, text_buffers
 from tillflow.session import materialize, scratch_dir
 from tillflow.sources import fs
 
@@ -26,9 +27,10 @@ _WINDOW = 32  # a 32-bit hash that moves by one bit for each byte forgets older
 _GEAR = np.random.default_rng(20240229).integers(0, 1 << 32, 256, dtype=np.uint32)
 # One in this many places before white space is a cut, so a chunk has four words on average.
 _CUT_EVERY = 4
-# Texts without white space, such as Chinese ones, can be cut before characters from here on.
+# Texts without white space can be cut before characters too: Chinese and Japanese ones from this byte on,
+# Thai, Lao, Tibetan, Myanmar and Khmer ones by their first two bytes.
 _WIDE_LEAD_BYTE = 0xE3
-_WIDE_CUT_EVERY = 16
+_WORD = re.compile(f"[{UNSPACED}]|[^\\s{UNSPACED}]+")
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -47,8 +49,12 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where chunks start in the bytes of some rows; each row that isn't empty starts one."""
     hashes = gear_hashes(data) >> np.uint32(16)  # the upper bits depend on the whole window
     space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    cut = space & (hashes % _CUT_EVERY == 0) | (data >= _WIDE_LEAD_BYTE) & (hashes % _WIDE_CUT_EVERY == 0)
-    at = np.flatnonzero(cut)
+    wide = data >= _WIDE_LEAD_BYTE
+    lead = np.flatnonzero((data[:-1] == 0xE0) | (data[:-1] == 0xE1))
+    after = data[lead + 1]
+    low = (data[lead] == 0xE0) & (after >= 0xB8) | (data[lead] == 0xE1) & (np.isin(after, (0x80, 0x81, 0x82, 0x9E, 0x9F)))
+    wide[lead[low]] = True
+    at = np.flatnonzero((space | wide) & (hashes % _CUT_EVERY == 0))
     row = np.searchsorted(offsets, at, "right") - 1
     # The first window of a row would reach into the row before.
     return np.union1d(at[at - offsets[row] >= _WINDOW], offsets[:-1][np.diff(offsets) > 0])
@@ -138,7 +144,7 @@ def _cut_runs(text: bytes, bounds: np.ndarray, marks: np.ndarray, least_words: i
     kept, spans, words, done = [], [], 0, 0
     for run in np.split(marks, np.flatnonzero(np.diff(marks) > 1) + 1):
         a, b = int(bounds[run[0]]), int(bounds[run[-1] + 1])
-        size = len(text[a:b].decode().split())
+        size = len(_WORD.findall(text[a:b].decode()))
         if size >= least_words:
             kept.append(text[done:a])
             spans.append({"start": len(text[:a].decode()), "end": len(text[:b].decode())})
@@ -157,7 +163,8 @@ def remove_repeated_passages(
     at least ``least_words`` words together. That is the inner part of a
     passage: its ends belong to chunks with other words around it, and chunks
     have four words on average. So a passage of 50 words is nearly always
-    found, and one of fewer than ``least_words`` never cut.
+    found, and one of fewer than ``least_words`` never cut. Each letter of a
+    script without spaces, such as Chinese or Thai, counts as a word.
 
     A column ``out`` is added with ``spans`` (character ranges of the original
     text that were cut out) and ``words``, their number of words. Null and

@@ -13,6 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+# Letters of scripts that put no spaces between words, for Python's and Java's regular expressions.
+# Each of them counts as a word: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+UNSPACED = "\u0e01-\u0e5b\u0e81-\u0edf\u0f40-\u0fbc\u1000-\u109f\u1780-\u17d3\u3005-\u3007\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
 PIECE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
