@@ -17,6 +17,7 @@ from tillflow.llm.line_dedup import remove_repeated_lines
 from tillflow.llm.main_text import page_text
 from tillflow.llm.mixing import mix_sources
 from tillflow.llm.nearest import nearest_neighbours
+from tillflow.llm.packing import ID_BYTES, pack_documents
 from tillflow.llm.passage_dedup import remove_repeated_passages
 from tillflow.llm.quality import fit_quality_model, quality_score
 from tillflow.llm.token_files import read_token_files, write_token_files
@@ -27,6 +28,8 @@ from tillflow.sources.tables import read_raw
 GOOD_SCORE = 0.7
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+PACKING_END_ID = 1
 
 # Host, path and verdict of each rule.
 SITE_RULES = (
@@ -118,3 +121,19 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the longest site rule that fits its URL."""
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     return judge_urls(read_raw(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack the corpus into training sequences and return each piece's place and checksum."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER)
+    packed = pack_documents(read_raw(spark, folder, "documents"), tokenizer, PACKING_END_ID)
+    first, size = F.col("piece.place") * ID_BYTES + 1, F.col("piece.length") * ID_BYTES
+    return packed.select("sequence_id", "ids", F.explode("pieces").alias("piece")).select(
+        F.col("piece.key").alias("doc_id"),
+        "piece.start",
+        "piece.length",
+        F.crc32(F.substring("ids", first.cast("int"), size.cast("int"))).alias("ids_crc32"),
+        F.col("piece.key_ids").alias("doc_tokens"),
+        "sequence_id",
+        F.col("piece.place").alias("offset"),
+    )

@@ -48,7 +48,7 @@ _ODD_SPACE = re.compile(r" \s")
 _MARKS = "".join(set(string.punctuation) - {"'"})
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """The visible character that byte-level vocabularies use for each byte."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = sorted({*range(256)} - {*visible})
@@ -81,7 +81,7 @@ class Encoder:
         )
         self.added = [t["content"] for t in parts.get("added_tokens", [])]
         self.kind = id_type(definition)
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.kept_words = kept_words
         self.words: dict[str, bytes] = {}
 
