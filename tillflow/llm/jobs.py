@@ -20,6 +20,7 @@ from tillflow.llm.nearest import nearest_neighbours
 from tillflow.llm.packing import ID_BYTES, pack_documents
 from tillflow.llm.passage_dedup import remove_repeated_passages
 from tillflow.llm.quality import fit_quality_model, quality_score
+from tillflow.llm.source_audit import audit_sources
 from tillflow.llm.token_files import read_token_files, write_token_files
 from tillflow.llm.url_rules import judge_urls
 from tillflow.session import scratch_dir
@@ -137,3 +138,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
         "sequence_id",
         F.col("piece.place").alias("offset"),
     )
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source are from those of the others in its language."""
+    return audit_sources(read_raw(spark, folder, "documents"))
