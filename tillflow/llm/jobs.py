@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.collocations import find_collocations
 from tillflow.llm.decontaminate import find_benchmark_items
 from tillflow.llm.jaccard_join import similar_documents
 from tillflow.llm.line_dedup import remove_repeated_lines
@@ -143,3 +144,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
     """How far the words of each source are from those of the others in its language."""
     return audit_sources(read_raw(spark, folder, "documents"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return find_collocations(read_raw(spark, folder, "documents"))
