@@ -45,7 +45,7 @@ class KnownWords(dict):
     two words.
     """
 
-    def __init__(self, tokenizer, most: int = 300_000) -> None:
+    def __init__(self, tokenizer, most: int = 500_000) -> None:
         self.tokenizer = tokenizer
         self.letters = byte_letters()
         self.most = most
@@ -54,21 +54,18 @@ class KnownWords(dict):
         letters = word.rstrip(_MARKS)
         lower = unicodedata.normalize("NFC", letters).lower()
         # Python lower-cases a sigma by its neighbours, tokenizers don't.
-        if lower.isalpha() and "Σ" not in letters:
-            ids = self._part(lower)
-            if len(letters) < len(word):
-                ids += self._part(word[len(letters) :])
-        else:
+        if not lower.isalpha() or "Σ" in letters:
             ids = self.whole(word)
+        elif lower != word:
+            ids = self[lower] + (self[word[len(letters) :]] if len(letters) < len(word) else b"")
+        else:
+            shown = word.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
         if len(self) >= self.most:
             self.clear()
         self[word] = ids
         return ids
 
-    def _part(self, part: str) -> bytes:
-        shown = part.encode().decode("latin-1").translate(self.letters)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
-
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 

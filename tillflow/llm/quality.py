@@ -147,8 +147,10 @@ def fit_quality_model(
     """
     marked = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"))
     vectors = docs.select(F.col(key).alias("_key"), _statistics(F.col(text)).alias("_vector")).where("_key IS NOT NULL")
+    # Joined after a shuffle, so that no task needs two Python workers at once.
     sums = (
-        vectors.join(marked, "_key")
+        vectors.hint("merge")
+        .join(marked, "_key")
         .select("_label", "_vector")
         .mapInArrow(_class_sums, "position int, total double")
         .groupBy("position")
