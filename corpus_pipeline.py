@@ -3,13 +3,17 @@
 ``STAGES`` lists the stages in order. Each takes the documents that the one
 before kept and returns those that it keeps, with the same columns; the last
 returns where each document stands in the token files that it wrote.
+
+A null text is judged like an empty one. Documents without a doc_id take part,
+and of rows with one doc_id the second stage keeps one. No documents give no
+rows.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.decontaminate import find_benchmark_items
@@ -30,9 +34,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near copies: four fifths of the five-word shingles alike."""
-    groups = similar_documents(docs, width=5, percent=80)
-    copies = groups.where("id != component").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Documents without a doc_id are told apart by their texts, below all real keys.
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63)))))
+    groups = similar_documents(keyed, width=5, percent=80, key="_key")
+    copies = groups.where("id != component").select(F.col("id").alias("_key"))
+    same_key = Window.partitionBy("_key").orderBy(F.xxhash64("text"))
+    firsts = keyed.join(copies, "_key", "left_anti").withColumn("_turn", F.row_number().over(same_key)).where("_turn = 1")
+    return firsts.select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
