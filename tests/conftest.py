@@ -16,7 +16,8 @@ from tillflow.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tests", master="local[8]", shuffle_partitions=8)
+    tables = {"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tillflow-tables-")}
+    session = build_session("tests", master="local[8]", shuffle_partitions=8, extra_conf=tables)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="tillflow-tests-")

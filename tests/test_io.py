@@ -6,11 +6,14 @@ import datetime as dt
 import os
 
 import pytest
+from compare import tables_dir
 
+from tillflow.plans import quality, star
+from tillflow.plans.store import feed_warehouse
 from tillflow.sources import fs
-from tillflow.sources.csv_feeds import feed_table_name, ingest_feed_folder, read_csv_feed
+from tillflow.sources.csv_feeds import feed_table_name, ingest_feed_folder, load_unregistered_feeds, read_csv_feed
 from tillflow.sources.exports import export_csv
-from tillflow.sources.warehouse import Warehouse
+from tillflow.sources.warehouse import KEPT_VERSIONS, Warehouse
 
 # Made up for the test: supplier rows with commas, quotes, outer spaces and non-ASCII text.
 TRICKY = [
@@ -112,3 +115,52 @@ def test_uncommitted_version_is_ignored(spark, tmp_dir):
     wh.replace_table(spark.createDataFrame([(2,)], "x long"), "marts", "t")
     assert wh.current_path("marts", "t").endswith("v000003")
     assert [r["x"] for r in wh.read("marts", "t").collect()] == [2]
+
+
+def test_types_come_from_every_value(spark, tmp_dir):
+    # Made up for the test: one odd field at the end rules a type out.
+    lines = ["flag,count,price,day,seen,code,empty,name"]
+    lines += [f"true,{i},{i}.5,2024-02-{i % 28 + 1:02d},2024-02-01T10:00:00.000000Z,{i},,\"a, \"\"b\"\" \"" for i in range(50)]
+    lines += ["false,-7,3,2024-02-29,2024-02-01 10:00:00,x1,, c", ",,,,,,,"]
+    with open(os.path.join(tmp_dir, "branch_data.csv"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    with open(os.path.join(tmp_dir, "late_data.csv"), "w") as f:
+        f.write("day,big\n2024-02-28,9223372036854775807\n2024-02-30,9223372036854775808\n")
+    wh = Warehouse(spark, os.path.join(tmp_dir, "wh"))
+    found = {(r.table_name, r.column_name): (r.position, r.data_type, r.filled) for r in load_unregistered_feeds(spark, tmp_dir, wh).collect()}
+    kinds = ["boolean", "long", "double", "date", "timestamp", "string", "string", "string"]
+    assert [found["branch", c] for c in lines[0].split(",")] == [
+        (i, kind, 0 if c == "empty" else 51) for i, (c, kind) in enumerate(zip(lines[0].split(","), kinds), 1)
+    ]
+    assert found["late", "day"] == (1, "string", 2) and found["late", "big"] == (2, "double", 2)
+    rows = wh.read("main", "branch")
+    assert [t for _, t in rows.dtypes] == ["bigint" if k == "long" else k for k in kinds]
+    assert {r.name for r in rows.collect()} == {'a, "b" ', " c", None}
+
+
+def test_stored_tables_answer_to_layer_and_name(spark, tmp_dir):
+    wh = Warehouse(spark, os.path.join(tmp_dir, "wh"))
+    for n in range(6):
+        wh.replace_table(spark.range(n), "staging", "numbers")
+        assert wh.query("SELECT count(*) AS n FROM staging.numbers").first().n == n
+    assert len(os.listdir(wh.table_dir("staging", "numbers"))) == KEPT_VERSIONS
+    wh.replace_table(spark.range(4), "marts", "numbers")
+    joined = wh.query("SELECT s.id FROM staging.numbers s JOIN marts.numbers m ON m.id = s.id + 1")
+    assert sorted(r.id for r in joined.collect()) == [0, 1, 2]
+
+
+@pytest.mark.parametrize(
+    "query,layer,name",
+    [
+        (star.stage_sales, "staging", "stg_sales"),
+        (star.product_dimension, "marts", "dim_products"),
+        (quality.validate_sales_feed, "staging", "sales_quarantine"),
+    ],
+)
+def test_jobs_replace_their_table(spark, query, layer, name):
+    folder = tables_dir("sf0.001")
+    first = query(spark, folder).count()
+    wh = feed_warehouse(spark, folder)
+    before = wh.current_path(layer, name)
+    assert wh.read(layer, name).count() == first == query(spark, folder).count()
+    assert wh.current_path(layer, name) != before

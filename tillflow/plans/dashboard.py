@@ -18,26 +18,28 @@ from tillflow.plans.sql_parts import (
     TRAILING_CTES,
     with_ctes,
 )
-from tillflow.session import materialize, scratch_dir
+from tillflow.plans.store import feed_warehouse
+from tillflow.session import materialize
 from tillflow.sources.exports import INVENTORY_EXPORT, PRICING_EXPORT, export_csv
 
 
-def _exported(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to a dated CSV export and return them; without rows no export is written."""
+def _exported(tables_dir: str, rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a dated CSV export beside the warehouse's layers and return them; without rows none is written."""
     rows = materialize(rows, name)
-    export_csv(rows, scratch_dir(rows.sparkSession, "exports"), name, dt.datetime.now(dt.timezone.utc))
+    export_dir = f"{feed_warehouse(rows.sparkSession, tables_dir).root}-exports"
+    export_csv(rows, export_dir, name, dt.datetime.now(dt.timezone.utc))
     return rows
 
 
 def export_inventory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the inventory export: the summary on the chain's latest count date."""
     m = RetailModel.from_folder(spark, tables_dir)
-    return _exported(dashboard.latest_inventory_snapshot(m.agg_daily_inventory_summary), INVENTORY_EXPORT)
+    return _exported(tables_dir, dashboard.latest_inventory_snapshot(m.agg_daily_inventory_summary), INVENTORY_EXPORT)
 
 
 def export_pricing_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the pricing export: recommendations of the latest date."""
-    return _exported(dashboard.latest_recommendations(price_recommendations(spark, tables_dir)), PRICING_EXPORT)
+    return _exported(tables_dir, dashboard.latest_recommendations(price_recommendations(spark, tables_dir)), PRICING_EXPORT)
 
 
 def latest_stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:

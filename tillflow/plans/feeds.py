@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import approx, merge
 from tillflow.plans.model import RetailModel
-from tillflow.session import scratch_dir
-from tillflow.sources.warehouse import Warehouse
+from tillflow.plans.store import feed_warehouse
 
 
 def incremental_sales_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the sales feed by ingestion day into a table keyed by transaction."""
     feed = RetailModel.from_folder(spark, tables_dir).raw.sale_txns
-    warehouse = Warehouse(spark, scratch_dir(spark, "sales-merge"))
+    warehouse = feed_warehouse(spark, tables_dir)
     return merge.merge_sales_feed(warehouse, feed)
 
 
 def upsert_product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the catalog feed into a keyed product dimension (twice: the second is a no-op)."""
     raw = RetailModel.from_folder(spark, tables_dir).raw
-    warehouse = Warehouse(spark, scratch_dir(spark, "dimension-upsert"))
+    warehouse = feed_warehouse(spark, tables_dir)
     merge.upsert_product_dimension(warehouse, raw.product_catalog, raw.supplier_list)
     return merge.upsert_product_dimension(warehouse, raw.product_catalog, raw.supplier_list)
 

@@ -58,7 +58,7 @@ def forecast_arima(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_demand_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forecasting job's output: 30 forecasts per sold product, by route and fallback."""
     forecasts = RetailModel.from_folder(spark, tables_dir).demand_forecasts()
-    return stored(forecasts, ("forecasts", "product_demand_forecasts"))
+    return stored(tables_dir, forecasts, ("forecasts", "product_demand_forecasts"))
 
 
 def forecast_model_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def product_pricing_recommendations(spark: SparkSession, tables_dir: str) -> Dat
     """Rule-based prices for 2024-12-31 over the full model forecasts."""
     m = RetailModel.from_folder(spark, tables_dir)
     prices = m.price_recommendations(m.demand_forecasts(), DEFAULT_AS_OF)
-    return stored(prices, ("recommendations", "product_pricing_recommendations"))
+    return stored(tables_dir, prices, ("recommendations", "product_pricing_recommendations"))
 
 
 def store_price_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import quality, staging
+from tillflow.operators import marts, quality, staging
 from tillflow.plans.model import RetailModel
-from tillflow.plans.store import stored
+from tillflow.plans.store import feed_warehouse, stored
 from tillflow.plans.sql_parts import (
     DIM_PRODUCTS,
     FCT_SALES,
@@ -16,14 +16,14 @@ from tillflow.plans.sql_parts import (
     iso,
     with_ctes,
 )
-from tillflow.session import materialize, scratch_dir
+from tillflow.session import materialize
 from tillflow.sources.warehouse import Warehouse
 
 
 def validate_sales_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows that break a sales rule, with the first rule each breaks."""
     raw = RetailModel.from_folder(spark, tables_dir).raw
-    warehouse = Warehouse(spark, scratch_dir(spark, "feed-validation"))
+    warehouse = feed_warehouse(spark, tables_dir)
     run_feed_validation(raw.sale_txns, raw.product_catalog, warehouse)
     return warehouse.read("staging", "sales_quarantine").select("transaction_id", "ingested_at", "reason")
 
@@ -76,12 +76,10 @@ def duplicate_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def net_sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and net sales per stored layer; fails when staging or daily totals don't match the feed."""
     m = RetailModel.from_folder(spark, tables_dir)
-    report = quality.net_sales_reconciliation(
-        m.raw.sale_txns,
-        stored(m.stg_sales, ("staging", "stg_sales")),
-        stored(m.int_daily_product_sales, ("intermediate", "int_daily_product_sales")),
-        stored(m.fct_sales, ("marts", "fct_sales")),
-    )
+    staged = stored(tables_dir, m.stg_sales, ("staging", "stg_sales"))
+    daily = stored(tables_dir, marts.daily_product_store_sales(staged), ("intermediate", "int_daily_product_sales"))
+    fact = stored(tables_dir, marts.sales_fact(staged, m.dim_products), ("marts", "fct_sales"))
+    report = quality.net_sales_reconciliation(m.raw.sale_txns, staged, daily, fact)
     return quality.check_reconciliation(materialize(report, "reconciliation"))
 
 

@@ -24,45 +24,45 @@ from tillflow.plans.sql_parts import (
 
 def stage_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed row with its ISO sale date parsed and net sales amount added."""
-    return stored(RetailModel.from_folder(spark, tables_dir).stg_sales, ("staging", "stg_sales"))
+    return stored(tables_dir, RetailModel.from_folder(spark, tables_dir).stg_sales, ("staging", "stg_sales"))
 
 
 def stage_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight catalog columns with fixed names, order and types."""
-    return stored(RetailModel.from_folder(spark, tables_dir).stg_products, ("staging", "stg_products"))
+    return stored(tables_dir, RetailModel.from_folder(spark, tables_dir).stg_products, ("staging", "stg_products"))
 
 
 def stage_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock counts with the count date parsed."""
-    return stored(RetailModel.from_folder(spark, tables_dir).stg_inventory, ("staging", "stg_inventory"))
+    return stored(tables_dir, RetailModel.from_folder(spark, tables_dir).stg_inventory, ("staging", "stg_inventory"))
 
 
 def stage_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The supplier master with fixed names, order and types."""
-    return stored(RetailModel.from_folder(spark, tables_dir).stg_supplier, ("staging", "stg_supplier"))
+    return stored(tables_dir, RetailModel.from_folder(spark, tables_dir).stg_supplier, ("staging", "stg_supplier"))
 
 
 def daily_product_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and net sales per day, product and store."""
     daily = RetailModel.from_folder(spark, tables_dir).int_daily_product_sales
-    return stored(daily, ("intermediate", "int_daily_product_sales"))
+    return stored(tables_dir, daily, ("intermediate", "int_daily_product_sales"))
 
 
 def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each catalog record with its supplier's name and lead time."""
     details = RetailModel.from_folder(spark, tables_dir).dim_products
-    return stored(details, ("intermediate", "int_product_details"), ("marts", "dim_products"))
+    return stored(tables_dir, details, ("intermediate", "int_product_details"), ("marts", "dim_products"))
 
 
 def sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged sale with its product's category, brand, cost and supplier."""
-    return stored(RetailModel.from_folder(spark, tables_dir).fct_sales, ("marts", "fct_sales"))
+    return stored(tables_dir, RetailModel.from_folder(spark, tables_dir).fct_sales, ("marts", "fct_sales"))
 
 
 def inventory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged stock count with its product's attributes."""
     summary = RetailModel.from_folder(spark, tables_dir).agg_daily_inventory_summary
-    return stored(summary, ("marts", "agg_daily_inventory_summary"))
+    return stored(tables_dir, summary, ("marts", "agg_daily_inventory_summary"))
 
 
 STAGED_SALES_SQL = with_ctes(STG_SALES) + " SELECT * FROM stg_sales"

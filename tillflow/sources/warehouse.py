@@ -6,19 +6,29 @@ whose write committed (Spark's output committer marks it with ``_SUCCESS``
 as the job's last step). Readers never see a half-written table, a job that
 dies mid-write leaves the previous version current, and a table can be
 rebuilt from its own current contents (as merges do) without reading and
-overwriting the same files.
+overwriting the same files. A process that writes a table again and again
+removes its own older versions, but for the last few, which readers may still
+have open.
+
+Every table also answers to ``layer.table`` in SQL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.session import shuffles_removed
 from tillflow.sources import fs
 
 LAYERS = ("main", "staging", "intermediate", "marts", "forecasts", "recommendations")
 
+KEPT_VERSIONS = 3
+
 _COMMITTED = "_SUCCESS"
 
+# The versions of each table that this process wrote and that are still there, oldest first.
+_written: dict[str, list[str]] = {}
+
 
 class Warehouse:
     """Tables addressed as (layer, name) under one root folder."""
@@ -67,7 +77,8 @@ class Warehouse:
         """Fully replace a table with ``df``.
 
         With ``keep_if_empty`` an empty result leaves the stored table alone.
-        Returns whether a new version was written.
+        Returns whether a new version was written. Of the versions that this
+        process wrote, the newest ``KEPT_VERSIONS`` stay.
         """
         if keep_if_empty and df.isEmpty():
             return False
@@ -79,7 +90,13 @@ class Warehouse:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.table_dir(layer, name)}/{version}")
+        table = self.table_dir(layer, name)
+        with shuffles_removed(self.spark):
+            writer.parquet(f"{table}/{version}")
+        own = _written.setdefault(table, [])
+        own.append(f"{table}/{version}")
+        while len(own) > KEPT_VERSIONS:
+            fs.delete(self.spark, own.pop(0))
         return True
 
     def tables(self) -> list[tuple[str, str]]:
@@ -93,7 +110,18 @@ class Warehouse:
                     found.append((layer, name))
         return sorted(found)
 
-    def register_views(self) -> None:
-        """Expose every table as a temporary view ``<layer>__<name>`` for ad hoc SQL."""
+    def register(self) -> None:
+        """Let every table answer to ``layer.table`` in this session's SQL, at its current version.
+
+        Each layer is a database and each table a view in it. Views hold no
+        data, so tables of another warehouse can take their names over.
+        """
         for layer, name in self.tables():
-            self.read(layer, name).createOrReplaceTempView(f"{layer}__{name}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+            path = self.current_path(layer, name)
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+
+    def query(self, statement: str) -> DataFrame:
+        """The answer to an SQL statement that names stored tables as ``layer.table``."""
+        self.register()
+        return self.spark.sql(statement)
