@@ -59,6 +59,11 @@ CASES = [
     (stock.category_stock_position, stock.CATEGORY_STOCK_POSITION_SQL),
     (stock.reorder_suggestions, stock.REORDER_SUGGESTIONS_SQL),
     (stock.days_of_cover, stock.DAYS_OF_COVER_SQL),
+    (stock.estimated_stock_on_hand, stock.ESTIMATED_STOCK_SQL),
+    (sales.products_bought_together, sales.BOUGHT_TOGETHER_SQL),
+    (sales.sales_anomaly_alerts, sales.SALES_ANOMALIES_SQL),
+    (pricing.pricing_test_readout, pricing.PRICING_TEST_SQL),
+    (pricing.price_elasticity, pricing.PRICE_ELASTICITY_SQL),
     (quality.validate_sales_feed, quality.VALIDATE_SALES_FEED_SQL),
     (quality.dedupe_sales_feed, quality.DEDUPE_SALES_FEED_SQL),
     (quality.catalog_quality_report, quality.CATALOG_QUALITY_REPORT_SQL),

@@ -6,6 +6,8 @@ columns; cleaning lives in the separate validation and deduplication steps.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,15 +172,15 @@ def passing_sales(classified: DataFrame) -> DataFrame:
     return stage_sales(classified.where(F.col("reason").isNull()).drop("reason"))
 
 
-def dedupe_sales(sale_txns: DataFrame) -> DataFrame:
-    """One row per transaction id: the record with the earliest ``ingested_at``.
+def dedupe_sales(sale_txns: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """One row per transaction id: the record with the earliest ``ingested_at``, or some ``columns`` of it.
 
     Written as an aggregation rather than a ranking window: partial aggregation
     collapses copies on the map side, so an id repeated many times never lands
     whole in one task. Rows equal in id and ``ingested_at`` are full copies, so
     the pick is unique.
     """
-    others = [c for c in FEED_COLUMNS if c != "transaction_id"]
+    others = [c for c in columns if c != "transaction_id"]
     picked = sale_txns.groupBy("transaction_id").agg(
         F.min_by(F.struct(*others), F.col("ingested_at")).alias("_first")
     )

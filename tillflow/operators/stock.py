@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import exact_sum, iso_date
+from tillflow.operators.staging import dedupe_sales
 
 RECENT_DAYS = 28
 DEAD_STOCK_DAYS = 90
@@ -224,3 +225,71 @@ def days_of_cover(stock_counts: DataFrame, sales: DataFrame) -> DataFrame:
             "days_of_cover"
         ),
     )
+
+
+def positions_on_hand(stock_counts: DataFrame, sale_txns: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each counted position's last count up to ``as_of``, with the sales since and those of the last 28 days.
+
+    A count includes its own day's sales. Each transaction counts once. Sales
+    are summed by day before they meet the positions, and one pass over them
+    gives both figures. Positions never counted have no row.
+    """
+    day = F.lit(as_of)
+    counted = (
+        dated_counts(stock_counts)
+        .where(F.col("level").isNotNull() & (F.col("count_date") <= day))
+        .groupBy("product_id", "store_id")
+        .agg(F.max(F.struct("count_date", "level")).alias("last"))
+    )
+    sales = dedupe_sales(sale_txns, ["product_id", "store_id", "sale_date", "quantity_sold"])
+    daily = (
+        sales.withColumn("date", iso_date("sale_date"))
+        .where(F.col("date") <= day)
+        .groupBy("product_id", "store_id", "date")
+        .agg(F.sum("quantity_sold").alias("units"))
+    )
+    units = lambda when: F.coalesce(F.sum(F.when(when, F.col("units"))), F.lit(0)).cast("long")
+    return (
+        counted.join(daily, ["product_id", "store_id"], "left")
+        .groupBy("product_id", "store_id", "last")
+        .agg(
+            units(F.col("date") > F.col("last.count_date")).alias("units_since"),
+            units(F.col("date") > F.date_sub(day, RECENT_DAYS)).alias("recent_units"),
+        )
+        .select(
+            "product_id",
+            "store_id",
+            F.col("last.count_date").alias("last_count_date"),
+            F.col("last.level").alias("counted_level"),
+            "units_since",
+            (F.col("last.level") - F.col("units_since")).alias("estimated_level"),
+            "recent_units",
+        )
+    )
+
+
+def transfer_plan(positions: DataFrame) -> DataFrame:
+    """Move surplus stock between stores until each product's surplus or need is used up.
+
+    A position's target is its ``recent_units``, at least 0. Per product the
+    stores with a surplus queue by its size, those in need by theirs, ties by
+    store, and the first of one queue supplies the first of the other. Running
+    totals turn both queues into intervals on one line. Each stretch between two
+    neighbouring ends lies in one interval of each queue: that is a transfer.
+    """
+    over = F.col("estimated_level") - F.greatest("recent_units", F.lit(0))
+    sides = positions.select("product_id", "store_id", (over > 0).alias("gives"), F.abs(over).alias("size")).where("size > 0")
+    queue = Window.partitionBy("product_id", "gives").orderBy(F.col("size").desc(), "store_id")
+    ends = (
+        sides.withColumn("end", F.sum("size").over(queue.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("product_id", "end")
+        .agg(F.max(F.when(F.col("gives"), F.col("store_id"))).alias("giver"), F.max(F.when(~F.col("gives"), F.col("store_id"))).alias("taker"))
+    )
+    line = Window.partitionBy("product_id").orderBy("end")
+    onwards = line.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return ends.select(
+        "product_id",
+        F.first("giver", ignorenulls=True).over(onwards).alias("from_store_id"),
+        F.first("taker", ignorenulls=True).over(onwards).alias("to_store_id"),
+        (F.col("end") - F.lag("end", 1, 0).over(line)).cast("long").alias("units"),
+    ).where("from_store_id IS NOT NULL AND to_store_id IS NOT NULL")

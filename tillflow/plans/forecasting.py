@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillflow.operators import demand, forecast
+from tillflow.operators import demand, forecast, global_model
 from tillflow.plans.model import RetailModel
 from tillflow.plans.store import stored
 from tillflow.plans.sql_parts import DEMAND_CTES, TRAILING_CTES
+from tillflow.session import materialize
 
 BACKTEST_CUTOFF = dt.date(2024, 12, 1)
 
@@ -61,6 +63,13 @@ def product_demand_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored(tables_dir, forecasts, ("forecasts", "product_demand_forecasts"))
 
 
+def forecast_global_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected daily units after 2024-12-01, by one model trained on all products' history up to that day."""
+    daily = RetailModel.from_folder(spark, tables_dir).daily_demand
+    history = materialize(daily.where(F.col("sale_date") <= F.lit(BACKTEST_CUTOFF)), "demand-history")
+    return stored(tables_dir, global_model.forecast_global_model(history, BACKTEST_CUTOFF), ("forecasts", "global_demand_forecasts"))
+
+
 def forecast_model_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many products each forecasting model served, with their forecast volume.
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillflow.operators import pricing
+from tillflow.operators import price_response, pricing
 from tillflow.plans.model import DEFAULT_AS_OF, RetailModel
 from tillflow.plans.store import stored
 from tillflow.plans.sql_parts import (
@@ -17,9 +20,12 @@ from tillflow.plans.sql_parts import (
     STG_SALES,
     TRAILING_MEAN,
     exact_sum,
+    iso,
     with_ctes,
 )
 
+PRICING_TEST_START = dt.date(2024, 11, 1)
+
 
 def historical_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's all-time mean shelf price over the raw sales feed."""
@@ -58,6 +64,19 @@ def pricing_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.pricing_reason_summary(price_recommendations(spark, tables_dir))
 
 
+def pricing_test_readout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By category, what a pricing test from 2024-11-01 in the stores with even numbers did to net sales."""
+    raw = RetailModel.from_folder(spark, tables_dir).raw
+    return price_response.pricing_test_readout(
+        raw.sale_txns, raw.product_catalog, PRICING_TEST_START, F.col("store_id").rlike("[02468]$")
+    )
+
+
+def price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By product, how daily units respond to the price paid."""
+    return price_response.price_elasticity(RetailModel.from_folder(spark, tables_dir).raw.sale_txns)
+
+
 HISTORICAL_AVG_PRICE_SQL = f"""
 SELECT product_id, {exact_sum('price_per_unit', 2)} / count(price_per_unit) AS historical_avg_price
 FROM sale_txns WHERE product_id IS NOT NULL GROUP BY product_id"""
@@ -133,3 +152,48 @@ SELECT pricing_reason, count(*)::BIGINT AS recommendations,
             THEN 100.0 * (recommended_price - current_price_reference) / current_price_reference END)
          AS avg_change_pct
 FROM recs GROUP BY pricing_reason"""
+
+_PRICED_SALES = f"""
+WITH priced AS (
+  SELECT product_id, store_id, {iso('sale_date')} AS d, quantity_sold,
+         quantity_sold::DOUBLE * price_per_unit * (1 - discount_applied) AS net
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at) AS rn FROM sale_txns) WHERE rn = 1
+)"""
+
+PRICING_TEST_SQL = _PRICED_SALES + f""",
+categories AS (SELECT product_id, max(lower(trim(category))) AS category FROM product_catalog GROUP BY product_id),
+sold AS (
+  SELECT c.category, p.store_id, CASE WHEN d >= DATE '2024-11-01' THEN net ELSE -net END AS net
+  FROM priced p LEFT JOIN categories c ON c.product_id = p.product_id
+  WHERE net IS NOT NULL AND store_id IS NOT NULL AND d BETWEEN DATE '2024-10-04' AND DATE '2024-11-28'
+), stores AS (
+  SELECT DISTINCT store_id, right(store_id, 1) IN ('0', '2', '4', '6', '8') AS treated FROM sale_txns WHERE store_id IS NOT NULL
+), changes AS (
+  SELECT g.category, s.treated, coalesce({exact_sum('sold.net')}, 0) AS change
+  FROM (SELECT DISTINCT category FROM sold) g CROSS JOIN stores s
+  LEFT JOIN sold ON sold.category IS NOT DISTINCT FROM g.category AND sold.store_id = s.store_id
+  GROUP BY g.category, s.store_id, s.treated
+), result AS (
+  SELECT category, count(*) FILTER (treated)::BIGINT AS treated_stores, count(*) FILTER (NOT treated)::BIGINT AS control_stores,
+         avg(change) FILTER (treated) AS treated_change, avg(change) FILTER (NOT treated) AS control_change,
+         sqrt(var_samp(change) FILTER (treated) / count(*) FILTER (treated)
+              + var_samp(change) FILTER (NOT treated) / count(*) FILTER (NOT treated)) AS std_error
+  FROM changes GROUP BY category
+)
+SELECT category, treated_stores, control_stores, treated_change, control_change, treated_change - control_change AS effect,
+       std_error, (treated_change - control_change) / nullif(std_error, 0) AS t_value FROM result"""
+
+PRICE_ELASTICITY_SQL = _PRICED_SALES + f""",
+days AS (
+  SELECT product_id, d, sum(quantity_sold) AS units, {exact_sum('net')} / sum(quantity_sold) AS price
+  FROM priced WHERE product_id IS NOT NULL AND d IS NOT NULL AND quantity_sold > 0 AND net IS NOT NULL GROUP BY ALL
+), lines AS (
+  SELECT product_id, count(*)::BIGINT AS days, min(price) AS min_price, max(price) AS max_price,
+         regr_sxx(ln(units), ln(price)) AS sxx, regr_sxy(ln(units), ln(price)) AS sxy, regr_syy(ln(units), ln(price)) AS syy
+  FROM days WHERE price > 0 GROUP BY product_id
+)
+SELECT product_id, days, min_price, max_price,
+       CASE WHEN max_price >= 1.005::DOUBLE * min_price THEN round(sxy / sxx, 4) END AS elasticity,
+       CASE WHEN max_price >= 1.005::DOUBLE * min_price AND days > 2
+            THEN round(sqrt(greatest(syy - sxy * sxy / sxx, 0) / (days - 2) / sxx), 4) END AS std_error
+FROM lines"""

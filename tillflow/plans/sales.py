@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import demand, sales
+from tillflow.operators import alerts, baskets, demand, sales
 from tillflow.plans.model import RetailModel
-from tillflow.plans.sql_parts import SALES_FACT_CTES, STG_SALES, exact_sum, with_ctes
+from tillflow.plans.sql_parts import SALES_FACT_CTES, STG_SALES, exact_sum, iso, with_ctes
 
 
 def daily_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,6 +64,16 @@ def abc_product_classification(spark: SparkSession, tables_dir: str) -> DataFram
     return sales.abc_classification(sales.product_sales_summary(m.stg_sales))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that known customers buy together, with their lift."""
+    return baskets.products_bought_together(RetailModel.from_folder(spark, tables_dir).raw.sale_txns)
+
+
+def sales_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a store sold far more or less than is usual on that weekday."""
+    return alerts.sales_anomaly_alerts(RetailModel.from_folder(spark, tables_dir).raw.sale_txns)
+
+
 NET = exact_sum("net_sales_amount")
 
 DAILY_SALES_TREND_SQL = SALES_FACT_CTES + f"""
@@ -156,3 +166,37 @@ r AS (
 SELECT product_id, net_sales, run::DOUBLE / total AS cum_share,
        CASE WHEN run - u < 0.8 * total THEN 'A' WHEN run - u < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
 FROM r"""
+
+_ISO_DATE = iso("sale_date")
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH items AS (
+  SELECT DISTINCT customer_id, store_id, {_ISO_DATE} AS d, product_id FROM sale_txns
+  WHERE quantity_sold > 0 AND customer_id IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL
+    AND {_ISO_DATE} IS NOT NULL
+), holding AS (SELECT product_id, count(*) AS n FROM items GROUP BY product_id),
+everything AS (SELECT count(*) AS n FROM (SELECT DISTINCT customer_id, store_id, d FROM items))
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*)::BIGINT AS baskets_together,
+       ha.n::BIGINT AS baskets_a, hb.n::BIGINT AS baskets_b,
+       count(*)::DOUBLE * (SELECT n FROM everything) / (ha.n::DOUBLE * hb.n) AS lift
+FROM items a JOIN items b ON a.customer_id = b.customer_id AND a.store_id = b.store_id AND a.d = b.d AND a.product_id < b.product_id
+JOIN holding ha ON ha.product_id = a.product_id JOIN holding hb ON hb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id, ha.n, hb.n"""
+
+SALES_ANOMALIES_SQL = f"""
+WITH daily AS (
+  SELECT store_id, {_ISO_DATE} AS d, sum(quantity_sold) AS units
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at) AS rn FROM sale_txns)
+  WHERE rn = 1 AND store_id IS NOT NULL AND {_ISO_DATE} IS NOT NULL GROUP BY ALL
+), days AS (SELECT unnest(generate_series((SELECT min(d) FROM daily), (SELECT max(d) FROM daily), INTERVAL 1 DAY))::DATE AS d),
+filled AS (
+  SELECT s.store_id, days.d, coalesce(daily.units, 0)::HUGEINT AS u
+  FROM (SELECT DISTINCT store_id FROM daily) s CROSS JOIN days LEFT JOIN daily ON daily.store_id = s.store_id AND daily.d = days.d
+), judged AS (
+  SELECT a.store_id, a.d, a.u, sum(b.u) AS s, sum(b.u * b.u) AS q
+  FROM filled a JOIN filled b ON b.store_id = a.store_id AND a.d - b.d IN (7, 14, 21, 28, 35, 42, 49, 56)
+  GROUP BY ALL HAVING count(*) = 8
+)
+SELECT store_id, d AS sale_date, u::BIGINT AS units, s::DOUBLE / 8 AS expected, sqrt((8 * q - s * s)::DOUBLE / 56) AS spread,
+       CASE WHEN 8 * u > s THEN 'high' ELSE 'low' END AS kind
+FROM judged WHERE 7 * (8 * u - s) * (8 * u - s) > 72 * (8 * q - s * s)"""

@@ -56,6 +56,18 @@ def days_of_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.days_of_cover(raw.stock_counts, raw.sale_txns)
 
 
+def estimated_stock_on_hand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's stock on 2024-12-31, from its last count and the sales since."""
+    raw = RetailModel.from_folder(spark, tables_dir).raw
+    return stock.positions_on_hand(raw.stock_counts, raw.sale_txns, DEFAULT_AS_OF).drop("recent_units")
+
+
+def store_transfer_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units to move between stores so that surplus on 2024-12-31 covers four weeks' sales elsewhere."""
+    raw = RetailModel.from_folder(spark, tables_dir).raw
+    return stock.transfer_plan(stock.positions_on_hand(raw.stock_counts, raw.sale_txns, DEFAULT_AS_OF))
+
+
 _COUNTS = f"""
 counts AS (
   SELECT DISTINCT product_id, store_id, current_stock_level AS level, {iso('last_updated')} AS count_date
@@ -159,3 +171,20 @@ SELECT p.product_id, p.store_id, p.current_stock_level, coalesce(r.units, 0)::BI
        CASE WHEN p.current_stock_level IS NOT NULL AND coalesce(r.units, 0) > 0
             THEN p.current_stock_level / (coalesce(r.units, 0) / 28.0) END AS days_of_cover
 FROM pos p LEFT JOIN recent r ON r.product_id = p.product_id AND r.store_id = p.store_id"""
+
+ESTIMATED_STOCK_SQL = f"""
+WITH counted AS (
+  SELECT DISTINCT product_id, store_id, {iso('last_updated')} AS d, current_stock_level AS level
+  FROM stock_counts WHERE current_stock_level IS NOT NULL AND {iso('last_updated')} <= DATE '2024-12-31'
+), last AS (
+  SELECT * FROM counted QUALIFY d = max(d) OVER (PARTITION BY product_id, store_id)
+), sales AS (
+  SELECT product_id, store_id, {iso('sale_date')} AS sale_date, quantity_sold
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at) AS rn FROM sale_txns) WHERE rn = 1
+)
+SELECT l.product_id, l.store_id, l.d AS last_count_date, l.level AS counted_level,
+       coalesce(sum(s.quantity_sold), 0)::BIGINT AS units_since,
+       l.level - coalesce(sum(s.quantity_sold), 0)::BIGINT AS estimated_level
+FROM last l LEFT JOIN sales s ON s.product_id = l.product_id AND s.store_id = l.store_id
+  AND s.sale_date > l.d AND s.sale_date <= DATE '2024-12-31'
+GROUP BY l.product_id, l.store_id, l.d, l.level"""
