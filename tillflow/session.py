@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -66,6 +68,24 @@ def build_session(
     return builder.getOrCreate()
 
 
+_shipped: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once for each Spark application.
+
+    Jobs whose Python functions run there need it, unless it is installed on
+    every machine.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in _shipped:
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="tillflow-library-"), "tillflow")
+        parent, name = os.path.split(package)
+        spark.sparkContext.addPyFile(shutil.make_archive(archive, "zip", parent, name))
+        _shipped.add(application)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
