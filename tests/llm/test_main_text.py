@@ -42,6 +42,20 @@ def test_all_parts_of_an_article_are_kept():
     assert main_text(PAGE % f"<article>{long}</article><article><p>Second part.</p></article>") == f"{story} Second part."
 
 
+def test_comments_teasers_and_link_lists_go():
+    comment = "<article class='comment'><p>Nice one, I liked it a lot</p></article>"
+    assert main_text(PAGE % f"<article>{STORY}{comment}</article>") == TEXT
+    assert main_text(PAGE % f"<article>{STORY}</article>{comment}<article class='user-comment'>Me too</article>") == TEXT
+    assert main_text(PAGE % f"<article class='post comments-open'>{STORY}</article>") == TEXT
+    teaser = "<article><h3><a href='/b'>Another page</a></h3><p>Read on there</p></article>"
+    assert main_text(PAGE % f"<article>{STORY}</article>{teaser}{teaser}") == TEXT
+    assert main_text(PAGE % f"<article><h1><a href='/a'>Own title</a></h1>{STORY}</article>") == f"Own title {TEXT}"
+    links = "".join(f"<li><a href='/{i}'>Section {i}</a></li>" for i in range(4))
+    assert main_text(PAGE % f"<main><ul>{links}</ul>{STORY}</main>") == TEXT
+    cited = "".join(f"<li>Someone wrote about this at length in <a href='/{i}'>paper {i}</a></li>" for i in range(4))
+    assert "paper 3" in main_text(PAGE % f"<article>{STORY}<ol>{cited}</ol></article>")
+
+
 def test_whole_long_article_is_kept():
     parts = [f"Part {i} " + "word " * (i % 7) for i in range(3000)]
     html = PAGE % ("<article>" + "".join(f"<p>{p}</p>" for p in parts) + "</article>")

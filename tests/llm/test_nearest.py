@@ -33,7 +33,8 @@ def test_recall_against_all_pairs(spark):
 
 def test_few_and_no_candidates(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], 1), (20, [0.0, 2.0], 1), (3, [3.0, 1.0], 1)], SCHEMA)
-    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()}
+    longer = spark.createDataFrame([(40, [1.0, 1.0, 1.0], 1)], SCHEMA)  # takes no part
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest_neighbours(table.union(longer), F.col("vec_id") % 20 == 0).collect()}
     assert found == {(0, 1): (3, 3.0), (0, 2): (20, 0.0), (20, 1): (3, 2.0), (20, 2): (0, 0.0)}
     assert nearest_neighbours(table.where("false"), F.lit(True)).count() == 0
 

@@ -30,6 +30,19 @@ def test_passages_stay_once(spark):
             assert len(r.text) + len(cut) == len(before)
 
 
+def test_other_columns_may_have_any_name(spark):
+    rng = random.Random(13)
+    line = sentence(rng, 60)
+    docs = documents(spark, [(1, line, "a"), (2, line, "a")])
+    for name in ("_key", "_known", "_cut", "_row", "_removed", "a.b"):
+        docs = docs.withColumn(name, F.lit(7))
+    for clean in (remove_repeated_passages, remove_repeated_lines):
+        found = clean(docs)
+        assert found.columns[:-1] == docs.columns
+        rows = sorted(found.collect(), key=lambda r: r.doc_id)
+        assert [r.text for r in rows] == [line, ""] and all(set(r[5:-1]) == {7} for r in rows)
+
+
 def test_lines_stay_once(spark):
     rng = random.Random(12)
     own = [sentence(rng, 30) for _ in range(12)]

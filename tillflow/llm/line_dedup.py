@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.graph import connected_components
-from tillflow.llm.words import UNSPACED
+from tillflow.llm.words import UNSPACED, unused
 from tillflow.session import materialize
 
 _BITS = 60
@@ -113,6 +113,7 @@ def remove_repeated_lines(
     and keep the same lines. Documents without a key come first.
     """
     row = F.xxhash64(F.col(key), F.col(text))
+    own_row, gone = (unused(name, docs.columns) for name in ("_row", "_removed"))
     texts = docs.select(F.col(key).cast("long").alias("key"), row.alias("row"), F.col(text).alias("text"))
     words = F.col("words")
     lines = (
@@ -177,14 +178,14 @@ def remove_repeated_lines(
     removed = (
         lines.join(repeated, "line")
         .where("place != kept")
-        .groupBy(F.col("place.row").alias("_row"))
-        .agg(F.collect_set("place.at").alias("_removed"))
+        .groupBy(F.col("place.row").alias(own_row))
+        .agg(F.collect_set("place.at").alias(gone))
     )
-    left = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("_removed", i))
-    cleaned = F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
-    columns = [cleaned.alias(c) if c == text else F.col(c) for c in docs.columns if c != out]
+    left = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains(gone, i))
+    cleaned = F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
+    columns = [cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != out]
     return (
-        docs.withColumn("_row", row)
-        .join(removed, "_row", "left")
-        .select(*columns, F.coalesce(F.size("_removed"), F.lit(0)).alias(out))
+        docs.withColumn(own_row, row)
+        .join(removed, own_row, "left")
+        .select(*columns, F.coalesce(F.size(gone), F.lit(0)).alias(out))
     )

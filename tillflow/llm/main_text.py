@@ -8,7 +8,8 @@ all article elements or, on pages without one, the smallest block that holds
 all of these lines. All lines of the region are
 returned, short ones too. Parts that are never the article (menus, headers and
 footers of the page, sidebars, notices, adverts, forms, reader comments) are
-left out by their tags, roles and class names.
+left out by their tags, roles and class names, lists of links by their share of
+linked text, and articles that only announce other pages by their linked titles.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ ASIDE_NAMES = frozenset(
 )
 # Class names that only mark parts around the article when they stand outside of it.
 OUTER_NAMES = frozenset("header masthead banner".split())
+# Words that class names of such parts add to those above. Classes of whole articles can
+# name their comments, as in comments-open, so there no other word may stand beside them.
+PART_NAMES = frozenset("article block body box card entry item list post story teaser text user".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Only these elements are judged by their ids inside an article, where ids of others come from headings.
 BOXES = frozenset("div ul ol".split())
@@ -54,6 +58,9 @@ BESIDE = frozenset("has with no without is".split())
 ARTICLE = frozenset(["article", "main"])
 # Elements that hold a single line of text, so never a whole article.
 ONE_LINE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr tbody ul ol dl pre blockquote figcaption".split())
+# Elements that may hold nothing but links to other pages.
+LINK_LISTS = frozenset("ul ol div section article table dl".split())
+LEAST_LINKS, LINKED_SHARE = 3, 0.8
 # An open element of the left kind ends where one of the right begins.
 _PARAGRAPH_ENDS = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
@@ -71,12 +78,15 @@ class Element:
     parent: int
     aside: bool
     hidden: bool
+    linked: bool = False
 
 
 @dataclass
 class Line:
     element: int
     tags: int
+    links: int = 0
+    linked: int = 0  # characters that are part of links
     text: list[str] = field(default_factory=list)
 
 
@@ -112,10 +122,17 @@ class PageLines(HTMLParser):
                 del self.open[depth - 1 :]
         above = self.elements[self.open[-1]]
         self.elements.append(
-            Element(tag, self.open[-1], above.aside or self._is_aside(tag, attrs), above.hidden or tag in HIDDEN)
+            Element(
+                tag,
+                self.open[-1],
+                above.aside or self._is_aside(tag, attrs),
+                above.hidden or tag in HIDDEN,
+                above.linked or tag == "a" and any(name == "href" for name, _ in attrs),
+            )
         )
         self.open.append(len(self.elements) - 1)
         self._tag(tag)
+        self.lines[-1].links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -133,8 +150,11 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_head()
-        if not self.elements[self.open[-1]].hidden:
+        own = self.elements[self.open[-1]]
+        if not own.hidden:
             self.lines[-1].text.append(data)
+            if own.linked:
+                self.lines[-1].linked += len(data.strip())
 
     def _end_head(self) -> None:
         """Close a head whose end tag was left out."""
@@ -150,7 +170,9 @@ class PageLines(HTMLParser):
     def _is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ASIDE or tag == "header" and not self._in_article():
             return True
-        if tag in ARTICLE or tag in ("html", "body"):
+        if tag == "article":
+            return self._is_part(dict(attrs))
+        if tag == "main" or tag in ("html", "body"):
             return False
         classes = (dict(attrs).get("class") or "").split()
         by_id = tag not in HEADINGS and (not self._in_article() or tag in BOXES and "section" not in classes)
@@ -165,6 +187,12 @@ class PageLines(HTMLParser):
                         return True
         return False
 
+    @staticmethod
+    def _is_part(attrs: dict[str, str | None]) -> bool:
+        """Whether an article element is a comment, an advert or the like, and not the page's article."""
+        names = [{w.lower() for w in _NAME.findall(own)} for own in (attrs.get("class") or "").split()]
+        return attrs.get("role") in ASIDE_ROLES or any(n & ASIDE_NAMES and n <= ASIDE_NAMES | PART_NAMES for n in names)
+
     def _in_article(self) -> bool:
         return any(self.elements[i].tag in ARTICLE for i in self.open)
 
@@ -218,10 +246,40 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
         marked[elements[i].parent] += marked[i]
     for tag in ("article", "main"):
         if regions := {i for i, e in enumerate(elements) if e.tag == tag and inside[i]}:
+            regions = regions - _announced(elements, lines) or regions
             break
     else:
         regions = {max(i for i, e in enumerate(elements) if marked[i] == marked[0] and e.tag not in ONE_LINE | INLINE)}
-    return " ".join(t for x, t in lines if _within(elements, x.element, regions))
+    kept = [(x, t) for x, t in lines if _within(elements, x.element, regions)]
+    lists = _link_lists(elements, kept) - regions
+    return " ".join(t for x, t in kept if not _within(elements, x.element, lists))
+
+
+def _announced(elements: list[Element], lines: list[tuple[Line, str]]) -> set[int]:
+    """Articles whose title is a link, where the page has others: they announce other pages."""
+    titles: dict[int, bool] = {}
+    for x, text in lines:
+        at = x.element
+        while at > 0 and elements[at].tag in INLINE:
+            at = elements[at].parent
+        if elements[at].tag in HEADINGS:
+            while at > 0 and elements[at].tag != "article":
+                at = elements[at].parent
+            titles.setdefault(at, x.linked >= LINKED_SHARE * len(text))
+    return {i for i, linked in titles.items() if linked} if False in titles.values() else set()
+
+
+def _link_lists(elements: list[Element], lines: list[tuple[Line, str]]) -> set[int]:
+    """Blocks of several links with next to no other text."""
+    links, linked, size = ([0] * len(elements) for _ in range(3))
+    for x, text in lines:
+        links[x.element] += x.links
+        linked[x.element] += x.linked
+        size[x.element] += len(text)
+    for i in range(len(elements) - 1, 0, -1):
+        for sums in (links, linked, size):
+            sums[elements[i].parent] += sums[i]
+    return {i for i, e in enumerate(elements) if e.tag in LINK_LISTS and links[i] >= LEAST_LINKS and linked[i] >= LINKED_SHARE * size[i]}
 
 
 def _within(elements: list[Element], element: int, regions: set[int]) -> bool:

@@ -191,7 +191,7 @@ def nearest_neighbours(
     at least ``certainty``; ``projections`` is even. With up to ``k`` candidates
     all of them are returned. Rows take no part if their key or vector is null,
     if the vector is zero or has null or non-finite components, or if it has
-    fewer components than the longest.
+    another number of components than most.
 
     The top of the tree is cut by at most ``sample_rows`` vectors. A part with
     more than ``part_rows`` vectors, such as very many copies of one, is dealt
@@ -202,9 +202,9 @@ def nearest_neighbours(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("vector"), is_query.alias("is_query")
     ).where(F.col("id").isNotNull() & _usable(F.col("vector")))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows, size, longest = usable.agg(F.count("*"), F.max(F.size("vector")), F.max(squares)).first()
-    size = size or 1
+    size = usable.agg(F.mode(F.size("vector"), True)).first()[0] or 1
     usable = usable.where(F.size("vector") == size)
+    rows, longest = usable.agg(F.count("*"), F.max(squares)).first()
     space = Space(np.random.default_rng(seed).standard_normal((size + 1, projections)), (longest or 0.0) * (1 + 1e-12))
     sample = usable.select("vector").orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
     depth = max(0, math.ceil(math.log2(max(1, rows) / part_rows)))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.llm.words import PIECE_BYTES, UNSPACED, cut_rows, span_hashes, text_buffers
+from tillflow.llm.words import PIECE_BYTES, UNSPACED, cut_rows, span_hashes, text_buffers, unused
 from tillflow.session import materialize, scratch_dir
 from tillflow.sources import fs
 
@@ -173,6 +173,7 @@ def remove_repeated_passages(
     its own text is cut.
     """
     spark = docs.sparkSession
+    same_key, known_chunks, result = (unused(name, docs.columns) for name in ("_key", "_known", "_cut"))
     path = scratch_dir(spark, "chunks")
     docs.where(F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("key"), _digests(F.col(text)).alias("digests")
@@ -182,13 +183,13 @@ def remove_repeated_passages(
     known = materialize(
         chunks.join(repeated.select("digest", "first"), "digest")
         .where("key != first")
-        .groupBy(F.col("key").alias("_key"))
-        .agg(F.collect_set("digest").alias("_known")),
+        .groupBy(F.col("key").alias(same_key))
+        .agg(F.collect_set("digest").alias(known_chunks)),
         "known-chunks",
     )
     fs.delete(spark, path)  # the largest intermediate table
     cut = F.arrow_udf(_without_repeats(least_words), _CLEANED)
     # What is known grows with the corpus, so it is never sent whole to each executor.
-    cleaned = docs.join(known.hint("merge"), F.col(key) == F.col("_key"), "left").withColumn("_cut", cut(F.col(text), F.col("_known")))
-    columns = [F.col("_cut.text").alias(c) if c == text else F.col(c) for c in docs.columns if c != out]
-    return cleaned.select(*columns, F.struct("_cut.spans", "_cut.words").alias(out))
+    cleaned = docs.join(known.hint("merge"), docs[key] == known[same_key], "left").withColumn(result, cut(docs[text], known[known_chunks]))
+    columns = [F.col(result)["text"].alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != out]
+    return cleaned.select(*columns, F.struct(F.col(result)["spans"].alias("spans"), F.col(result)["words"].alias("words")).alias(out))

@@ -59,6 +59,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, longer by underscores if a table has a column of that name in any case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 @dataclass
 class Piece:
     """Some neighbouring rows of a text column, their bytes and their words."""
