@@ -18,17 +18,16 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.decontaminate import find_benchmark_items
 from tillflow.llm.jaccard_join import similar_documents
-from tillflow.llm.jobs import END_ID, GOOD_SCORE, TOKENIZER
+from tillflow.llm.jobs import END_ID, GOOD_SCORE, TOKENIZER, read_table
 from tillflow.llm.mixing import mix_sources, take_copies
 from tillflow.llm.quality import fit_quality_model, quality_score
 from tillflow.llm.token_files import read_token_files, write_token_files
 from tillflow.session import materialize, scratch_dir
-from tillflow.sources.tables import read_raw
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the quality classifier doesn't reject."""
-    model = fit_quality_model(docs, read_raw(spark, folder, "labels"))
+    model = fit_quality_model(docs, read_table(spark, folder, "labels"))
     return docs.where(quality_score(model, F.col("text")) >= GOOD_SCORE)
 
 
@@ -45,7 +44,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten neighbouring words of a benchmark item."""
-    found = find_benchmark_items(docs, read_raw(spark, folder, "benchmark"), out="_leaks")
+    found = find_benchmark_items(docs, read_table(spark, folder, "benchmark"), out="_leaks")
     return found.where(F.size("_leaks.spans") == 0).drop("_leaks")
 
 
@@ -72,7 +71,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``; each stage's result is written before the next one reads it."""
-    docs = read_raw(spark, folder, "documents")
+    docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs
