@@ -16,12 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.session import materialize
 
-_ROWS_OUT = 10_000
 _CELLS = 1 << 20  # of a block of terms by sources that is compared at once
 
 # Bytes of terms, with A-Z in lower case; all others become spaces. Bytes from
@@ -40,10 +40,6 @@ _STRIPE = pa.schema(
 _STRIPE_DDL = "lang string, term binary, docs long, sources array<string>, counts array<long>"
 
 
-def _stripe_rows(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _STRIPE)], schema=_STRIPE)
-
-
 def fold_documents(batches: Iterator[pa.RecordBatch], most_entries: int) -> Iterator[pa.RecordBatch]:
     """Stripes of the documents in ``batches`` of lang, source and text.
 
@@ -71,38 +67,65 @@ def fold_documents(batches: Iterator[pa.RecordBatch], most_entries: int) -> Iter
 
 def _spill(docs: dict[str, Counter], sources: dict[str, dict[str, Counter]]) -> Iterator[pa.RecordBatch]:
     for lang, by_source in sources.items():
-        yield _stripe_rows([(lang, None, 0, list(by_source), [0] * len(by_source))])
-        terms = list(docs[lang].items())
-        for at in range(0, len(terms), _ROWS_OUT):
-            rows = []
-            for term, n in terms[at : at + _ROWS_OUT]:
-                held = [(source, counts[term]) for source, counts in by_source.items() if term in counts]
-                rows.append((lang, term, n, [h[0] for h in held], [h[1] for h in held]))
-            yield _stripe_rows(rows)
+        terms = docs[lang]
+        number = dict(zip(terms, range(len(terms)))).__getitem__
+        of_term = [np.fromiter(map(number, counts), np.int64, len(counts)) for counts in by_source.values()]
+        of_source = np.repeat(np.arange(len(by_source)), [len(t) for t in of_term])
+        counts = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for c in by_source.values()])
+        names, nothing = pa.array(by_source, pa.string()), np.zeros(len(by_source), np.int64)
+        yield _stripes(pa.array([lang]), pa.array([None], pa.binary()), nothing[:1], nothing, names, np.arange(len(names)), nothing)
+        langs = pa.array([lang], pa.string()).take(pa.array(np.zeros(len(terms), np.int64)))
+        totals = np.fromiter(terms.values(), np.int64, len(terms))
+        yield _stripes(langs, pa.array(terms, pa.binary()), totals, np.concatenate(of_term), names, of_source, counts)
+
+
+def _stripes(
+    langs: pa.Array, terms: pa.Array, docs: np.ndarray, of_term: np.ndarray, names: pa.Array, of_source: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """Stripes from counts in any order, each with the numbers of its term and of its source; equal ones are added up."""
+    cell = of_term * len(names) + of_source
+    order = np.argsort(cell, kind="stable")
+    cell = cell[order]
+    first = np.flatnonzero(np.diff(cell, prepend=-1))
+    summed = np.add.reduceat(counts[order], first) if len(first) else counts
+    of_term, of_source = np.divmod(cell[first], max(1, len(names)))
+    bounds = pa.array(np.searchsorted(of_term, np.arange(len(terms) + 1)), pa.int32())
+    lists = [pa.ListArray.from_arrays(bounds, values) for values in (names.take(pa.array(of_source)), pa.array(summed))]
+    return pa.RecordBatch.from_arrays([langs, terms, pa.array(docs), *lists], schema=_STRIPE)
 
 
 def merge_stripes(batches: Iterator[pa.RecordBatch], least_docs: int) -> Iterator[pa.RecordBatch]:
     """Merge stripes that come sorted by lang and term; keep terms of at least ``least_docs`` documents."""
-    key, n, merged, out = None, 0, Counter(), []
 
-    def done() -> None:
-        if key is not None and (key[1] is None or n >= least_docs):
-            out.append((*key, n, list(merged), list(merged.values())))
+    def frequent(stripes: pa.RecordBatch) -> pa.RecordBatch:
+        return stripes.filter(pc.or_(stripes["term"].is_null(), pc.greater_equal(stripes["docs"], least_docs)))
 
+    last = None  # more of its term may come
     for batch in batches:
-        for lang, term, docs, sources, counts in zip(*(c.to_pylist() for c in batch.columns)):
-            if (lang, term) != key:
-                done()
-                key, n, merged = (lang, term), 0, Counter()
-            n += docs
-            for source, count in zip(sources, counts):
-                merged[source] += count
-        if len(out) >= _ROWS_OUT:
-            yield _stripe_rows(out)
-            out.clear()
-    done()
-    if out:
-        yield _stripe_rows(out)
+        if len(batch):
+            merged = _merge_neighbours(pa.concat_batches([last, batch]) if last else batch)
+            yield frequent(merged[:-1])
+            last = merged[-1:]
+    if last:
+        yield frequent(last)
+
+
+def _merge_neighbours(rows: pa.RecordBatch) -> pa.RecordBatch:
+    langs, terms = rows["lang"], rows["term"].fill_null(b"")
+    new = np.ones(len(rows), bool)
+    new[1:] = pc.or_(pc.not_equal(langs[1:], langs[:-1]), pc.not_equal(terms[1:], terms[:-1])).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(new)
+    names = rows["sources"].flatten().dictionary_encode()
+    of_term = np.repeat(np.cumsum(new) - 1, rows["sources"].value_lengths().to_numpy())
+    return _stripes(
+        langs.take(pa.array(starts)),
+        rows["term"].take(pa.array(starts)),
+        np.add.reduceat(rows["docs"].to_numpy(), starts),
+        of_term,
+        names.dictionary,
+        names.indices.to_numpy(),
+        rows["counts"].flatten().to_numpy(),
+    )
 
 
 def billionths(counts: np.ndarray, total: np.ndarray | int, terms: int) -> np.ndarray:
@@ -192,10 +215,14 @@ def audit_sources(
     groups = totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("groups"))
     groups = groups.join(stripes.groupBy("lang").agg(F.count("term").alias("terms")), "lang")
 
+    # A language may hold most terms, so its groups are copied to each part of them.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     by_source = F.map_from_arrays("sources", "counts")
     aligned = (
         stripes.where("term IS NOT NULL")
-        .join(groups, "lang")
+        .withColumn("part", F.pmod(F.xxhash64("term"), F.lit(parts)).cast("int"))
+        .join(copies, ["lang", "part"])
         .select(
             "lang",
             "term",
