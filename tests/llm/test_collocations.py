@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tillflow.llm import jobs
+from tillflow.llm import collocations, jobs
 from tillflow.llm.collocations import _score, find_collocations
 from tillflow.llm.counting_filter import Filter, join_ids, merge, pack, split_ids, unpack
 
@@ -77,6 +77,16 @@ def test_score_is_exact_beyond_64_bits(spark):
     assert all(r.score == 10**6 * r.a * r.a // (r.l * r.r) for r in found)
 
 
+def test_counts_phrases_across_cuts(monkeypatch):
+    rng = np.random.default_rng(1)
+    codes = (rng.integers(0, 4, 500).astype("<u4") << 1) | (rng.random(500) < 0.1)
+    ids = np.array([0, 1, 2, 3], np.uint64)
+    whole = merge(list(collocations.count_phrases(codes.tobytes(), ids, 2)))
+    monkeypatch.setattr(collocations, "_WORDS_AT_A_TIME", 7)
+    parts = merge(list(collocations.count_phrases(codes.tobytes(), ids, 2)))
+    assert whole.counts.tolist() == parts.counts.tolist() and whole.remainders.tolist() == parts.remainders.tolist()
+
+
 @pytest.mark.parametrize("most_entries", [50, 6_000_000])
 def test_equals_the_definition(spark, most_entries):
     rows = _rows(random.Random(3))

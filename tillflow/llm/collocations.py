@@ -24,6 +24,7 @@ from tillflow.session import materialize
 
 _ROW_BITS = 33  # as in monotonically_increasing_id, the partition is above the row number
 _BLOCK_BYTES = 16 << 20
+_WORDS_AT_A_TIME = 1 << 19
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -70,17 +71,19 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     number += 1
 
 
-def count_phrases(coded: bytes, ids: np.ndarray, bits: int) -> Filter:
-    """Count the runs of two and three words of a block; ``ids`` are its words' ids, 0 for words left out."""
+def count_phrases(coded: bytes, ids: np.ndarray, bits: int) -> Iterator[Filter]:
+    """Count the runs of two and three words of a block, some at a time; ``ids`` are its words' ids, 0 for words left out."""
     codes = np.frombuffer(coded, "<u4")
-    word = ids[codes >> 1]
-    joined = (word[:-1] > 0) & (word[1:] > 0) & (codes[1:] & 1 == 0)
-    two = np.flatnonzero(joined)
-    three = np.flatnonzero(joined[:-1] & joined[1:])
-    first = np.concatenate([np.zeros(len(two), np.uint64), word[three]])
-    second, third = (np.concatenate([word[two + i], word[three + i + 1]]) for i in (0, 1))
-    quotients, remainders = split_ids(first, second, third, bits)
-    return merge([Filter(quotients, remainders, np.ones(len(quotients), np.int64))])
+    for at in range(0, len(codes), _WORDS_AT_A_TIME):
+        some = codes[at : at + _WORDS_AT_A_TIME + 2]  # the next ones begin with the last two
+        word = ids[some >> 1]
+        joined = (word[:-1] > 0) & (word[1:] > 0) & (some[1:] & 1 == 0)
+        two = np.flatnonzero(joined[:_WORDS_AT_A_TIME])
+        three = np.flatnonzero(joined[:-1] & joined[1:])
+        first = np.concatenate([np.zeros(len(two), np.uint64), word[three]])
+        second, third = (np.concatenate([word[two + i], word[three + i + 1]]) for i in (0, 1))
+        quotients, remainders = split_ids(first, second, third, bits)
+        yield merge([Filter(quotients, remainders, np.ones(len(quotients), np.int64))])
 
 
 def phrase_counts(blocks: DataFrame, vocabulary: DataFrame, words: int, least: int, most_entries: int) -> DataFrame:
@@ -100,11 +103,12 @@ def phrase_counts(blocks: DataFrame, vocabulary: DataFrame, words: int, least: i
                 places = batch.column(1)[row].values
                 id_of = np.zeros(batch.column(2)[row].as_py(), np.uint64)
                 id_of[places.field(0).to_numpy()] = places.field(1).to_numpy()
-                held.append(count_phrases(batch.column(0)[row].as_py(), id_of, bits))
-                if sum(map(len, held)) >= most_entries:
-                    held = [merge(held)]
-                    if len(held[0]) >= most_entries // 2:
-                        yield from sliced(held.pop())
+                for some in count_phrases(batch.column(0)[row].as_py(), id_of, bits):
+                    held.append(some)
+                    if sum(map(len, held)) >= most_entries:
+                        held = [merge(held)]
+                        if len(held[0]) >= most_entries // 2:
+                            yield from sliced(held.pop())
         if held:
             yield from sliced(merge(held))
 
@@ -163,7 +167,7 @@ def find_collocations(
     top: int = 2000,
     text: str = "text",
     lang: str = "lang",
-    most_entries: int = 6_000_000,
+    most_entries: int = 3_000_000,
 ) -> DataFrame:
     """The ``top`` phrases of two or three words of each language that hold together best.
 
