@@ -190,7 +190,7 @@ def _region_links(percent: int, width: int):
 
 
 def similar_documents(
-    docs: DataFrame, width: int = 3, percent: int = 90, text: str = "text", key: str = "doc_id", region_shingles: int = 4_000_000
+    docs: DataFrame, width: int = 3, percent: int = 90, text: str = "text", key: str = "doc_id", region_shingles: int = 2_000_000
 ) -> DataFrame:
     """Groups of documents that links connect: ``id``, ``n_shingles`` and ``component``.
 
