@@ -25,6 +25,7 @@ from tillflow.session import materialize
 _ROW_BITS = 33  # as in monotonically_increasing_id, the partition is above the row number
 _BLOCK_BYTES = 16 << 20
 _WORDS_AT_A_TIME = 1 << 19
+_RANKED_PARTS = 200
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -236,6 +237,10 @@ def find_collocations(
         F.col("f2").alias("r"),
         _score(F.col("count"), F.col("f1"), F.col("f2")).alias("score"),
     )
-    best = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
-    ranked = long_phrases.unionByName(short_phrases).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
+    # The best of each part of a language first, so that no task sorts all of its phrases.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(_RANKED_PARTS))
+    best_of_part = F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))
+    ranked = long_phrases.unionByName(short_phrases).withColumn("rank", best_of_part).where(F.col("rank") <= top)
+    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
