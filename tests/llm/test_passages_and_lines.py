@@ -2,10 +2,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from rows import documents, sentence
 
-from tillflow.llm.line_dedup import normalised, remove_repeated_lines, simhash
+from tillflow.llm.edits import within_edits
+from tillflow.llm.line_dedup import normalised, remove_repeated_lines
+from tillflow.llm.line_prints import line_prints, simhashes
 from tillflow.llm.passage_dedup import remove_repeated_passages
 
 
@@ -87,13 +91,37 @@ def test_scripts_without_spaces(spark):
     assert {r.doc_id: r.removed_lines for r in remove_repeated_lines(table).collect()} == {0: 0, 1: 2}
 
 
-def test_simhash_is_the_majority_of_word_bits(spark):
-    rng = random.Random(13)
-    lines = [sentence(rng, n) for n in (1, 2, 9, 100, 255, 256, 700)]
-    table = spark.createDataFrame([(t,) for t in lines], "line string").withColumn("words", F.split("line", " "))
-    for r in table.select(simhash(F.col("words")).alias("bits"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")).collect():
-        votes = [sum(h >> b & 1 for h in r.hashes) for b in range(60)]
-        assert r.bits == sum(1 << b for b, v in enumerate(votes) if v > len(r.hashes) // 2)
+def test_simhash_is_the_majority_of_word_bits():
+    rng = np.random.default_rng(13)
+    sizes = np.array([1, 2, 9, 100, 255, 256, 700])
+    hashes = rng.integers(0, 1 << 64, sizes.sum(), dtype=np.uint64)
+    found = simhashes(hashes, np.cumsum(sizes) - sizes)
+    for bits, own in zip(found.tolist(), np.split(hashes, np.cumsum(sizes)[:-1])):
+        votes = [sum(h >> b & 1 for h in own.tolist()) for b in range(64)]
+        assert bits == sum(1 << b for b, v in enumerate(votes) if v > len(own) // 2)
+
+
+def test_line_lengths_are_those_of_their_normalised_forms(spark):
+    texts = ["One, two -- three\u2014four (5) \u00c9cole", "  a b\n\nc! ", "\u5929\u5730 \u7384 x\u9ec4y", "", None, "12\n\u20ac"]
+    table = documents(spark, [(i, t, "a") for i, t in enumerate(texts)])
+    forms = table.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select("doc_id", normalised(F.col("line")).alias("form"))
+    wanted = sorted((r.doc_id, len(r.form)) for r in forms.collect() if r.form)
+    found = line_prints(pa.array(texts), 1).to_pylist()
+    assert wanted == sorted((i, line["size"]) for i, lines in enumerate(found) for line in lines or [])
+
+
+def test_edit_distance_against_the_full_table():
+    rng = random.Random(16)
+    for _ in range(400):
+        a = "".join(rng.choices("ab\u00e9 ", k=rng.randint(0, 90)))
+        b = "".join(c for c in a if rng.random() > 0.1) if rng.random() < 0.6 else "".join(rng.choices("ab ", k=rng.randint(0, 90)))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+        for most in {0, max(0, row[-1] - 1), row[-1], row[-1] + 1}:
+            assert within_edits(a, b, most) == (row[-1] <= most)
 
 
 def test_empty_tables(spark):

@@ -7,29 +7,25 @@ line also gets a SimHash: a number whose bits are votes of its words' hashes.
 Similar lines differ in few bits, which rules out most lines that only share a
 passage. The edit similarity of the others decides. Of each group that such links
 connect, one line stays.
-
-Only DataFrame operations run here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillflow.llm.edits import within_edits
 from tillflow.llm.graph import connected_components
-from tillflow.llm.words import UNSPACED, unused
-from tillflow.session import materialize
+from tillflow.llm.line_prints import LINES, line_prints
+from tillflow.llm.words import unused
+from tillflow.session import materialize, scratch_dir, shuffles_removed
+from tillflow.sources import fs
 
-_BITS = 60
-# Lines with an edit similarity of 0.8 differ in 5 bits mostly and rarely in more than 13.
+# Of 64 bits, lines with an edit similarity of 0.8 differ in 5 mostly and rarely in more than 13.
 _FAR_BITS = 20
-# Lines of up to so many words keep all runs, also those that leave a word out.
-_FEW_WORDS, _RUNS, _SHARED_RUNS = 16, 8, 2
-# A line's votes are counted side by side in 64-bit numbers. Counters of 10 bits
-# do for lines of up to 255 words, those of 30 bits for all others.
-_SHORT_LINE, _SHORT, _LONG = 255, 10, 30
+_SHARED_RUNS = 2
 
 
 def normalised(line: Column) -> Column:
@@ -37,52 +33,13 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
 
 
-def line_words(line: Column) -> Column:
-    """The words of a normalised line; in scripts without spaces each letter is one."""
-    apart = F.trim(F.regexp_replace(line, f"([{UNSPACED}])", " $1 "))
-    return F.when(line.rlike(f"[{UNSPACED}]"), F.split(apart, " +")).otherwise(F.split(line, " "))
-
-
-def _once(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then`` of a value that is computed once, however often ``then`` uses it."""
-    return F.transform(F.array(value), then)[0]
-
-
-def _votes(hashes: Column, width: int) -> Column:
-    """Bits that more than half of the hashes have, counted in fields of ``width`` bits."""
-    fields = sum(1 << at for at in range(0, _BITS, width))
-    half = 1 << (width - 2)
-    # Adding this to a count reaches ``half`` just when it is a majority.
-    lift = (F.lit(half - 1) - F.floor(F.size(hashes) / 2)) * F.lit(fields)
-    out = zero = F.lit(0).cast("long")
-    for bit in range(width):
-        count = F.aggregate(hashes, zero, lambda n, h: n + F.shiftright(h, bit).bitwiseAND(F.lit(fields)))
-        won = F.shiftright(count + lift, width - 2).bitwiseAND(F.lit(fields))
-        out = out.bitwiseOR(F.shiftleft(won, bit))
-    return out
-
+def _prints(least_words: int):
+    """A column function that gives the fingerprints of each text's lines."""
 
-def simhash(words: Column) -> Column:
-    """A 60-bit SimHash of an array of words; 0 for an empty one."""
-    return _once(
-        F.transform(words, lambda w: F.xxhash64(w)),
-        lambda hashes: F.when(F.size(hashes) <= _SHORT_LINE, _votes(hashes, _SHORT)).otherwise(_votes(hashes, _LONG)),
-    )
-
-
-def _runs(words: Column) -> Column:
-    """Hashes of the runs of three words by which a line is compared with others."""
-
-    def runs(hashes: Column, *steps: int) -> Column:
-        firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - steps[-1], F.lit(0)))
-        return F.transform(firsts, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + n) for n in steps]))
+    def prints(texts: pa.Array) -> pa.Array:
+        return line_prints(texts, least_words)
 
-    def kept(hashes: Column) -> Column:
-        few = F.concat(runs(hashes, 1, 2), runs(hashes, 1, 3), runs(hashes, 2, 3))
-        many = F.slice(F.sort_array(F.array_distinct(runs(hashes, 1, 2))), 1, _RUNS)
-        return F.when(F.size(hashes) <= _FEW_WORDS, F.array_distinct(few)).otherwise(many)
-
-    return _once(F.transform(words, lambda w: F.xxhash64(w)), kept)
+    return F.arrow_udf(prints, LINES)
 
 
 def _most_edits(size: Column, other_size: Column, similarity: float) -> Column:
@@ -90,6 +47,11 @@ def _most_edits(size: Column, other_size: Column, similarity: float) -> Column:
     return F.floor(F.greatest(size, other_size) * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
 
 
+@F.arrow_udf(T.BooleanType())
+def _similar(forms: pa.Array, others: pa.Array, most: pa.Array) -> pa.Array:
+    return pa.array(map(within_edits, forms.to_pylist(), others.to_pylist(), most.to_pylist()), pa.bool_())
+
+
 def remove_repeated_lines(
     docs: DataFrame,
     out: str = "removed_lines",
@@ -115,54 +77,53 @@ def remove_repeated_lines(
     row = F.xxhash64(F.col(key), F.col(text))
     own_row, gone = (unused(name, docs.columns) for name in ("_row", "_removed"))
     texts = docs.select(F.col(key).cast("long").alias("key"), row.alias("row"), F.col(text).alias("text"))
-    words = F.col("words")
-    lines = (
-        texts.select("key", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .withColumn("line", normalised(F.col("line")))
-        .withColumn("words", line_words(F.col("line")))
-        .where(F.size(words) >= least_words)
-        .select(
-            F.struct("key", "row", "at").alias("place"),
-            F.xxhash64("line").alias("line"),
-            F.length("line").alias("size"),
-            simhash(words).alias("bits"),
-            _runs(words).alias("runs"),
-        )
+    spark, folder = docs.sparkSession, scratch_dir(docs.sparkSession, "lines")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        with shuffles_removed(spark):
+            table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    lines = stored(
+        texts.select("key", "row", F.explode(_prints(least_words)("text")).alias("print")).select(
+            F.struct("key", "row", "print.at").alias("place"), "print.line", "print.size", "print.bits", "print.runs"
+        ),
+        "lines",
     )
-    lines = materialize(lines, "lines")
-    distinct = materialize(
-        lines.groupBy("line", "size", "bits", "runs").agg(F.min("place").alias("first"), F.count("*").alias("copies")), "distinct-lines"
+    distinct = stored(
+        lines.groupBy("line", "size", "bits", "runs").agg(F.min("place").alias("first"), F.count("*").alias("copies")), "distinct"
     )
 
     keyed = distinct.select("line", "size", "bits", F.explode("runs").alias("run"))
-    other = keyed.select(F.col("line").alias("other"), F.col("size").alias("other_size"), F.col("bits").alias("other_bits"), "run")
+    size, other_size = F.col("a.size"), F.col("b.size")
     # The edit distance is at least the difference in length.
-    alike = F.abs(F.col("size") - F.col("other_size")) <= _most_edits(F.col("size"), F.col("other_size"), similarity)
-    near = alike & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= _FAR_BITS)
-    pairs = materialize(
-        keyed.join(other, (keyed["run"] == other["run"]) & (F.col("line") < F.col("other")) & near)
-        .groupBy("line", "other")
+    alike = F.abs(size - other_size) <= _most_edits(size, other_size, similarity)
+    near = alike & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= _FAR_BITS)
+    pairs = stored(
+        keyed.alias("a")
+        .join(keyed.alias("b"), (F.col("a.run") == F.col("b.run")) & (F.col("a.line") < F.col("b.line")) & near)
+        .groupBy(F.col("a.line").alias("line"), F.col("b.line").alias("other"))
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") >= _SHARED_RUNS)
         .select("line", "other"),
-        "near-lines",
+        "pairs",
     )
     wanted = pairs.select("line").union(pairs.select("other")).distinct().join(distinct, "line")
-    found = materialize(
+    found = stored(
         wanted.select("line", F.col("first.row").alias("row"), F.col("first.at").alias("at"))
         .join(texts.select("row", "text").dropDuplicates(["row"]), "row")
         .select("line", normalised(F.split("text", "\n")[F.col("at")]).alias("form")),
-        "line-forms",
+        "forms",
     )
 
     def similar(pairs: DataFrame) -> DataFrame:
         other = found.select(F.col("line").alias("other"), F.col("form").alias("other_form"))
         most = _most_edits(F.length("form"), F.length("other_form"), similarity)
         forms = pairs.join(found, "line").join(other, "other").withColumn("most", most)
-        return forms.where("levenshtein(form, other_form, most) >= 0").select("line", "other")
+        return forms.where(_similar("form", "other_form", "most")).select("line", "other")
 
     # Most lines of a group are similar to its first one. Only pairs that this leaves apart are compared after that.
-    links = materialize(similar(pairs.groupBy("other").agg(F.min("line").alias("line"))), "first-links")
+    links = stored(similar(pairs.groupBy("other").agg(F.min("line").alias("line"))), "first-links")
     groups = connected_components(links, "line", "other")
     apart = (
         pairs.join(groups.select(F.col("node").alias("line"), F.col("component").alias("a")), "line", "left")
@@ -175,12 +136,14 @@ def remove_repeated_lines(
     )
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
     repeated = grouped.join(kept.select("component", "kept"), "component").select("line", "kept")
-    removed = (
+    found_again = (
         lines.join(repeated, "line")
         .where("place != kept")
         .groupBy(F.col("place.row").alias(own_row))
         .agg(F.collect_set("place.at").alias(gone))
     )
+    removed = materialize(found_again, "removed-lines")
+    fs.delete(spark, folder)
     left = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains(gone, i))
     cleaned = F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
     columns = [cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != out]
