@@ -117,6 +117,17 @@ def test_uncommitted_version_is_ignored(spark, tmp_dir):
     assert [r["x"] for r in wh.read("marts", "t").collect()] == [2]
 
 
+def test_jobs_may_replace_a_table_at_the_same_time(spark, tmp_dir, monkeypatch):
+    one, two = Warehouse(spark, tmp_dir), Warehouse(spark, tmp_dir)
+    # The second job looked for versions before the first one wrote its own.
+    monkeypatch.setattr(two, "_versions", lambda layer, name: [])
+    one.replace_table(spark.range(2), "marts", "t")
+    two.replace_table(spark.range(2), "marts", "t")
+    assert one.read("marts", "t").count() == 2
+    one.replace_table(spark.range(3), "marts", "t")
+    assert one.read("marts", "t").count() == 3
+
+
 def test_types_come_from_every_value(spark, tmp_dir):
     # Made up for the test: one odd field at the end rules a type out.
     lines = ["flag,count,price,day,seen,code,empty,name"]
