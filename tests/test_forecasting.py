@@ -204,3 +204,16 @@ def test_seasonal_forecast_of_a_short_history_stays_near_the_mean():
         error = np.abs(models.fit_seasonal(days[:n], units[:n], 30) - units[n:]).mean()
         flat = np.abs(units[n - 7 : n].mean() - units[n:]).mean()
         assert error < 2 * flat
+
+
+def test_one_group_forecasts_many_products():
+    rng = np.random.default_rng(5)
+    frames = []
+    for i, n in enumerate((1, 70, 400)):
+        days = [D(2024, 1, 1) + dt.timedelta(days=2 * k) for k in range(n)]
+        frames.append(pd.DataFrame({"product_id": f"P{i}", "sale_date": days, "total_quantity_sold": rng.poisson(9, n)}))
+    for chain in (("seasonal",), ("arima",), ("seasonal", "arima", "zero")):
+        together = models.forecast_cascade(pd.concat(frames).sort_values("sale_date", kind="stable"), 30, chain)
+        alone = pd.concat([models.forecast_cascade(f, 30, chain) for f in frames], ignore_index=True)
+        assert together.equals(alone)
+        assert len(together) == 30 * (2 if chain == ("seasonal",) else 3)

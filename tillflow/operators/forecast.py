@@ -1,8 +1,8 @@
 """Demand forecasting: native short-series branch plus grouped model fits.
 
-Model fits run as one ``applyInPandas`` task per group of products. The input
-is the sparse daily demand (one row per product and day with sales); gaps are
-filled inside the task, so the shuffle carries only days with sales, and each
+Model fits run as one ``applyInPandas`` step over groups of a few products. The
+input is the sparse daily demand (one row per product and day with sales); gaps
+are filled inside the task, so the shuffle carries only days with sales, and each
 group is bounded by the calendar, not by sales volume.
 """
 
@@ -25,6 +25,9 @@ from tillflow.operators.demand import (
     trailing_mean_level,
 )
 
+# A group for each product would cost more than its fit.
+GROUP_PRODUCTS = 20
+
 FORECAST_SCHEMA = "product_id string, forecast_date date, predicted_quantity long, model string"
 
 # The model module needs only NumPy and pandas; shipping it by value lets
@@ -51,7 +54,8 @@ def model_forecasts(
 
     ``products`` (a frame with ``product_id``) limits the fits to those
     products. With ``through``, the ``horizon`` days ending on that date are
-    forecast instead of the days right after each product's last sale.
+    forecast instead of the days right after each product's last sale. The
+    products are counted first, so ``daily_demand`` had better be a stored table.
 
     The explicit hash repartition fixes the number of fit tasks: the rows
     are few but the work per row is heavy, so letting adaptive execution
@@ -66,9 +70,12 @@ def model_forecasts(
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         return cascade(pdf, horizon=horizon, chain=chain, through_day=through_day)
 
+    count = daily_demand.agg(F.approx_count_distinct("product_id")).first()[0]
+    group = F.pmod(F.xxhash64("product_id"), F.lit(count // GROUP_PRODUCTS + 1)).alias("_group")
     return (
-        series.repartition(_fit_partitions(daily_demand, partitions), "product_id")
-        .groupBy("product_id")
+        series.select("*", group)
+        .repartition(_fit_partitions(daily_demand, partitions), "_group")
+        .groupBy("_group")
         .applyInPandas(fit, schema=FORECAST_SCHEMA)
     )
 

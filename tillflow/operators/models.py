@@ -8,7 +8,7 @@ point forecast for the next days.
   Fourier seasonality (Taylor and Letham, "Forecasting at Scale", 2018),
   fitted at the posterior mode of the published default priors.
 - ``fit_arima_111``: non-seasonal ARIMA(1,1,1) without constant (Box and
-  Jenkins), fitted by exact maximum likelihood through a Kalman filter.
+  Jenkins), fitted by exact maximum likelihood.
 
 This module depends on NumPy and pandas only, so it can be shipped to Python
 workers by value.
@@ -129,41 +129,48 @@ def fit_seasonal(
     return forecast
 
 
-def _arma11_filter(z: np.ndarray, phi: np.ndarray, theta: np.ndarray):
-    """Kalman filter of a zero-mean ARMA(1,1) for many (phi, theta) at once.
+def _sine_transform(x: np.ndarray) -> np.ndarray:
+    """The orthonormal discrete sine transform (DST-I) of the last axis."""
+    m = x.shape[-1]
+    edge = np.zeros((*x.shape[:-1], 1))
+    odd = np.concatenate([edge, x, edge, -x[..., ::-1]], axis=-1)
+    return np.fft.rfft(odd).imag[..., 1 : m + 1] * -np.sqrt(0.5 / (m + 1))
 
-    State (z_t, theta e_t) with the stationary initial covariance. Because the
-    observation has no noise, the filtered covariance after each step leaves
-    only the moving-average part, and the prediction variance follows
-    F_{t+1} = 1 + theta^2 - theta^2 / F_t, independent of the data. Returns the
-    concentrated log-likelihood (noise variance profiled out) and the filtered
-    moving-average state after the last observation, for every pair.
+
+def _arma11_filter(z: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exact likelihood of a zero-mean ARMA(1,1) for a row of ``theta`` and one or many ``phi`` each.
+
+    ``u_t = z_t - phi z_{t-1}`` is a moving average, but for its first value,
+    whose variance is that of ``z``. The covariance of a moving average is a
+    tridiagonal matrix T(theta) that the sine transform makes diagonal, so the sums
+    over time depend on theta only, and phi and the first value's variance enter in
+    closed form. Returns the concentrated log-likelihood (noise variance profiled
+    out) and the moving-average part of the next forecast, in the shape of
+    ``phi`` and ``theta`` broadcast together.
     """
     m = len(z)
+    ends = np.zeros((2, m))
+    ends[0, 0] = ends[1, -1] = 1.0
+    now, before, first, last = _sine_transform(np.vstack([z, np.append(0.0, z[:-1]), ends]))
+    products = [now * now, now * before, before * before, first * now, first * before, first * first, last * now, last * before, last * first]
     theta2 = theta * theta
-    f = (1.0 + 2.0 * phi * theta + theta2) / (1.0 - phi * phi)
-    a1 = np.zeros_like(phi)
-    ma_state = np.zeros_like(phi)
-    sum_log_f = np.zeros_like(phi)
-    sum_v2_f = np.zeros_like(phi)
-    for t in range(m):
-        inv_f = 1.0 / f
-        v = z[t] - a1
-        sum_log_f += np.log(f)
-        sum_v2_f += v * v * inv_f
-        ma_state = theta * inv_f * v
-        a1 = phi * z[t] + ma_state
-        f = 1.0 + theta2 - theta2 * inv_f
-    loglik = -0.5 * m * np.log(sum_v2_f / m) - 0.5 * sum_log_f
-    return loglik, ma_state
+    angle = np.pi * np.arange(1, m + 1) / (m + 1)
+    sums = np.stack(products) @ (1.0 / (1.0 + theta2 + 2.0 * np.outer(np.cos(angle), theta)))
+    excess = (1.0 + 2.0 * phi * theta + theta2) / (1.0 - phi * phi) - 1.0 - theta2
+    u_first = sums[3] - phi * sums[4]
+    scale = 1.0 + excess * sums[5]
+    squares = sums[0] - 2.0 * phi * sums[1] + phi * phi * sums[2] - excess * u_first**2 / scale
+    log_det = np.log((1.0 - theta2 ** (m + 1)) / (1.0 - theta2)) + np.log(scale)
+    state = theta * (sums[6] - phi * sums[7] - excess * sums[8] * u_first / scale)
+    return -0.5 * m * np.log(squares / m) - 0.5 * log_det, state
 
 
 def fit_arima_111(values: np.ndarray, horizon: int, grid: int = 41, refinements: int = 2) -> np.ndarray:
     """ARIMA(1,1,1) without constant: forecast ``horizon`` steps after the last value.
 
     The differenced series follows z_t = phi z_{t-1} + e_t + theta e_{t-1}.
-    (phi, theta) maximise the exact Gaussian likelihood (Kalman filter from the
-    stationary state, noise variance profiled out) over the stationary and
+    (phi, theta) maximise the exact Gaussian likelihood (from the stationary
+    state, with the noise variance profiled out) over the stationary and
     invertible square, searched on a vectorised grid that is refined around
     the best point. Forecast differences are accumulated onto the last value.
     A series of under four days can't show either coefficient; with both at
@@ -181,12 +188,11 @@ def fit_arima_111(values: np.ndarray, horizon: int, grid: int = 41, refinements:
     for _ in range(refinements):
         ps = np.linspace(lo_p, hi_p, grid)
         ts = np.linspace(lo_t, hi_t, grid)
-        pp, tt = np.meshgrid(ps, ts, indexing="ij")
-        loglik, state = _arma11_filter(z, pp.ravel(), tt.ravel())
+        loglik, state = _arma11_filter(z, ps[:, None], ts)
         loglik[~np.isfinite(loglik)] = -np.inf
-        k = int(np.argmax(loglik))
-        best = (float(pp.ravel()[k]), float(tt.ravel()[k]))
-        best_state = float(state[k])
+        i, j = np.unravel_index(np.argmax(loglik), loglik.shape)
+        best = (float(ps[i]), float(ts[j]))
+        best_state = float(state[i, j])
         step_p = (hi_p - lo_p) / (grid - 1)
         step_t = (hi_t - lo_t) / (grid - 1)
         lo_p, hi_p = max(-0.999, best[0] - 2 * step_p), min(0.999, best[0] + 2 * step_p)
@@ -202,32 +208,39 @@ def fit_arima_111(values: np.ndarray, horizon: int, grid: int = 41, refinements:
     return forecast
 
 
-def _filled_series(pdf: pd.DataFrame, date_col: str, value_col: str):
-    """Zero-filled daily series from the sparse (date, units) rows of one product."""
-    day = pd.to_datetime(pdf[date_col]).to_numpy(dtype="datetime64[D]").astype(np.int64)
+def _filled_series(day: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Zero-filled daily series from one product's days with sales (days since the epoch)."""
     first, last = int(day.min()), int(day.max())
     values = np.zeros(last - first + 1)
-    np.add.at(values, day - first, pdf[value_col].to_numpy(dtype=float))
+    np.add.at(values, day - first, units)
     return np.arange(first, last + 1), values
 
 
-def _rows(product_id, last_day: int, forecast: np.ndarray, model: str) -> pd.DataFrame:
-    horizon = len(forecast)
-    dates = (np.arange(last_day + 1, last_day + horizon + 1)).astype("datetime64[D]")
-    # Python's round: halves to even; then floored at zero.
-    qty = np.maximum(np.rint(forecast), 0).astype(np.int64)
-    return pd.DataFrame(
-        {
-            "product_id": [product_id] * horizon,
-            "forecast_date": pd.to_datetime(dates).date,
-            "predicted_quantity": qty,
-            "model": [model] * horizon,
-        }
-    )
-
-
-def _tail(rows: pd.DataFrame, n: int) -> pd.DataFrame:
-    return rows.iloc[len(rows) - n :].reset_index(drop=True) if len(rows) else rows
+def forecast_series(
+    day: np.ndarray, units: np.ndarray, horizon: int, chain: tuple[str, ...], through_day: int | None = None
+) -> tuple[int, np.ndarray, str] | None:
+    """First day, daily units and model of one product's forecast; None if no model of ``chain`` works."""
+    if unknown := set(chain) - {"seasonal", "arima", "zero"}:
+        raise ValueError(f"unknown models: {sorted(unknown)}")
+    days, values = _filled_series(day, units)
+    last = int(days[-1])
+    steps = horizon if through_day is None else int(through_day) - last
+    if steps < horizon:
+        raise ValueError("history must end at least `horizon` days before `through_day`")
+    for model in chain:
+        try:
+            if model == "seasonal":
+                forecast = fit_seasonal(days, values, steps)
+            elif model == "arima":
+                forecast = fit_arima_111(values, steps)
+            else:
+                forecast = np.zeros(steps)
+        except (ModelError, np.linalg.LinAlgError, FloatingPointError):
+            continue
+        # Halves to even, as Python rounds; then floored at zero.
+        quantity = np.maximum(np.rint(forecast[steps - horizon :]), 0).astype(np.int64)
+        return last + 1 + steps - horizon, quantity, model
+    return None
 
 
 def forecast_cascade(
@@ -236,31 +249,27 @@ def forecast_cascade(
     chain: tuple[str, ...] = ("seasonal", "arima", "zero"),
     through_day: int | None = None,
 ) -> pd.DataFrame:
-    """Forecast one product: each model in ``chain`` in turn until one succeeds.
+    """Forecast each product: every model in ``chain`` in turn until one succeeds.
 
     Input rows are ``product_id, sale_date, total_quantity_sold`` (days without
-    sales may be absent). Exactly ``horizon`` rows come from a single model:
-    the days after the last sale, or, with ``through_day`` (days since the
+    sales may be absent). Exactly ``horizon`` rows of a product come from a single
+    model: the days after its last sale, or, with ``through_day`` (days since the
     epoch), the ``horizon`` days ending on that day, forecast from the last sale.
     """
-    if unknown := set(chain) - {"seasonal", "arima", "zero"}:
-        raise ValueError(f"unknown models: {sorted(unknown)}")
-    product_id = pdf["product_id"].iloc[0]
-    days, values = _filled_series(pdf, "sale_date", "total_quantity_sold")
-    if through_day is not None:
-        steps = int(through_day) - int(days[-1])
-        if steps < horizon:
-            raise ValueError("history must end at least `horizon` days before `through_day`")
-        return _tail(forecast_cascade(pdf, steps, chain), horizon)
-    for model in chain:
-        try:
-            if model == "seasonal":
-                forecast = fit_seasonal(days, values, horizon)
-            elif model == "arima":
-                forecast = fit_arima_111(values, horizon)
-            else:
-                forecast = np.zeros(horizon)
-        except (ModelError, np.linalg.LinAlgError, FloatingPointError):
-            continue
-        return _rows(product_id, int(days[-1]), forecast, model)
-    return _rows(product_id, int(days[-1]), np.zeros(horizon), "zero")[:0]
+    number, products = pd.factorize(pdf["product_id"], use_na_sentinel=False)
+    order = np.argsort(number, kind="stable")
+    day = pd.to_datetime(pdf["sale_date"]).to_numpy(dtype="datetime64[D]").astype(np.int64)[order]
+    units = pdf["total_quantity_sold"].to_numpy(dtype=float)[order]
+    ends = np.cumsum(np.bincount(number))[:-1]
+    found = [forecast_series(d, u, horizon, chain, through_day) for d, u in zip(np.split(day, ends), np.split(units, ends))]
+    kept = [i for i, forecast in enumerate(found) if forecast]
+    first = np.array([found[i][0] for i in kept], np.int64)
+    dates = (first[:, None] + np.arange(horizon)).ravel().astype("datetime64[D]")
+    return pd.DataFrame(
+        {
+            "product_id": np.repeat(np.array(products, object)[kept], horizon),
+            "forecast_date": pd.to_datetime(dates).date,
+            "predicted_quantity": np.concatenate([np.zeros(0, np.int64), *(found[i][1] for i in kept)]),
+            "model": np.repeat(np.array([found[i][2] for i in kept], object), horizon),
+        }
+    )
