@@ -49,12 +49,12 @@ def forecast_short_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_seasonal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend plus yearly and weekly seasonal forecast per long-history product."""
-    return forecast.forecast_seasonal(RetailModel.from_folder(spark, tables_dir).daily_demand)
+    return forecast.forecast_seasonal(RetailModel.from_folder(spark, tables_dir).stored_daily_demand())
 
 
 def forecast_arima(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ARIMA(1,1,1) forecast per sold product on its zero-filled daily demand."""
-    return forecast.forecast_arima(RetailModel.from_folder(spark, tables_dir).daily_demand)
+    return forecast.forecast_arima(RetailModel.from_folder(spark, tables_dir).stored_daily_demand())
 
 
 def product_demand_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,9 +90,8 @@ def demand_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_accuracy_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product and model, the error over the 30 days after 2024-12-01 of a forecast
     made from the history up to that day."""
-    return forecast.forecast_accuracy_by_model(
-        RetailModel.from_folder(spark, tables_dir).daily_demand, BACKTEST_CUTOFF
-    )
+    daily = RetailModel.from_folder(spark, tables_dir).stored_daily_demand()
+    return forecast.forecast_accuracy_by_model(daily, BACKTEST_CUTOFF)
 
 
 def rolling_7day_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,15 +97,17 @@ class RetailModel:
     def trailing_mean_forecasts(self) -> DataFrame:
         return demand.trailing_forecasts_from_profile(self.demand_profile)
 
-    def demand_forecasts(self, with_model: bool = False) -> DataFrame:
-        """The forecasting job's output.
+    def stored_daily_demand(self) -> DataFrame:
+        """The daily series, written once to the checkpoint folder.
 
-        The daily series is written once to the checkpoint folder: the native
-        and model branches both read it, so sales are scanned once, and the
-        model fits start from a written table.
+        Jobs that read it several times scan the sales once, and model fits
+        start from a written table.
         """
-        daily = materialize(self.daily_demand, "daily-demand")
-        return forecast.product_demand_forecasts(daily, with_model=with_model)
+        return materialize(self.daily_demand, "daily-demand")
+
+    def demand_forecasts(self, with_model: bool = False) -> DataFrame:
+        """The forecasting job's output; its native and model branches read the stored daily series."""
+        return forecast.product_demand_forecasts(self.stored_daily_demand(), with_model=with_model)
 
     # pricing
     def pricing_signals(self, forecasts: DataFrame | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
