@@ -149,3 +149,15 @@ def test_stream_can_keep_running_on_an_interval(spark, tmp_dir):
     finally:
         query.stop()
     assert spark.read.parquet(sink).count() == sum(len(b) for b in BATCHES)
+
+
+@pytest.mark.parametrize(
+    "stream,start",
+    [(ss.first_arrivals_stream, ss.start_first_arrivals), (ss.daily_totals_stream, ss.start_changelog)],
+)
+def test_state_is_kept_on_disk_and_settings_stay(spark, tmp_dir, stream, start):
+    before = {key: spark.conf.get(key, None) for key in ss.STATE_STORE}
+    _run_twice(spark, tmp_dir, lambda s, ck: start(stream(s), os.path.join(tmp_dir, "sink"), ck))
+    with open(os.path.join(tmp_dir, "checkpoint", "offsets", "0")) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert before == {key: spark.conf.get(key, None) for key in ss.STATE_STORE}

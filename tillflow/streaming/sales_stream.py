@@ -24,6 +24,13 @@ from tillflow.functions import exact_sum, iso_date, net_amount, utc_date
 from tillflow.operators.staging import stage_sales
 from tillflow.sources.tables import RAW_SCHEMAS, SALE_TXNS
 
+# State grows with the number of ids and groups, so it lives on disk, not on the
+# heap, and a micro-batch saves only what it changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 WATERMARK_ALLOWANCE_DAYS = 7
 ARRIVAL_WINDOW = "1 hour"
 ARRIVAL_WATERMARK = "2 hours"
@@ -48,6 +55,18 @@ def _triggered(writer, available_now: bool, every: str | None):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+def _started(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a query that keeps state; it copies the session's settings when it starts."""
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    try:
+        for key, value in STATE_STORE.items():
+            spark.conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 # Row-level jobs -----------------------------------------------------------
 
 
@@ -98,7 +117,7 @@ def start_first_arrivals(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_new_arrivals_writer(sink_dir))
     )
-    return _triggered(writer, available_now, every).start()
+    return _started(df.sparkSession, _triggered(writer, available_now, every))
 
 
 def read_first_arrivals(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -192,7 +211,7 @@ def start_changelog(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_changelog_writer(changelog_dir))
     )
-    return _triggered(writer, available_now, every).start()
+    return _started(df.sparkSession, _triggered(writer, available_now, every))
 
 
 def read_changelog(spark: SparkSession, changelog_dir: str, keys: list[str]) -> DataFrame:
