@@ -107,7 +107,7 @@ def test_dominant_product_partition_is_split_in_the_fact_join(spark, data_root):
             else:
                 spark.conf.set(k, v)
     assert rows >= raw.sale_txns.count()
-    assert "SortMergeJoin(skew=true)" in text
+    assert "ShuffledHashJoin(skew=true)" in text
 
 
 

@@ -2,8 +2,9 @@
 
 Joins are left outer equi-joins written declaratively. No side is forced to
 broadcast: the catalog grows with the business, so the optimizer decides from
-the plan's size estimate (and adaptive execution from the real size), falling
-back to a sort-merge join, with skewed partitions split, when it is large.
+the plan's size estimate (and adaptive execution from the real size). Only the
+sales fact names its join: sales are looked up in a hash table of the dimension,
+with skewed partitions split, so that they are never sorted.
 """
 
 from __future__ import annotations
@@ -99,10 +100,12 @@ def sales_fact(stg_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
 
     A sale whose product is unknown (or NULL) is kept once with NULL
     attributes; a product listed k times in the dimension gives k rows.
+    A task holds its part of the dimension in memory, and of the sales one row
+    at a time, however many sales one product has.
     """
     dim = dim_products.select(
         F.col("product_id").alias("_dim_id"), "category", "brand", "cost_price", "supplier_name"
-    )
+    ).hint("shuffle_hash")
     joined = stg_sales.join(dim, stg_sales["product_id"] == dim["_dim_id"], "left")
     return joined.select(*FACT_COLUMNS)
 
