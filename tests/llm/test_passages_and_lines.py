@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rows import documents, sentence
 
 from tillflow.llm.edits import within_edits
-from tillflow.llm.line_dedup import normalised, remove_repeated_lines
+from tillflow.llm.line_dedup import normalised, remove_repeated_lines, run_keys
 from tillflow.llm.line_prints import line_prints, simhashes
 from tillflow.llm.passage_dedup import remove_repeated_passages
 
@@ -76,6 +76,16 @@ def test_lines_with_several_other_words_stay_once(spark):
     assert all(found[i] == (t if i % 2 == 0 else "") for i, t, _ in rows)
 
 
+def test_lines_that_share_only_a_common_run_do_not_meet(spark):
+    runs = [[7, 1000 + i] for i in range(100)] + [[7, 5], [7, 5], [7, 8, 2000], [7, 8, 2001], [6, 2002], [6, 2003]]
+    lines = spark.createDataFrame([(i, 30, 0, r) for i, r in enumerate(runs)], "line long, size int, bits long, runs array<long>")
+    shared = [(7, 104), (8, 1000), (5, 2), (6, 2)]
+    keys = run_keys(lines, spark.createDataFrame(shared, "run long, lines long"))
+    a, b = keys.alias("a"), keys.alias("b")
+    pairs = a.join(b, F.expr("a.key = b.key AND a.line < b.line")).groupBy("a.line", "b.line").agg(F.sum("a.stands_for"))
+    assert {tuple(r) for r in pairs.collect()} == {(100, 101, 3), (102, 103, 2)}
+
+
 def test_scripts_without_spaces(spark):
     # Random letters made up for the test.
     rng = random.Random(15)
