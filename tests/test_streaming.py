@@ -161,3 +161,18 @@ def test_state_is_kept_on_disk_and_settings_stay(spark, tmp_dir, stream, start):
     with open(os.path.join(tmp_dir, "checkpoint", "offsets", "0")) as f:
         assert "RocksDBStateStoreProvider" in f.read()
     assert before == {key: spark.conf.get(key, None) for key in ss.STATE_STORE}
+
+
+def test_state_has_partitions_for_the_cores_only(spark, tmp_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    sink = os.path.join(tmp_dir, "sink")
+    spark.conf.set("spark.sql.shuffle.partitions", str(10 * cores))
+    try:
+        _run_twice(spark, tmp_dir, lambda s, ck: ss.start_first_arrivals(ss.first_arrivals_stream(s), sink, ck))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(10 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = os.listdir(os.path.join(tmp_dir, "checkpoint", "state", "0"))
+    assert sum(name.isdigit() for name in state) == ss.STATE_PARTITIONS_PER_CORE * cores
+    assert _sorted(ss.read_first_arrivals(spark, sink)) == _sorted(staging.dedupe_sales(_all_rows(spark)))
